@@ -21,3 +21,27 @@ def source_of(table: str) -> tuple[str, str]:
         if name == table:
             return catalog, schema
     raise KeyError(table)
+
+# Columns of the replicated tables, in source order, as (name, Spark type).
+TABLE_COLUMNS = {
+    "employee": [
+        ("emp_no", "bigint"), ("birth_date", "date"), ("first_name", "string"), ("last_name", "string"),
+        ("gender", "string"), ("hire_date", "date"), ("email", "string"), ("profile", "string"),
+        ("updated_at", "timestamp"),
+    ],
+    "salary": [("emp_no", "bigint"), ("amount", "decimal(12,2)"), ("from_date", "date"), ("to_date", "date")],
+    "title": [("emp_no", "bigint"), ("title", "string"), ("from_date", "date"), ("to_date", "date")],
+    "department": [("dept_no", "string"), ("dept_name", "string")],
+    "department_employee": [("emp_no", "bigint"), ("dept_no", "string"), ("from_date", "date"), ("to_date", "date")],
+    "stock_quote": [
+        ("quote_id", "bigint"), ("symbol", "string"), ("quoted_at", "timestamp_ntz"), ("price", "decimal(12,4)"),
+        ("volume", "bigint"), ("bid", "double"), ("ask", "double"), ("venue", "string"), ("payload", "string"),
+        ("received_at", "timestamp"),
+    ],
+}
+
+# Split column of each table: the first integer column named id or *_id, else the first integer column.
+SPLIT_COLUMNS = {
+    "employee": "emp_no", "salary": "emp_no", "title": "emp_no", "department": None,
+    "department_employee": "emp_no", "stock_quote": "quote_id",
+}
