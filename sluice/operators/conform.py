@@ -42,19 +42,29 @@ class ConstraintViolation(Exception):
         super().__init__(f"{table}: constraint violations (nulls, too long) per column: {bad}")
 
 
-def align_columns(df: DataFrame, catalog_names: list[str]) -> DataFrame:
-    """The columns present in both, by exact name, in catalog order."""
-    present = set(df.columns)
-    return df.select(*[F.col(f"`{c}`") for c in catalog_names if c in present])
+def _positional(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns renamed by position, so names differing only in case stay apart."""
+    return df.toDF(*[f"_c{i}" for i in range(len(df.columns))]), list(df.columns)
 
 
-def _find(df_columns: list[str], name: str) -> str | None:
-    if name in df_columns:
-        return name
+def align_columns(df: DataFrame, catalog_names: list[str]) -> DataFrame:
+    """The columns present in both, by exact name, in catalog order."""
+    renamed, names = _positional(df)
+    first = {}
+    for i, c in enumerate(names):
+        first.setdefault(c, i)
+    return renamed.select(*[F.col(f"_c{first[c]}").alias(c) for c in catalog_names if c in first])
+
+
+def _find(df_columns: list[str], name: str) -> int | None:
+    """Index of the column named ``name`` exactly, else ignoring case."""
+    for i, c in enumerate(df_columns):
+        if c == name:
+            return i
     lowered = name.lower()
-    for c in df_columns:
+    for i, c in enumerate(df_columns):
         if c.lower() == lowered:
-            return c
+            return i
     return None
 
 
@@ -64,14 +74,16 @@ def match_by_name(df: DataFrame, target: StructType) -> DataFrame:
     Extra file columns are dropped and missing ones are NULL; values are cast to
     the target types, text to VARIANT by lenient JSON parsing.
     """
+    renamed, names = _positional(df)
+    types = [f.dataType for f in df.schema.fields]
     out = []
     for f in target.fields:
-        src = _find(df.columns, f.name)
-        if src is None:
+        i = _find(names, f.name)
+        if i is None:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
         else:
-            out.append(_cast(F.col(f"`{src}`"), df.schema[src].dataType, f.dataType).alias(f.name))
-    return df.select(*out)
+            out.append(_cast(F.col(f"_c{i}"), types[i], f.dataType).alias(f.name))
+    return renamed.select(*out)
 
 
 def _cast(col: Column, source, target) -> Column:
@@ -199,3 +211,19 @@ def check_constraints(df: DataFrame, plan: list[dict], table: str) -> int:
     if total:
         raise ConstraintViolation(table, counts)
     return 0
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Bag union of batches of one table; their schemas must be identical.
+
+    Types come from the batches' declared schemas, so a batch holding all the
+    NULLs of a column cannot change its type.
+    """
+    first = batches[0]
+    for b in batches[1:]:
+        if [(f.name, f.dataType) for f in b.schema.fields] != [(f.name, f.dataType) for f in first.schema.fields]:
+            raise ValueError(f"batch schema {b.schema.simpleString()} differs from {first.schema.simpleString()}")
+    out = first
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -13,6 +13,8 @@ target is assumed, as plain Parquet tables have no transactions.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from dataclasses import dataclass
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from sluice import config
+from sluice.workspace import new_tag
 from sluice.operators.conform import match_by_name, with_lineage
 from sluice.sources.stage import complete_runs, infer_staged_schema, table_prefix
 
@@ -30,10 +33,25 @@ LINEAGE_FIELDS = [
 ]
 
 
+NOT_NULL_PROPERTY = "sluice.not_null_columns"
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def physical_name(name: str) -> str:
+    """A catalog-safe name: plain lower-case names stay, others get a readable stem and a hash.
+
+    The session catalog accepts only letters, digits and ``_`` and ignores case,
+    so ``Employees``, ``employees`` and ``daily report`` need distinct safe names.
+    """
+    if re.match(r"^[a-z0-9_]+$", name):
+        return name
+    stem = re.sub(r"[^a-z0-9_]", "_", name.lower())
+    return f"{stem}_{hashlib.sha1(name.encode('utf-8')).hexdigest()[:8]}"
+
+
 class Warehouse:
     """Catalog tables addressed by logical (schema, table).
 
@@ -45,61 +63,59 @@ class Warehouse:
         self.spark, self.prefix, self.location, self.catalog = spark, prefix, location, catalog
 
     def database(self, schema: str) -> str:
-        return f"{self.prefix}{schema}"
+        return physical_name(f"{self.prefix}{schema}")
 
     def ident(self, schema: str, table: str) -> str:
-        return f"{_q(self.catalog)}.{_q(self.database(schema))}.{_q(table)}"
+        return f"{_q(self.catalog)}.{_q(self.database(schema))}.{_q(physical_name(table))}"
 
     def ensure_namespace(self, schema: str) -> None:
         loc = f" LOCATION '{self.location.rstrip('/')}/{self.database(schema)}.db'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.catalog)}.{_q(self.database(schema))}{loc}")
 
     def exists(self, schema: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.catalog}.{self.database(schema)}.{table}") if _plain(
-            self.database(schema), table
-        ) else _exists_sql(self.spark, self.ident(schema, table))
+        return self.spark.catalog.tableExists(f"{self.catalog}.{self.database(schema)}.{physical_name(table)}")
 
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.table(self.ident(schema, table))
 
     def describe(self, schema: str, table: str) -> DataFrame:
-        """The target's columns: position, column_name, data_type (as declared), nullable."""
-        rows = self.spark.sql(f"DESCRIBE TABLE {self.ident(schema, table)}").collect()
-        fields = self.read(schema, table).schema.fields
+        """The target's columns: position, column_name, declared data_type and nullable.
+
+        Declared char(n) and varchar(n) types come from the catalog; NOT NULL flags
+        from the table property that records them, as Parquet tables do not keep them.
+        """
+        ident = self.ident(schema, table)
         declared = {}
-        for r in rows:
+        for r in self.spark.sql(f"DESCRIBE TABLE {ident}").collect():
             if not r[0] or r[0].startswith("#"):
                 break
             declared[r[0]] = r[1]
-        out = [(i + 1, f.name, declared.get(f.name, f.dataType.simpleString()), f.nullable) for i, f in enumerate(fields)]
+        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
+        not_null = set(json.loads(props.get(NOT_NULL_PROPERTY, "[]")))
+        fields = self.read(schema, table).schema.fields
+        out = [
+            (i + 1, f.name, declared.get(f.name, f.dataType.simpleString()), f.name not in not_null)
+            for i, f in enumerate(fields)
+        ]
         return self.spark.createDataFrame(out, "position int, column_name string, data_type string, nullable boolean")
 
 
-def _plain(*names: str) -> bool:
-    return all(re.match(r"^[A-Za-z0-9_]+$", n) for n in names)
-
-
-def _exists_sql(spark: SparkSession, ident: str) -> bool:
-    try:
-        spark.table(ident).schema
-        return True
-    except Exception:
-        return False
-
-
 def ddl_columns(schema: StructType, declared: dict[str, str] | None = None) -> str:
-    """Column list for CREATE TABLE; ``declared`` overrides a column's type text (char(n), varchar(n))."""
+    """Column list for CREATE TABLE; ``declared`` overrides a column's type text (char(n), varchar(n)).
+
+    NOT NULL is recorded as a table property instead, since Parquet tables of
+    the session catalog drop it."""
     declared = declared or {}
-    parts = []
-    for f in schema.fields:
-        t = declared.get(f.name, f.dataType.simpleString())
-        parts.append(f"{_q(f.name)} {t}{'' if f.nullable else ' NOT NULL'}")
-    return ", ".join(parts)
+    return ", ".join(f"{_q(f.name)} {declared.get(f.name, f.dataType.simpleString())}" for f in schema.fields)
 
 
 def create_table(wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str] | None = None) -> None:
     wh.ensure_namespace(schema)
-    wh.spark.sql(f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet")
+    not_null = json.dumps([f.name for f in columns.fields if not f.nullable]).replace("'", "\\'")
+    wh.spark.sql(
+        f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet "
+        f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{not_null}')"
+    )
 
 
 def create_table_from_files(wh: Warehouse, root: str, schema: str, table: str) -> bool:
@@ -144,7 +160,7 @@ def staged_files(spark: SparkSession, root: str, schema: str, table: str) -> Dat
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
-        .load(*[glob_escape(r.path) for r in runs])
+        .load([glob_escape(r.path) for r in runs])
         .select("path")
     )
     return listing.select("path", _raw_relative(F.col("path"), root).alias("file"))
@@ -190,7 +206,7 @@ def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    obs = Observation(f"copy_{schema}_{table}".replace(" ", "_"))
+    obs = Observation(f"copy_{new_tag()}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
     return LoadResult(schema, table, int(obs.get["rows"]), len(paths))
 
@@ -212,7 +228,7 @@ def replace_table(
 
 def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwrite: bool = False) -> int:
     """Positional insert into an existing target, counting rows during the write."""
-    obs = Observation(f"insert_{schema}_{table}".replace(" ", "_"))
+    obs = Observation(f"insert_{new_tag()}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table), overwrite=overwrite)
     return int(obs.get["rows"])
 
@@ -222,7 +238,7 @@ def overwrite_load(wh: Warehouse, schema: str, table: str, rows: DataFrame, trun
     without it the table is recreated from the rows' schema."""
     if truncate:
         return insert_rows(wh, schema, table, rows, overwrite=True)
-    obs = Observation(f"overwrite_{schema}_{table}".replace(" ", "_"))
+    obs = Observation(f"overwrite_{new_tag()}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(wh.ident(schema, table))
     return int(obs.get["rows"])
 
@@ -232,6 +248,23 @@ def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
     return insert_rows(wh, schema, table, rows)
 
 
+def batch_insert(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
+    """Create the target with the rows' columns in order, then insert them by position in batches.
+
+    Every committed file holds at most one batch of :func:`batch_size_for` rows;
+    an empty input leaves the created target empty.
+    """
+    create_table(wh, schema, table, rows.schema)
+    obs = Observation(f"batch_{new_tag()}")
+    batch = batch_size_for(len(rows.columns))
+    (
+        rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.option("maxRecordsPerFile", batch)
+        .insertInto(wh.ident(schema, table))
+    )
+    return int(obs.get["rows"])
+
+
 def batch_size_for(n_columns: int) -> int:
     """Rows per insert batch: ``min(10000, 15000 // n_columns)``."""
     return min(10_000, 15_000 // max(1, n_columns))
@@ -247,6 +280,6 @@ def jdbc_batch_insert(rows: DataFrame, url: str, table: str, properties: dict[st
     props["batchsize"] = str(batch_size_for(len(rows.columns)))
     if column_types:
         props["createTableColumnTypes"] = column_types
-    obs = Observation(f"jdbc_{table}".replace(" ", "_").replace(".", "_"))
+    obs = Observation(f"jdbc_{new_tag()}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").jdbc(url, table, properties=props)
     return int(obs.get["rows"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluice import config
+from sluice.workspace import new_tag
 from sluice.sources.stage import path_exists, table_prefix
 
 
@@ -77,7 +78,7 @@ def write_run_snapshot(
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"run folder exists: {path}")
     staged = order_by_first_column(df) if sort and df.columns else df
-    obs = Observation(f"staged_{table}_{run_id}".replace(" ", "_"))
+    obs = Observation(f"staged_{new_tag()}")
     staged = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
     _sized_writer(staged, max_rows).mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])

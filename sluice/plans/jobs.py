@@ -162,6 +162,16 @@ def run_load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
+def run_jdbc_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """department_employee inserted by position into a new target in batches sized by its column count."""
+    from sluice.operators.load import batch_insert
+
+    ws = new_workspace(spark, "batch-insert")
+    wh = new_warehouse(spark, ws)
+    batch_insert(wh, "employees", "department_employee", read_table(spark, tables_dir, "department_employee"))
+    return wh.read("employees", "department_employee")
+
+
 # --- conform --------------------------------------------------------------------------------
 
 
@@ -233,6 +243,8 @@ JDBC_QUERY_SCAN_SQL = "SELECT emp_no, hire_date, gender FROM employee WHERE hire
 
 JDBC_TABLE_SCAN_SQL = "SELECT * FROM stock_quote"
 
+JDBC_BATCH_INSERT_SQL = "SELECT * FROM department_employee"
+
 JDBC_PARTITIONED_SCAN_SQL = """
 SELECT 'salary' AS table_name, emp_no, amount, from_date, to_date, CAST(NULL AS VARCHAR) AS dept_no, CAST(NULL AS VARCHAR) AS dept_name FROM salary
 UNION ALL

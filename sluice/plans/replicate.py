@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import config
+from sluice.workspace import new_tag
 from sluice.operators.conform import (
     align_columns,
     cast_to_target_types,
@@ -149,7 +150,7 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
         raw = source.read_table(schema, table, split, num_partitions, fetchsize)
         typed = cast_to_target_types(align_columns(raw, [p["name"] for p in plan]), plan)
         checks = violation_columns(typed, plan)
-        obs = Observation(f"direct_{table}".replace(" ", "_"))
+        obs = Observation(f"direct_{new_tag()}")
         staged_path = f"{workspace.rstrip('/')}/direct/{target_schema}/{table}"
         typed.observe(obs, F.count(F.lit(1)).alias("rows"),
                       *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).write.mode("overwrite").parquet(staged_path)
