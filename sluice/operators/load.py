@@ -76,7 +76,11 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.catalog}.{self.database(schema)}.{physical_name(table)}")
 
     def read(self, schema: str, table: str) -> DataFrame:
-        return self.spark.table(self.ident(schema, table))
+        """The target as it is now; the file listing is refreshed, since other sessions
+        (a stream's micro-batches, other jobs) may have written to it."""
+        ident = self.ident(schema, table)
+        self.spark.catalog.refreshTable(ident)
+        return self.spark.table(ident)
 
     def describe(self, schema: str, table: str) -> DataFrame:
         """The target's columns: position, column_name, declared data_type and nullable.
