@@ -76,16 +76,36 @@ def length_profile(frames: dict[str, DataFrame], catalog_columns: DataFrame) ->
     return _union(parts).select("table_name", "column_name", "max_chars", "declared_max", "over_limit", "edge_blanks")
 
 
-def approx_distinct_profile(frames: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, with exact row counts.
-
-    One sketch per column, merged across partitions; ``rsd`` 0.01 keeps the
-    estimate well inside 5% of the exact count.
+def sketch_key(col: Column, data_type) -> Column:
+    """A value the HLL sketch accepts (integer, string) that keeps distinct values distinct."""
+    name = data_type.simpleString()
+    if name in ("bigint", "int", "smallint", "tinyint", "string", "binary"):
+        return col
+    if name == "timestamp":
+        return F.unix_micros(col)
+    if name == "timestamp_ntz":
+        return F.unix_micros(col.cast("timestamp"))
+    return col.cast("string")
+
+
+def approx_distinct_profile(frames: dict[str, DataFrame], lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per column, with exact row counts.
+
+    One DataSketches HLL sketch per column (2**lg_config_k buckets, about 0.4%
+    standard error at 16) is built per partition and merged, so the profile is
+    one pass and never gathers values in one task.
     """
-    parts = [
-        _profile(t, df, {c: [F.approx_count_distinct(df[c], rsd).cast("double").alias("distinct_estimate")] for c in df.columns})
-        for t, df in frames.items()
-    ]
+    parts = []
+    for t, df in frames.items():
+        per = {
+            f.name: [
+                F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(df[f.name], f.dataType), lg_config_k))
+                .cast("double")
+                .alias("distinct_estimate")
+            ]
+            for f in df.schema.fields
+        }
+        parts.append(_profile(t, df, per))
     return _union(parts).select("table_name", "column_name", "rows", "distinct_estimate")
 
 

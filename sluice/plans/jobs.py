@@ -24,6 +24,7 @@ from sluice.operators.load import Warehouse, append_load, create_table
 from sluice.operators.profile import _union, catalog_rows_for, data_catalog, data_frames
 from sluice.operators.sinks import order_by_first_column, write_run_snapshot
 from sluice.plans import replicate as rp
+from sluice.plans.parallel import for_each_table
 from sluice.sources.databases import SparkCatalogSource, attach_parquet_tables
 from sluice.sources.stage import table_prefix
 from sluice.workspace import new_tag, new_workspace, read_table
@@ -154,12 +155,14 @@ def run_load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "row-counts")
     wh = new_warehouse(spark, ws)
     src = attach_source(spark, tables_dir)
-    rows = []
-    for schema, table in rp.discover(src):
+
+    def copy(pair):
+        schema, table = pair
         data = src.table_scan(schema, table)
         create_table(wh, schema, table, data.schema)
-        rows.append((table, append_load(wh, schema, table, data)))
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+        return (table, append_load(wh, schema, table, data))
+
+    return spark.createDataFrame(for_each_table(copy, rp.discover(src)), "table_name string, rows bigint")
 
 
 def run_jdbc_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,12 +37,14 @@ from sluice.operators.conform import (
 from sluice.operators.load import (
     Warehouse,
     add_lineage_columns,
+    append_load,
     batch_size_for,
     copy_into,
     create_table_from_files,
     replace_table,
 )
 from sluice.operators.sinks import new_run_id, write_run_snapshot
+from sluice.plans.parallel import DEFAULT_TABLES_IN_FLIGHT, for_each_table
 from sluice.sources.catalog import INTEGER_TYPES, base_tables, select_table_pairs, select_tables
 
 STAGED_SCHEMA = "table_schema string, table_name string, run_id string, rows bigint, files int"
@@ -56,7 +58,7 @@ def discover(source, include=None, exclude=None) -> list[tuple[str, str]]:
 
 
 def stage_tables(source, root: str, run_id: str | None = None, include=None, exclude=None,
-                 max_rows: int = config.MAX_ROWS_PER_FILE) -> DataFrame:
+                 max_rows: int = config.MAX_ROWS_PER_FILE, in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> DataFrame:
     """Stage each selected base table as ``<root>/<schema>/tables/<table>/<run_id>/``.
 
     Each table is read from one consistent snapshot and written sorted by its
@@ -64,11 +66,13 @@ def stage_tables(source, root: str, run_id: str | None = None, include=None, exc
     """
     spark = source.spark
     run_id = run_id or new_run_id()
-    out = []
-    for schema, table in discover(source, include, exclude):
+
+    def stage(pair):
+        schema, table = pair
         staged = write_run_snapshot(source.snapshot_table(schema, table), root, schema, table, run_id, max_rows)
-        out.append((schema, table, run_id, staged.rows, staged.files))
-    return spark.createDataFrame(out, STAGED_SCHEMA)
+        return (schema, table, run_id, staged.rows, staged.files)
+
+    return spark.createDataFrame(for_each_table(stage, discover(source, include, exclude), in_flight), STAGED_SCHEMA)
 
 
 def load_staged_table(wh: Warehouse, root: str, schema: str, table: str) -> int:
@@ -78,24 +82,29 @@ def load_staged_table(wh: Warehouse, root: str, schema: str, table: str) -> int:
     return copy_into(wh, root, schema, table).rows_appended
 
 
-def load_staged_tables(wh: Warehouse, root: str, tables: list[tuple[str, str]]) -> list[tuple[str, str, int]]:
+def load_staged_tables(wh: Warehouse, root: str, tables: list[tuple[str, str]],
+                       in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> list[tuple[str, str, int]]:
     """Load every listed table's not-yet-loaded staged files; (schema, table, rows appended)."""
-    return [(s, t, load_staged_table(wh, root, s, t)) for s, t in tables]
+    return for_each_table(lambda p: (p[0], p[1], load_staged_table(wh, root, p[0], p[1])), tables, in_flight)
 
 
 def replicate_staged(source, root: str, wh: Warehouse, include=None, exclude=None,
-                     run_id: str | None = None) -> DataFrame:
+                     run_id: str | None = None, in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> DataFrame:
     """Stage every selected base table as a new run, then load each into its target.
 
-    Raises on the first failing table, after the tables before it are done.
+    On the first failing table no further table is started and the failure is
+    raised once the tables in flight are done.
     """
     spark = source.spark
     run_id = run_id or new_run_id()
-    rows = []
-    for schema, table in discover(source, include, exclude):
+
+    def replicate(pair):
+        schema, table = pair
         staged = write_run_snapshot(source.snapshot_table(schema, table), root, schema, table, run_id)
         loaded = load_staged_table(wh, root, schema, table)
-        rows.append((schema, table, run_id, staged.rows, loaded, staged.files))
+        return (schema, table, run_id, staged.rows, loaded, staged.files)
+
+    rows = for_each_table(replicate, discover(source, include, exclude), in_flight)
     return spark.createDataFrame(
         rows, "table_schema string, table_name string, run_id string, rows_staged bigint, rows_loaded bigint, files_staged int"
     )
@@ -125,7 +134,7 @@ def _declared_types(plan: list[dict]) -> dict[str, str]:
 def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str, schema: str,
                      target_schema: str | None = None, include=None, exclude=None, mode: str = "overwrite",
                      num_partitions: int = config.DEFAULT_NUM_PARTITIONS,
-                     fetchsize: int = config.DEFAULT_FETCH_SIZE) -> DataFrame:
+                     fetchsize: int = config.DEFAULT_FETCH_SIZE, in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> DataFrame:
     """Copy every base table of ``schema`` into typed targets, one validated write per table.
 
     Each table is read in up to ``num_partitions`` key ranges, cast to its
@@ -139,12 +148,12 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
     tables = [t for s, t in discover(source) if s == schema]
     tables = [r[0] for r in select_tables(spark.createDataFrame([(t,) for t in tables], "table_name string"), include, exclude).collect()]
     cols_of = columns.where(F.col("table_schema") == schema)
-    results = []
-    for table in sorted(tables):
+
+    def copy(table: str):
         tcols = cols_of.where(F.col("table_name") == table)
         plan = column_plan(tcols)
         if not plan:
-            continue
+            return None
         types = {r[0]: r[1] for r in tcols.select("column_name", "data_type").collect()}
         split = split_column_from_catalog(plan, types)
         raw = source.read_table(schema, table, split, num_partitions, fetchsize)
@@ -158,23 +167,23 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
         violations = sum(int(metrics[f"v{i}"]) for i in range(len(checks)))
         logical = f"{target_schema}.{table}"
         if violations:
-            results.append(DirectResult(table, logical, "rejected", 0, violations, split))
-            continue
+            return DirectResult(table, logical, "rejected", 0, violations, split)
         staged = spark.read.schema(typed.schema).parquet(staged_path)
         if mode == "append" and wh.exists(target_schema, table):
-            from sluice.operators.load import append_load
-
             written = append_load(wh, target_schema, table, staged)
         else:
             written = replace_table(wh, target_schema, table, target_struct(plan), _declared_types(plan), staged)
-        results.append(DirectResult(table, logical, "loaded", written, 0, split))
+        return DirectResult(table, logical, "loaded", written, 0, split)
+
+    results = [r for r in for_each_table(copy, sorted(tables), in_flight) if r is not None]
     return spark.createDataFrame(
         [tuple(r.__dict__.values()) for r in results],
         "table_name string, target_table string, status string, rows_written bigint, violations bigint, split_column string",
     )
 
 
-def replicate_rowwise(source, columns: DataFrame, wh: Warehouse, schema: str, exclude=None) -> DataFrame:
+def replicate_rowwise(source, columns: DataFrame, wh: Warehouse, schema: str, exclude=None,
+                      in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> DataFrame:
     """Replace each target, then insert its rows by position in batches sized by its column count.
 
     A table whose rows break a declared NOT NULL flag or length is reported
@@ -184,35 +193,37 @@ def replicate_rowwise(source, columns: DataFrame, wh: Warehouse, schema: str, ex
     tables = [t for s, t in discover(source) if s == schema]
     tables = [r[0] for r in select_tables(spark.createDataFrame([(t,) for t in tables], "table_name string"), None, exclude).collect()]
     cols_of = columns.where(F.col("table_schema") == schema)
-    out = []
-    for table in sorted(tables):
+
+    def copy(table: str):
         plan = column_plan(cols_of.where(F.col("table_name") == table))
         if not plan:
-            continue
+            return None
         n_cols = len(plan)
         batch = batch_size_for(n_cols)
         rows = cast_to_target_types(align_columns(source.table_scan(schema, table), [p["name"] for p in plan]), plan)
         checks = violation_columns(rows, plan)
         bad = rows.agg(*[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).first()
         if any(int(v) for v in bad):
-            out.append((table, n_cols, batch, "failed", None, None))
-            continue
+            return (table, n_cols, batch, "failed", None, None)
         written = replace_table(wh, schema, table, target_struct(plan), _declared_types(plan), rows)
-        out.append((table, n_cols, batch, "copied", written, math.ceil(written / batch)))
+        return (table, n_cols, batch, "copied", written, math.ceil(written / batch))
+
+    out = [r for r in for_each_table(copy, sorted(tables), in_flight) if r is not None]
     return spark.createDataFrame(
         out, "table_name string, n_columns int, batch_size int, status string, rows_inserted bigint, batches bigint"
     )
 
 
-def export_dated_snapshots(source, root: str, ds: str, include=None, exclude=None) -> list[tuple[str, str]]:
+def export_dated_snapshots(source, root: str, ds: str, include=None, exclude=None,
+                           in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> list[tuple[str, str]]:
     """Export every selected base table in full as the ``ds`` partition of its table prefix."""
     from sluice.operators.sinks import write_dated_snapshot
 
-    done = []
-    for schema, table in discover(source, include, exclude):
-        write_dated_snapshot(source.snapshot_table(schema, table), root, schema, table, ds)
-        done.append((schema, table))
-    return done
+    def export(pair):
+        write_dated_snapshot(source.snapshot_table(*pair), root, pair[0], pair[1], ds)
+        return pair
+
+    return for_each_table(export, discover(source, include, exclude), in_flight)
 
 
 def read_dated_exports(spark: SparkSession, root: str, tables: list[tuple[str, str]]) -> DataFrame:
