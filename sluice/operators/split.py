@@ -59,9 +59,9 @@ def range_number(key: str, lo: int, hi: int, n: int) -> F.Column:
         r = F.floor((k - F.lit(lo)) * F.lit(n) / F.lit(float(w)))
     else:
         wide = "decimal(38,0)"
-        r = F.floor(
-            (k.cast(wide) - F.lit(str(lo)).cast(wide)) * F.lit(n).cast(wide) / F.lit(str(w)).cast(wide)
-        )
+        num = (k.cast(wide) - F.lit(str(lo)).cast(wide)) * F.lit(n).cast(wide)
+        den = F.lit(str(w)).cast(wide)
+        r = (num - F.pmod(num, den)) / den  # an exact multiple, so the quotient is exact
     return F.coalesce(r.cast("int"), F.lit(0))
 
 
