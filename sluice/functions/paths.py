@@ -25,18 +25,27 @@ def percent_decode(col: Column) -> Column:
     return F.url_decode(lone_kept)
 
 
-def _quoted(literal: str) -> str:
-    return r"\Q" + literal + r"\E"
-
-
 def stage_path_parts(path: Column, root: str) -> dict[str, Column]:
-    """table_schema, table_name, run_id and rest of a stage path; NULL when it does not fit."""
-    pattern = "(?s)^" + _quoted(root.rstrip("/")) + "/([^/]+)/tables/([^/]+)/(" + RUN_ID_PATTERN + ")/(.+)$"
+    """table_schema, table_name, run_id and rest of a stage path; NULL when it does not fit.
+
+    One split of the part after the root, and a pattern check on the short run
+    folder name only, so a listing of billions of objects is parsed cheaply.
+    """
+    rel = relative_to_root(path, root)
+    bits = F.split(rel, "/", 5)
+    fits = (
+        (F.size(bits) == 5)
+        & (bits[1] == F.lit("tables"))
+        & (bits[0] != F.lit(""))
+        & (bits[2] != F.lit(""))
+        & (bits[4] != F.lit(""))
+        & bits[3].rlike("^" + RUN_ID_PATTERN + "$")
+    )
 
     def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(path, pattern, i), F.lit(""))
+        return F.when(fits, bits[i])
 
-    return {"table_schema": part(1), "table_name": part(2), "run_id": part(3), "rest": part(4)}
+    return {"table_schema": part(0), "table_name": part(2), "run_id": part(3), "rest": part(4)}
 
 
 def is_data_file(rest: Column) -> Column:

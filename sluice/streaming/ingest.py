@@ -42,11 +42,23 @@ def _stamp(stream: DataFrame, root: str) -> DataFrame:
     )
 
 
+# Above this many files in one micro-batch the lineage check scans the whole lineage column.
+PUSHED_FILE_CHECK_LIMIT = 1_000
+DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
+
+
 def _append_new(wh: Warehouse, schema: str, table: str, batch: DataFrame) -> int:
-    """Append the batch's rows from files the target does not hold yet; rows appended."""
+    """Append the batch's rows from files the target does not hold yet; rows appended.
+
+    Only the batch's own files are looked up in the target's lineage column, as
+    an ``IN`` filter pushed to the Parquet scan.
+    """
     target = wh.read(schema, table).schema
-    fresh = batch.join(loaded_files(wh, schema, table).withColumnRenamed("file", config.SOURCE_FILE_COL),
-                       config.SOURCE_FILE_COL, "left_anti")
+    files = [r[0] for r in batch.select(config.SOURCE_FILE_COL).distinct().collect()]
+    loaded = loaded_files(wh, schema, table)
+    if len(files) <= PUSHED_FILE_CHECK_LIMIT:
+        loaded = loaded.where(F.col("file").isin(files))
+    fresh = batch.join(loaded.withColumnRenamed("file", config.SOURCE_FILE_COL), config.SOURCE_FILE_COL, "left_anti")
     obs = Observation(f"stream_{new_tag()}")
     match_by_name(fresh, target).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
     return int(obs.get["rows"])
@@ -59,7 +71,7 @@ def ingest_files(spark: SparkSession, source: str, file_schema: StructType, wh:
     ``file_schema`` names the files' own fields; they are matched to the target's
     columns ignoring case. The target must exist with its lineage columns.
     """
-    reader = spark.readStream.format(fmt).schema(file_schema)
+    reader = spark.readStream.format(fmt).schema(file_schema).option("maxFilesPerTrigger", DEFAULT_MAX_FILES_PER_TRIGGER)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     stream = _stamp(reader.load(source), root)
@@ -87,7 +99,8 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
     files whose run has completed since.
     """
     held_path = f"{checkpoint.rstrip('/')}/held_files"
-    stream = _stamp(spark.readStream.format("parquet").schema(file_schema).load(f"{prefix.rstrip('/')}/run_*"), root)
+    reader = spark.readStream.format("parquet").schema(file_schema).option("maxFilesPerTrigger", DEFAULT_MAX_FILES_PER_TRIGGER)
+    stream = _stamp(reader.load(f"{prefix.rstrip('/')}/run_*"), root)
     stream = stream.withColumn("_abs_path", F.col("_metadata.file_path"))
     counts: list[int] = []
 
