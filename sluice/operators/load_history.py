@@ -124,6 +124,47 @@ def load_lag_percentiles(
     )
 
 
+def run_load_coverage(listing: DataFrame, copy_log: DataFrame, root: str = config.STAGE_ROOT) -> DataFrame:
+    """Per complete run: data files, bytes, and how many of its files have a load entry.
+
+    The loaded names are deduplicated before they meet the listing, and the
+    per-run counts are a grouped aggregate, so a hot run stays spread out.
+    """
+    objs = parse_listing(listing, root)
+    complete = objs.where("is_success").select(*RUN_KEY).distinct()
+    data = objs.where(is_data_file(F.col("rest"))).join(complete, RUN_KEY, "left_semi")
+    loaded = decoded_history(copy_log).where(_is_load()).select("file").distinct().withColumn("_hit", F.lit(True))
+    flagged = data.withColumn("file", relative_to_root(F.col("path"), root)).join(loaded, "file", "left")
+    return flagged.groupBy(*RUN_KEY).agg(
+        F.count(F.lit(1)).alias("data_files"),
+        F.count_if(F.col("_hit").isNotNull()).alias("loaded_files"),
+        F.sum("length").cast("bigint").alias("bytes"),
+    )
+
+
+def partially_loaded_runs(listing: DataFrame, copy_log: DataFrame, root: str = config.STAGE_ROOT) -> DataFrame:
+    """Complete runs some but not all of whose data files were loaded: loads that stopped part-way."""
+    cov = run_load_coverage(listing, copy_log, root)
+    return cov.where((F.col("loaded_files") > 0) & (F.col("loaded_files") < F.col("data_files"))).select(
+        *RUN_KEY, "data_files", "loaded_files", (F.col("data_files") - F.col("loaded_files")).alias("missing_files")
+    )
+
+
+def prunable_runs(listing: DataFrame, copy_log: DataFrame, root: str = config.STAGE_ROOT) -> DataFrame:
+    """Complete runs superseded by a later complete run of their table and fully loaded:
+    the stage can drop them without losing anything a reload or a load still needs."""
+    cov = run_load_coverage(listing, copy_log, root)
+    objs = parse_listing(listing, root)
+    latest = (
+        objs.where("is_success").groupBy("table_schema", "table_name").agg(F.max("run_id").alias("_latest"))
+    )
+    return (
+        cov.join(latest, ["table_schema", "table_name"])
+        .where((F.col("run_id") < F.col("_latest")) & (F.col("loaded_files") == F.col("data_files")))
+        .select(*RUN_KEY, "data_files", "bytes")
+    )
+
+
 # --- jobs over the listing and history tables ----------------------------------------------
 
 
@@ -151,6 +192,14 @@ def run_load_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lag_percentiles(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
 
 
+def run_partially_loaded_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return partially_loaded_runs(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
+
+
+def run_prunable_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prunable_runs(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 _ROOT_PREFIX = config.STAGE_ROOT + "/"
@@ -205,3 +254,32 @@ SELECT target AS table_name,
        max(last_load_time) AS last_load_time
 FROM hist GROUP BY target
 """
+
+RUN_LOAD_COVERAGE_SQL = f"""
+WITH {PARSED_LISTING_SQL},
+{DECODED_HISTORY_SQL},
+complete AS (SELECT DISTINCT table_schema, table_name, run_id FROM objs WHERE is_success),
+loaded AS (SELECT DISTINCT file FROM hist WHERE is_load),
+cov AS (
+  SELECT o.table_schema, o.table_name, o.run_id,
+         count(*) AS data_files,
+         count(*) FILTER (WHERE substr(o.path, {len(_ROOT_PREFIX) + 1}) IN (SELECT file FROM loaded)) AS loaded_files,
+         sum(o.length) AS bytes
+  FROM objs o JOIN complete c USING (table_schema, table_name, run_id)
+  WHERE o.is_data GROUP BY 1, 2, 3
+)"""
+
+PARTIALLY_LOADED_RUNS_SQL = f"""
+{RUN_LOAD_COVERAGE_SQL}
+SELECT table_schema, table_name, run_id, CAST(data_files AS BIGINT) AS data_files,
+       CAST(loaded_files AS BIGINT) AS loaded_files, CAST(data_files - loaded_files AS BIGINT) AS missing_files
+FROM cov WHERE loaded_files > 0 AND loaded_files < data_files
+"""
+
+PRUNABLE_RUNS_SQL = f"""
+{RUN_LOAD_COVERAGE_SQL},
+latest AS (SELECT table_schema, table_name, max(run_id) AS latest FROM objs WHERE is_success GROUP BY 1, 2)
+SELECT c.table_schema, c.table_name, c.run_id, CAST(c.data_files AS BIGINT) AS data_files, CAST(c.bytes AS BIGINT) AS bytes
+FROM cov c JOIN latest l USING (table_schema, table_name)
+WHERE c.run_id < l.latest AND c.loaded_files = c.data_files
+"""

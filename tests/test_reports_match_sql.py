@@ -28,6 +28,8 @@ REPORTS = {
     "expired_loaded_files": (lh.run_expired_loaded_files, lh.EXPIRED_LOADED_FILES_SQL),
     "pending_files": (lh.run_pending_files, lh.PENDING_FILES_SQL),
     "load_history_by_table": (lh.run_load_history_by_table, lh.LOAD_HISTORY_BY_TABLE_SQL),
+    "partially_loaded_runs": (lh.run_partially_loaded_runs, lh.PARTIALLY_LOADED_RUNS_SQL),
+    "prunable_runs": (lh.run_prunable_runs, lh.PRUNABLE_RUNS_SQL),
     "catalog_tables": (cat.run_catalog_tables, cat.CATALOG_TABLES_SQL),
     "catalog_schema_tables": (cat.run_catalog_schema_tables, cat.CATALOG_SCHEMA_TABLES_SQL),
     "catalog_columns": (cat.run_catalog_columns, cat.CATALOG_COLUMNS_SQL),
