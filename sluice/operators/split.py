@@ -116,41 +116,69 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
 def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS, max_levels: int = 64) -> DataFrame:
     """Ranges of ``key`` found by halving ``[lo, hi]`` until each holds at most ``max_rows`` rows.
 
-    Keys are counted per value once; each level then groups the keys of the ranges
-    still too big by their half, and those ranges alone go on. The set of open
-    ranges is small beside the data and is checkpointed per level so lineage
-    stays short. Ranges that hold no row are not reported.
+    A range ``[a, b]`` with ``a < b`` and more than ``max_rows`` rows splits at
+    ``m = floor((a + b) / 2)``. Each level is one scan of the key column: only
+    the left halves of the ranges still open are counted (a right half is its
+    parent minus its left half). Open ranges of one level differ in width by at
+    most one, so keys are bucketed by that width and each key meets at most two
+    candidate ranges in an equi-join; no key is paired with all ranges. Only the
+    small table of ranges is carried (checkpointed) from level to level; the
+    keys are read again, never rewritten. Ranges holding no row are not reported.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = df.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("bigint").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    first = keys.agg(F.min("k"), F.max("k")).first()
+    wide = "decimal(38,0)"
+    k = F.col(key).cast("bigint")
+    keys = df.select(k.alias("k")).where(F.col("k").isNotNull())
+    first = keys.agg(F.min("k"), F.max("k"), F.count(F.lit(1))).first()
     schema = "range_lo bigint, range_hi bigint, rows bigint"
     if first[0] is None:
         return spark.createDataFrame([], schema)
-    lo, hi = int(first[0]), int(first[1])
-    active = keys.select("k", "n", F.lit(lo).alias("a"), F.lit(hi).alias("b")).checkpoint()
+    lo, hi, total = int(first[0]), int(first[1]), int(first[2])
+    root = spark.createDataFrame([(lo, hi, total)], schema)
+    if total <= max_rows or lo == hi:
+        return root
     done = []
-    for _ in range(max_levels + 1):
-        nodes = active.groupBy("a", "b").agg(F.sum("n").cast("bigint").alias("rows")).checkpoint()
-        final = (F.col("rows") <= max_rows) | (F.col("a") == F.col("b"))
-        done.append(nodes.where(final))
-        open_nodes = nodes.where(~final).select("a", "b")
+    open_nodes = root
+    span = hi - lo + 1
+    for depth in range(max_levels):
+        # Ranges at one depth are floor or ceil of span / 2**depth wide; left halves at most half that, rounded up.
+        width = -(-span // (1 << depth))
+        bucket_width = max(1, (width + 1) // 2)
+        mid = F.floor((F.col("range_lo").cast(wide) + F.col("range_hi").cast(wide)) / 2).cast("bigint")
+        halves = open_nodes.select(
+            "range_lo", "range_hi", F.col("rows").alias("parent_rows"), mid.alias("mid")
+        )
+
+        def bucket(c):
+            return F.floor((c.cast(wide) - F.lit(lo)) / F.lit(bucket_width)).cast("bigint")
+
+        lefts = halves.select(
+            "range_lo", "mid", F.explode(F.sequence(bucket(F.col("range_lo")), bucket(F.col("mid")))).alias("_bucket")
+        )
+        counted = (
+            keys.select("k", bucket(F.col("k")).alias("_bucket"))
+            .join(lefts, "_bucket")
+            .where((F.col("k") >= F.col("range_lo")) & (F.col("k") <= F.col("mid")))
+            .groupBy("range_lo", "mid")
+            .agg(F.count(F.lit(1)).alias("left_rows"))
+        )
+        children = halves.join(counted, ["range_lo", "mid"], "left").select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("range_lo").alias("range_lo"), F.col("mid").alias("range_hi"),
+                             F.coalesce(F.col("left_rows"), F.lit(0)).alias("rows")),
+                    F.struct((F.col("mid") + 1).alias("range_lo"), F.col("range_hi").alias("range_hi"),
+                             (F.col("parent_rows") - F.coalesce(F.col("left_rows"), F.lit(0))).alias("rows")),
+                )
+            ).alias("c")
+        ).select("c.*").where(F.col("rows") > 0).checkpoint()
+        final = (F.col("rows") <= max_rows) | (F.col("range_lo") == F.col("range_hi"))
+        done.append(children.where(final))
+        open_nodes = children.where(~final)
         if open_nodes.isEmpty():
             break
-        mid = F.floor((F.col("a").cast("decimal(20,0)") + F.col("b").cast("decimal(20,0)")) / 2).cast("bigint")
-        active = (
-            active.join(open_nodes, ["a", "b"], "left_semi")
-            .withColumn("_m", mid)
-            .select(
-                "k",
-                "n",
-                F.when(F.col("k") <= F.col("_m"), F.col("a")).otherwise(F.col("_m") + 1).alias("a"),
-                F.when(F.col("k") <= F.col("_m"), F.col("_m")).otherwise(F.col("b")).alias("b"),
-            )
-            .checkpoint()
-        )
-    return _union(done).select(F.col("a").alias("range_lo"), F.col("b").alias("range_hi"), "rows")
+    return _union(done).select("range_lo", "range_hi", F.col("rows").cast("bigint").alias("rows"))
 
 
 # --- jobs over the six data tables ---------------------------------------------------------
