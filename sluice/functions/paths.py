@@ -22,7 +22,7 @@ def percent_decode(col: Column) -> Column:
     """
     plus_kept = F.regexp_replace(col, r"\+", "%2B")
     lone_kept = F.regexp_replace(plus_kept, r"%(?![0-9A-Fa-f]{2})", "%25")
-    return F.url_decode(lone_kept)
+    return F.when(col.contains("%"), F.url_decode(lone_kept)).otherwise(col)
 
 
 def stage_path_parts(path: Column, root: str) -> dict[str, Column]:

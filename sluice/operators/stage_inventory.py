@@ -123,8 +123,14 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
         .where(F.col("modification_time") > F.col("later_min"))
         .withColumn("pos", F.col("idx") + 1)
     )
+    # The sparse table has one row per run and level; broadcast it only when its
+    # counted size is under the broadcast threshold, else let the joins shuffle.
+    threshold = _broadcast_threshold(spark)
+    small = sparse.count() * _SPARSE_ROW_BYTES < threshold
     for k in reversed(range(levels)):
         step = sparse.where(F.col("k") == k).select(*TABLE_KEY, "pos", F.col("mn").alias("_mn"))
+        if small:
+            step = F.broadcast(step)
         late = (
             late.join(step, TABLE_KEY + ["pos"], "left")
             .withColumn(
@@ -137,6 +143,19 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
     return late.join(names, TABLE_KEY + ["pos"]).select("path", "run_id", "modification_time", "overtaken_by")
 
 
+_SPARSE_ROW_BYTES = 256
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        return int(value)
+    except ValueError:
+        units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+        v = value.strip().lower().rstrip("b")
+        return int(float(v[:-1]) * units[v[-1]]) if v and v[-1] in units else 10 << 20
+
+
 # --- jobs over the stage listing table ------------------------------------------------------
 
 

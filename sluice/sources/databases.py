@@ -23,6 +23,36 @@ def quote(name: str, q: str = '"') -> str:
     return q + name.replace(q, q + q) + q
 
 
+SNAPSHOT_STATEMENT = "SET SESSION CHARACTERISTICS AS TRANSACTION ISOLATION LEVEL REPEATABLE READ"
+
+
+def range_read_options(relation: str, split_column: str | None, lo: int | None, hi: int | None,
+                       num_partitions: int = config.DEFAULT_NUM_PARTITIONS,
+                       fetchsize: int = config.DEFAULT_FETCH_SIZE) -> dict[str, str]:
+    """JDBC reader options for a whole-table read.
+
+    With a split column whose bounds exist and differ, up to ``num_partitions``
+    key ranges (never more than the keys the span can hold) are read in
+    parallel; the bounds only shape the ranges, so rows outside them and NULL
+    keys are still read. Otherwise the table is read over one connection.
+    """
+    opts = {"dbtable": relation, "fetchsize": str(fetchsize)}
+    if split_column is None or lo is None or hi is None or lo == hi:
+        return opts
+    opts.update(
+        partitionColumn=quote(split_column),
+        lowerBound=str(lo),
+        upperBound=str(hi + 1),
+        numPartitions=str(max(1, min(num_partitions, hi - lo + 1))),
+    )
+    return opts
+
+
+def snapshot_read_options(relation: str, fetchsize: int = config.DEFAULT_FETCH_SIZE) -> dict[str, str]:
+    """One connection under REPEATABLE READ: the whole table as of one snapshot."""
+    return {"dbtable": relation, "fetchsize": str(fetchsize), "sessionInitStatement": SNAPSHOT_STATEMENT}
+
+
 class JdbcSource:
     """A database reached over JDBC (PostgreSQL dialect by default).
 
@@ -74,25 +104,22 @@ class JdbcSource:
     def read_table(self, schema: str, table: str, split_column: str | None = None,
                    num_partitions: int = config.DEFAULT_NUM_PARTITIONS,
                    fetchsize: int = config.DEFAULT_FETCH_SIZE) -> DataFrame:
-        """Range reads on the split column when its bounds exist and differ, else one whole read."""
+        """Range reads on the split column when its bounds exist and differ, else one whole read.
+
+        When the bounds query or the range read fails, a new reader without
+        partition options reads the table whole.
+        """
+        relation = self.relation(schema, table)
         if split_column is not None:
             try:
                 lo, hi = self.bounds(schema, table, split_column)
-                if lo is not None and hi is not None and lo != hi:
-                    return self._reader(
-                        dbtable=self.relation(schema, table), fetchsize=fetchsize,
-                        partitionColumn=quote(split_column), lowerBound=lo, upperBound=hi + 1,
-                        numPartitions=num_partitions,
-                    ).load()
+                return self._reader(**range_read_options(relation, split_column, lo, hi, num_partitions, fetchsize)).load()
             except Exception:
-                pass  # a new reader below: the failed one may hold partition options
+                return self.table_scan(schema, table, fetchsize)
         return self.table_scan(schema, table, fetchsize)
 
     def snapshot_table(self, schema: str, table: str, fetchsize: int = config.DEFAULT_FETCH_SIZE) -> DataFrame:
-        return self._reader(
-            dbtable=self.relation(schema, table), fetchsize=fetchsize,
-            sessionInitStatement="SET SESSION CHARACTERISTICS AS TRANSACTION ISOLATION LEVEL REPEATABLE READ",
-        ).load()
+        return self._reader(**snapshot_read_options(self.relation(schema, table), fetchsize)).load()
 
 
 class SparkCatalogSource:
