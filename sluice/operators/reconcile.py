@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice import config
+from sluice.functions.hashing import hashable_columns
 from sluice.functions.paths import run_id_of
 
 
 def row_fingerprint(df: DataFrame, columns: list[str]) -> tuple[Column, Column]:
     """Two hashes of each row over ``columns``; a NULL and a value never hash alike."""
     parts = []
-    for c in columns:
-        col = F.col(f"`{c}`")
-        parts += [col.isNull(), col]
+    for c, col in zip(columns, hashable_columns(df, columns)):
+        parts += [F.col(f"`{c}`").isNull(), col]
     return F.xxhash64(*parts), F.hash(*parts)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice import config
 from sluice.workspace import new_tag
+from sluice.functions.hashing import hashable_columns
 from sluice.sources.stage import path_exists, table_prefix
 
 
@@ -44,10 +45,14 @@ def order_by_first_column(df: DataFrame) -> DataFrame:
 
     A global sort: Spark range-partitions on sampled bounds and sorts each
     partition, and adaptive execution merges small partitions, so a small table
-    stages as one file and a large one as many. Written out, part files in name
-    order hold the rows in this order.
+    stages as one file and a large one as many. Ties are broken by a hash of the
+    whole row, so a first-column value holding a large share of the rows spreads
+    over several range partitions instead of one task, and a retried task puts
+    every row where it was before. Written out, part files in name order hold
+    the rows in this order.
     """
-    return df.sort(F.col(f"`{df.columns[0]}`").asc_nulls_last())
+    first = F.col(f"`{df.columns[0]}`").asc_nulls_last()
+    return df.sort(first, F.xxhash64(*hashable_columns(df)))
 
 
 @dataclass(frozen=True)

@@ -71,3 +71,12 @@ def test_fingerprint_is_order_free_and_null_aware(spark):
     assert fp(a) == fp(b) and fp(a) != fp(swapped)
     res = {r["table_name"]: r["equal"] for r in reconcile_checksums({"same": (a, b), "diff": (a, swapped)}).collect()}
     assert res == {"same": True, "diff": False}
+
+
+def test_fingerprint_and_sort_take_maps_and_variants(spark):
+    from sluice.operators.sinks import order_by_first_column
+
+    df = spark.createDataFrame([(2, {"a": 1}, '{"k":1}'), (1, {"b": 2}, "[1]")], "id int, m map<string,int>, j string")
+    df = df.withColumn("v", F.parse_json("j"))
+    assert [r[0] for r in order_by_first_column(df).collect()] == [1, 2]
+    assert table_fingerprint(df, df.columns).first()["rows"] == 2
