@@ -82,6 +82,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(ident)
         return self.spark.table(ident)
 
+    def table_location(self, schema: str, table: str) -> str:
+        """The folder holding the target's files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(schema, table)}").collect()
+        return next(r[1] for r in rows if r[0] == "Location")
+
     def describe(self, schema: str, table: str) -> DataFrame:
         """The target's columns: position, column_name, declared data_type and nullable.
 
@@ -255,17 +260,24 @@ def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
 def batch_insert(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
     """Create the target with the rows' columns in order, then insert them by position in batches.
 
-    Every committed file holds at most one batch of :func:`batch_size_for` rows;
-    an empty input leaves the created target empty.
+    Every committed file holds at most one batch of :func:`batch_size_for` rows.
+    A catalog insert does not take a per-write file cap, so the batches are
+    appended as Parquet files to the table's own folder, column for column in
+    the table's order, and the table is refreshed. An empty input leaves the
+    created target empty.
     """
     create_table(wh, schema, table, rows.schema)
     obs = Observation(f"batch_{new_tag()}")
     batch = batch_size_for(len(rows.columns))
+    names = [f.name for f in wh.read(schema, table).schema.fields]
+    positional = rows.toDF(*names)
     (
-        rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        positional.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.option("maxRecordsPerFile", batch)
-        .insertInto(wh.ident(schema, table))
+        .mode("append")
+        .parquet(wh.table_location(schema, table))
     )
+    wh.spark.catalog.refreshTable(wh.ident(schema, table))
     return int(obs.get["rows"])
 
 
