@@ -129,3 +129,13 @@ def test_replicate_staged_twice_adds_one_copy(spark, scratch):
     replicate_staged(source, root, wh, run_id="run_20260102_000000")
     assert wh.read(db, "people").count() == 20
     assert load_staged_table(wh, root, db, "people") == 0
+
+
+def test_load_once_with_escapable_names(spark, scratch):
+    root, wh = f"{scratch}/stage", _wh(spark, scratch)
+    table = "a%20b+c é"
+    write_run_snapshot(_ten(spark), root, "s", table, "run_20260101_000000", max_rows=3)
+    assert load_staged_table(wh, root, "s", table) == 10
+    assert load_staged_table(wh, root, "s", table) == 0
+    files = {r[0] for r in wh.read("s", table).select(config.SOURCE_FILE_COL).distinct().collect()}
+    assert all(f.startswith(f"s/tables/{table}/run_20260101_000000/part-") for f in files) and len(files) >= 4
