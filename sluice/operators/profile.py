@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from sluice import domain
 from sluice.workspace import read_table
+from sluice.functions.frames import union_all
 
 
 def _profile(table: str, df: DataFrame, per_column: dict[str, list[Column]]) -> DataFrame:
@@ -37,7 +38,7 @@ def null_profile(frames: dict[str, DataFrame], catalog_columns: DataFrame) -> Da
         _profile(t, df, {c: [F.count_if(df[c].isNull()).alias("nulls")] for c in df.columns})
         for t, df in frames.items()
     ]
-    prof = _union(parts)
+    prof = union_all(parts)
     declared = catalog_columns.select(
         "table_name", "column_name", (F.upper(F.col("is_nullable")) == F.lit("YES")).alias("declared_nullable")
     )
@@ -73,7 +74,7 @@ def length_profile(frames: dict[str, DataFrame], catalog_columns: DataFrame) ->
             ]
         if per:
             parts.append(_profile(t, df, per))
-    return _union(parts).select("table_name", "column_name", "max_chars", "declared_max", "over_limit", "edge_blanks")
+    return union_all(parts).select("table_name", "column_name", "max_chars", "declared_max", "over_limit", "edge_blanks")
 
 
 def sketch_key(col: Column, data_type) -> Column:
@@ -106,7 +107,7 @@ def approx_distinct_profile(frames: dict[str, DataFrame], lg_config_k: int = 16)
             for f in df.schema.fields
         }
         parts.append(_profile(t, df, per))
-    return _union(parts).select("table_name", "column_name", "rows", "distinct_estimate")
+    return union_all(parts).select("table_name", "column_name", "rows", "distinct_estimate")
 
 
 def exact_duplicate_rows(frames: dict[str, DataFrame]) -> DataFrame:
@@ -131,7 +132,7 @@ def exact_duplicate_rows(frames: dict[str, DataFrame]) -> DataFrame:
                 "max_copies",
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 # Foreign-key style references between the HR tables: (child, column, parent, parent column).
@@ -169,14 +170,9 @@ def dangling_references(frames: dict[str, DataFrame], references=HR_REFERENCES)
                 "dangling_values",
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 # --- jobs over the six data tables ---------------------------------------------------------

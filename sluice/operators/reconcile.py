@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from sluice import config
 from sluice.functions.hashing import hashable_columns
 from sluice.functions.paths import run_id_of
+from sluice.functions.frames import union_all
 
 
 def row_fingerprint(df: DataFrame, columns: list[str]) -> tuple[Column, Column]:
@@ -62,7 +63,7 @@ def reconcile_row_counts(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataF
                 (F.col("source_rows") == F.col("target_rows")).alias("matched"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def reconcile_checksums(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -94,7 +95,7 @@ def reconcile_checksums(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFr
                 (src_fp == tgt_fp).alias("equal"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def latest_run_rows(target: DataFrame, data_columns: list[str]) -> DataFrame:
@@ -118,8 +119,3 @@ def schema_drift(spark: SparkSession, runs: list[tuple[str, StructType]], target
     return spark.createDataFrame(rows, "run_id string, added array<string>, missing array<string>, retyped array<string>")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
 from sluice import config, domain
-from sluice.operators.profile import _union, data_frames
+from sluice.operators.profile import data_frames
 from sluice.workspace import ensure_checkpoint_dir
+from sluice.functions.frames import union_all
 
 INTEGER_SPARK_TYPES = (ShortType, IntegerType, LongType)
 
@@ -44,7 +45,7 @@ def column_bounds(frames: dict[str, DataFrame]) -> DataFrame:
         else:
             agg = df.agg(F.min(c).cast("bigint").alias("lo"), F.max(c).cast("bigint").alias("hi"))
         parts.append(agg.select(F.lit(t).alias("table_name"), F.lit(c).cast("string").alias("split_column"), "lo", "hi"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def range_number(key: str, lo: int, hi: int, n: int) -> F.Column:
@@ -83,7 +84,7 @@ def split_range_skew(frames: dict[str, DataFrame], n_ranges: int = config.DEFAUL
             .agg(F.count(F.lit(1)).alias("rows"), F.min("_k").alias("min_key"), F.max("_k").alias("max_key"))
             .select(F.lit(t).alias("table_name"), "range_no", "rows", "min_key", "max_key")
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEFAULT_NUM_PARTITIONS, accuracy: int = 10_000) -> DataFrame:
@@ -110,7 +111,7 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
                 F.lit(t).alias("table_name"), F.col("range_no").cast("int"), "lower_key"
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS, max_levels: int = 64) -> DataFrame:
@@ -178,7 +179,7 @@ def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_RO
         open_nodes = children.where(~final)
         if open_nodes.isEmpty():
             break
-    return _union(done).select("range_lo", "range_hi", F.col("rows").cast("bigint").alias("rows"))
+    return union_all(done).select("range_lo", "range_hi", F.col("rows").cast("bigint").alias("rows"))
 
 
 # --- jobs over the six data tables ---------------------------------------------------------

@@ -21,13 +21,14 @@ from sluice.operators.conform import (
     constraint_violations,
 )
 from sluice.operators.load import Warehouse, append_load, create_table
-from sluice.operators.profile import _union, catalog_rows_for, data_catalog, data_frames
+from sluice.operators.profile import catalog_rows_for, data_catalog, data_frames
 from sluice.operators.sinks import order_by_first_column, write_run_snapshot
 from sluice.plans import replicate as rp
 from sluice.plans.parallel import for_each_table
 from sluice.sources.databases import SparkCatalogSource, attach_parquet_tables
 from sluice.sources.stage import table_prefix
 from sluice.workspace import new_tag, new_workspace, read_table
+from sluice.functions.frames import union_all
 
 SOURCE_LAYOUT = {"employees": list(domain.HR_TABLES), "public": list(domain.MARKET_TABLES)}
 HR_LAYOUT = {"employees": list(domain.HR_TABLES)}
@@ -196,7 +197,7 @@ def run_enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NOT NULL and length violations per catalog column of the six tables."""
     frames = data_frames(spark, tables_dir)
     catalog = data_catalog(spark, tables_dir)
-    return _union([
+    return union_all([
         constraint_violations(df, column_plan(catalog.where(F.col("table_name") == t)), t) for t, df in frames.items()
     ])
 
