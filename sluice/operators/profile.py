@@ -110,31 +110,74 @@ def approx_distinct_profile(frames: dict[str, DataFrame], lg_config_k: int = 16)
     return union_all(parts).select("table_name", "column_name", "rows", "distinct_estimate")
 
 
-def exact_duplicate_rows(frames: dict[str, DataFrame]) -> DataFrame:
+# Tables estimated above this many bytes count duplicates hash-first.
+HASH_FIRST_BYTES = 256 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (file sizes for scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _duplicates_direct(t: str, df: DataFrame) -> DataFrame:
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.max("_n"), F.lit(1)).cast("bigint").alias("max_copies"),
+    )
+
+
+def exact_duplicate_rows(frames: dict[str, DataFrame], hash_first_bytes: int = HASH_FIRST_BYTES) -> DataFrame:
     """Per table: rows, distinct rows, repeats and the largest number of copies of one row.
 
-    Grouping on all columns combines copies map-side, so one heavily repeated
-    row does not load one task.
+    A table estimated under ``hash_first_bytes`` is grouped on all its columns
+    directly (copies combine map-side). A larger one is counted exactly while
+    only its repeated rows are shuffled whole: every row is first reduced
+    to a 96-bit hash of its values and NULL flags and the hashes are counted
+    (map-side combined, a few bytes per row). A hash seen once is a distinct
+    row for certain; rows whose hash occurs more than once, a small share in
+    practice, are grouped again on all their columns, so a hash collision can
+    never merge two different rows.
     """
+    from sluice.operators.reconcile import row_fingerprint
+
     parts = []
     for t, df in frames.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            copies.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.coalesce(F.max("_n"), F.lit(1)).cast("bigint").alias("max_copies"),
-            ).select(
-                F.lit(t).alias("table_name"),
-                "rows",
-                "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated"),
-                "max_copies",
-            )
+        if estimated_bytes(df) < hash_first_bytes:
+            parts.append(_with_repeats(t, _duplicates_direct(t, df)))
+            continue
+        h64, h32 = row_fingerprint(df, df.columns)
+        hashed = df.select("*", h64.alias("_h64"), h32.alias("_h32"))
+        per_hash = hashed.groupBy("_h64", "_h32").agg(F.count(F.lit(1)).alias("_n"))
+        single = per_hash.where(F.col("_n") == 1).agg(F.count(F.lit(1)).alias("singles"))
+        repeated_hashes = per_hash.where(F.col("_n") > 1).select("_h64", "_h32")
+        candidates = hashed.join(repeated_hashes, ["_h64", "_h32"], "left_semi").drop("_h64", "_h32")
+        copies = candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        multi = copies.agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("grouped_rows"),
+            F.coalesce(F.max("_n"), F.lit(1)).cast("bigint").alias("max_copies"),
         )
+        stats = single.unionByName(multi, allowMissingColumns=True).agg(
+            (F.coalesce(F.sum("singles"), F.lit(0)) + F.coalesce(F.sum("grouped_rows"), F.lit(0))).cast("bigint").alias("rows"),
+            (F.coalesce(F.sum("singles"), F.lit(0)) + F.coalesce(F.sum("groups"), F.lit(0))).cast("bigint").alias("distinct_rows"),
+            F.coalesce(F.max("max_copies"), F.lit(1)).cast("bigint").alias("max_copies"),
+        )
+        parts.append(_with_repeats(t, stats))
     return union_all(parts)
 
 
+def _with_repeats(t: str, stats: DataFrame) -> DataFrame:
+    return stats.select(
+        F.lit(t).alias("table_name"),
+        "rows",
+        "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated"),
+        "max_copies",
+    )
+
+
 # Foreign-key style references between the HR tables: (child, column, parent, parent column).
 HR_REFERENCES = [
     ("salary", "emp_no", "employee", "emp_no"),

@@ -80,3 +80,13 @@ def test_fingerprint_and_sort_take_maps_and_variants(spark):
     df = df.withColumn("v", F.parse_json("j"))
     assert [r[0] for r in order_by_first_column(df).collect()] == [1, 2]
     assert table_fingerprint(df, df.columns).first()["rows"] == 2
+
+
+def test_duplicate_counts_hash_first_equal_direct(spark, data_root):
+    from sluice.operators.profile import exact_duplicate_rows
+
+    frames = data_frames(spark, f"{data_root}/odd")
+    direct = {tuple(r) for r in exact_duplicate_rows(frames).collect()}
+    hashed = {tuple(r) for r in exact_duplicate_rows(frames, hash_first_bytes=0).collect()}
+    assert direct == hashed
+    assert any(r[3] > 0 for r in direct)
