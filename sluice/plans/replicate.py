@@ -242,9 +242,21 @@ def read_dated_exports(spark: SparkSession, root: str, tables: list[tuple[str, s
 
 
 def snapshot_extract(source, root: str, schema: str, table: str, run_id: str | None = None,
-                     max_rows: int = config.MAX_ROWS_PER_FILE):
-    """One table from a consistent snapshot, sorted by its first column, staged as a new run."""
-    return write_run_snapshot(source.snapshot_table(schema, table), root, schema, table, run_id or new_run_id(), max_rows)
+                     max_rows: int = config.MAX_ROWS_PER_FILE, at_rest: bool = False,
+                     split_column: str | None = None):
+    """One table from a consistent snapshot, sorted by its first column, staged as a new run.
+
+    A live source is read over one connection under REPEATABLE READ, the only
+    way to see one state of the table. When the caller knows the source is at
+    rest (no writers), parallel range reads on ``split_column`` see the same
+    rows faster.
+    """
+    rows = (
+        source.read_table(schema, table, split_column)
+        if at_rest and split_column is not None
+        else source.snapshot_table(schema, table)
+    )
+    return write_run_snapshot(rows, root, schema, table, run_id or new_run_id(), max_rows)
 
 
 def read_staged_run(spark: SparkSession, path: str) -> DataFrame:
