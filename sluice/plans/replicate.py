@@ -46,6 +46,7 @@ from sluice.operators.load import (
 from sluice.operators.sinks import new_run_id, write_run_snapshot
 from sluice.plans.parallel import DEFAULT_TABLES_IN_FLIGHT, for_each_table
 from sluice.sources.catalog import INTEGER_TYPES, base_tables, select_table_pairs, select_tables
+from sluice.sources.databases import snapshot_rows
 
 STAGED_SCHEMA = "table_schema string, table_name string, run_id string, rows bigint, files int"
 
@@ -69,7 +70,7 @@ def stage_tables(source, root: str, run_id: str | None = None, include=None, exc
 
     def stage(pair):
         schema, table = pair
-        staged = write_run_snapshot(source.snapshot_table(schema, table), root, schema, table, run_id, max_rows)
+        staged = write_run_snapshot(snapshot_rows(source, schema, table), root, schema, table, run_id, max_rows)
         return (schema, table, run_id, staged.rows, staged.files)
 
     return spark.createDataFrame(for_each_table(stage, discover(source, include, exclude), in_flight), STAGED_SCHEMA)
@@ -100,7 +101,7 @@ def replicate_staged(source, root: str, wh: Warehouse, include=None, exclude=Non
 
     def replicate(pair):
         schema, table = pair
-        staged = write_run_snapshot(source.snapshot_table(schema, table), root, schema, table, run_id)
+        staged = write_run_snapshot(snapshot_rows(source, schema, table), root, schema, table, run_id)
         loaded = load_staged_table(wh, root, schema, table)
         return (schema, table, run_id, staged.rows, loaded, staged.files)
 
@@ -254,7 +255,7 @@ def snapshot_extract(source, root: str, schema: str, table: str, run_id: str | N
     rows = (
         source.read_table(schema, table, split_column)
         if at_rest and split_column is not None
-        else source.snapshot_table(schema, table)
+        else snapshot_rows(source, schema, table)
     )
     return write_run_snapshot(rows, root, schema, table, run_id or new_run_id(), max_rows)
 

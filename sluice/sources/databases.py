@@ -60,8 +60,14 @@ class JdbcSource:
     ``num_partitions`` tasks reads one key range over its own connection. A
     snapshot read uses a single connection under REPEATABLE READ, so it sees one
     consistent state of the table. Identifiers are quoted for the dialect.
+
+    A plan that reads its input twice (a global sort samples it first) would
+    open a second connection and could see another state, so such plans
+    materialize a JDBC read once (``reads_once``).
     """
 
+    reads_once = True
+
     def __init__(self, spark: SparkSession, url: str, user: str | None = None, password: str | None = None,
                  driver: str | None = None, name: str | None = None):
         self.spark, self.url, self.name = spark, url, name
@@ -127,9 +133,11 @@ class SparkCatalogSource:
 
     Tables are read by the catalog's own scans, which are already parallel over
     file splits, so no range options are needed; a file table is at rest, so a
-    single read is a consistent snapshot.
+    single read is a consistent snapshot and may be read again.
     """
 
+    reads_once = False
+
     def __init__(self, spark: SparkSession, schemas: list[str], catalog: str = "spark_catalog", name: str | None = None):
         self.spark, self.schemas, self.catalog = spark, list(schemas), catalog
         self.name = name or catalog
@@ -165,6 +173,17 @@ class SparkCatalogSource:
         return self.table_scan(schema, table)
 
 
+def snapshot_rows(source, schema: str, table: str) -> DataFrame:
+    """The table's snapshot read, materialized once when rereading the source is unsafe."""
+    rows = source.snapshot_table(schema, table)
+    if getattr(source, "reads_once", False):
+        from sluice.workspace import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(source.spark)
+        rows = rows.checkpoint(eager=True)
+    return rows
+
+
 def attach_parquet_tables(spark: SparkSession, tables_dir: str, layout: dict[str, list[str]]) -> SparkCatalogSource:
     """Register ``<tables_dir>/<table>.parquet`` files as catalog tables ``<schema>.<table>``.
 

@@ -45,3 +45,21 @@ def test_attach_parquet_tables_and_catalog_source(spark, scratch):
     spark.createDataFrame([(9,), (8,), (7,)], "id int").write.parquet(f"{other}/t2.parquet")
     attach_parquet_tables(spark, other, {schema: ["t2"]})
     assert SparkCatalogSource(spark, [schema]).table_scan(schema, "t2").count() == 3
+
+
+def test_sources_read_once_are_materialized_before_sorting(spark, scratch):
+    from sluice.sources.databases import snapshot_rows
+
+    folder = f"{scratch}/tables"
+    spark.createDataFrame([(2,), (1,)], "id int").write.parquet(f"{folder}/t.parquet")
+    schema = f"src{new_tag()}"
+    attach_parquet_tables(spark, folder, {schema: ["t"]})
+
+    class ReadOnce(SparkCatalogSource):
+        reads_once = True
+
+    once = snapshot_rows(ReadOnce(spark, [schema]), schema, "t")
+    again = snapshot_rows(SparkCatalogSource(spark, [schema]), schema, "t")
+    assert "LogicalRDD" in once._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" not in again._jdf.queryExecution().analyzed().toString()
+    assert sorted(r[0] for r in once.collect()) == [1, 2]
