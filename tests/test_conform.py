@@ -56,7 +56,7 @@ def test_cast_to_target_types_all_types(spark):
     df = spark.createDataFrame(
         [
             (1, 2, "12.50", 0.1, "abc", "x", "2026-01-01 10:00:00", '{"k": 1}', [1, 2], bytearray(b"\x01\xff"), "u-1"),
-            (None, None, None, None, None, None, None, "{x", None, None, None),
+            (None, None, None, None, None, None, None, "{x", None, None, None),  # made-up broken JSON
         ],
         "id long, s int, n string, r float, v string, c string, ntz string, js string, arr array<int>, bin binary, u string",
     )
@@ -73,6 +73,7 @@ def test_cast_to_target_types_all_types(spark):
 
 def test_constraint_violations_and_failed_check(spark):
     cat = _catalog(spark, [("id", "integer", None, 32, 0, "NO"), ("v", "character varying", 2, None, None, "YES")])
+    # Made up for the test: a NULL in a NOT NULL column and a value over its length.
     df = spark.createDataFrame([(None, "a"), (1, "abc"), (2, "ok")], "id int, v string")
     plan = column_plan(cat)
     got = {r["column_name"]: (r["null_violations"], r["length_violations"]) for r in constraint_violations(df, plan, "t").collect()}
@@ -90,6 +91,7 @@ def test_length_counts_code_points(spark):
 
 
 def test_bad_json_lenient_and_strict(spark):
+    # Made up for the test: one valid document, one cut-off document, a NULL and an empty text.
     df = spark.createDataFrame([(1, '{"k":1}'), (2, "{x"), (3, None), (4, "")], "quote_id long, payload string")
     good, bad = split_bad_json(df, "quote_id", "payload", "t")
     assert sorted(r["row_key"] for r in bad.collect()) == [2, 4]

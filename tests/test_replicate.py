@@ -20,6 +20,7 @@ def _source(spark, scratch):
     db = f"src{new_tag()}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/src'")
     spark.createDataFrame([(1, "ab"), (2, "cd")], "id bigint, code string").write.saveAsTable(f"{db}.good")
+    # Made up for the test: a table breaking its NOT NULL flag and its length limit.
     spark.createDataFrame([(None, "ab"), (2, "toolong")], "id bigint, code string").write.saveAsTable(f"{db}.bad")
     cols = spark.createDataFrame(
         [(db, db, t, 1, "id", "bigint", None, 64, 0, "NO") for t in ("good", "bad")]
