@@ -68,16 +68,21 @@ def relative_to_root(path: Column, root: str) -> Column:
     return F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.lit(1 << 30)))
 
 
+def raw_file_relative_to(path: Column, root: str) -> Column:
+    """The part of a raw (unescaped) file path after ``root``, compared by path part,
+    so ``file:/x``, ``file:///x`` and ``/x`` all match a root given in any of those forms."""
+    root_path = _uri_path(root.rstrip("/")) + "/"
+    pos = F.locate(root_path, path)
+    return F.when(pos > 0, path.substr(pos + F.lit(len(root_path)), F.lit(1 << 30)))
+
+
 def file_relative_to(path: Column, root: str) -> Column:
     """Raw path of a file relative to ``root``, from a URI such as ``_metadata.file_path``.
 
-    The URI is decoded and compared by its path part, so ``file:/x``, ``file:///x``
-    and ``/x`` all match a root given in any of those forms.
+    The URI's %XX escapes are decoded first, so the result equals the raw name a
+    listing of the stage shows.
     """
-    raw = percent_decode(path)
-    root_path = _uri_path(root.rstrip("/")) + "/"
-    pos = F.locate(root_path, raw)
-    return F.when(pos > 0, raw.substr(pos + F.lit(len(root_path)), F.lit(1 << 30)))
+    return raw_file_relative_to(percent_decode(path), root)
 
 
 def _uri_path(p: str) -> str:

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from sluice import config
-from sluice.workspace import new_tag
+from sluice.functions.paths import raw_file_relative_to
 from sluice.operators.conform import match_by_name, with_lineage
 from sluice.sources.stage import complete_runs, infer_staged_schema, table_prefix
+from sluice.workspace import new_tag
 
 LINEAGE_FIELDS = [
     StructField(config.LOADED_TS_COL, TimestampType(), True),
@@ -165,22 +166,14 @@ def staged_files(spark: SparkSession, root: str, schema: str, table: str) -> Dat
     """Data files of the table's complete runs: ``path`` (absolute) and ``file`` (relative to root)."""
     runs = complete_runs(spark, table_prefix(root, schema, table))
     if not runs:
-        return spark.createDataFrame([], "path string, file string, run_path string")
+        return spark.createDataFrame([], "path string, file string")
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .load([glob_escape(r.path) for r in runs])
         .select("path")
     )
-    return listing.select("path", _raw_relative(F.col("path"), root).alias("file"))
-
-
-def _raw_relative(path, root: str):
-    from sluice.functions.paths import _uri_path
-
-    root_path = _uri_path(root.rstrip("/")) + "/"
-    pos = F.locate(root_path, path)
-    return F.when(pos > 0, path.substr(pos + F.lit(len(root_path)), F.lit(1 << 30)))
+    return listing.select("path", raw_file_relative_to(F.col("path"), root).alias("file"))
 
 
 def loaded_files(wh: Warehouse, schema: str, table: str) -> DataFrame:
