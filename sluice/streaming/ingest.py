@@ -15,6 +15,7 @@ small list beside the checkpoint and loaded once their run completes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -121,14 +122,16 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
         return _append_new(wh, schema, table, _stamp(scan, root))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("_abs_path", config.SOURCE_FILE_COL).distinct().collect()
+        # File URIs carry %XX escapes; the file system is asked about the raw names.
+        files = [(unquote(r[0]), r[1]) for r in batch.select("_abs_path", config.SOURCE_FILE_COL).distinct().collect()]
+        by_uri = {r[1]: r[0] for r in files}
         runs = {r[0]: r[0].rsplit("/", 1)[0] for r in files}
         ready = complete(sorted(set(runs.values())))
         hold = [(runs[r[0]], r[0], r[1]) for r in files if runs[r[0]] not in ready]
         if hold:
             spark.createDataFrame(hold, f"run_path string, path string, {config.SOURCE_FILE_COL} string") \
                 .write.mode("append").parquet(held_path)
-        ready_files = [r[1] for r in files if runs[r[0]] in ready]
+        ready_files = [f for f, path in by_uri.items() if runs[path] in ready]
         n = 0
         if ready_files:
             n = _append_new(wh, schema, table, batch.where(F.col(config.SOURCE_FILE_COL).isin(ready_files)).drop("_abs_path"))

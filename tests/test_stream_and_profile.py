@@ -35,16 +35,16 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
 def test_stream_holds_incomplete_runs_until_complete(spark, scratch):
     root, wh = f"{scratch}/stage", _wh(spark, scratch)
     rows = spark.createDataFrame([(i,) for i in range(5)], "id int")
-    create_table(wh, "s", "t", StructType(list(rows.schema.fields) + LINEAGE_FIELDS))
-    prefix, ck = f"{root}/s/tables/t", f"{scratch}/ck"
-    write_run_snapshot(rows, root, "s", "t", "run_20260101_000000")
+    create_table(wh, "s", "t x", StructType(list(rows.schema.fields) + LINEAGE_FIELDS))
+    prefix, ck = f"{root}/s/tables/t x", f"{scratch}/ck"
+    write_run_snapshot(rows, root, "s", "t x", "run_20260101_000000")
     late = f"{prefix}/run_20260102_000000"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(late)
-    ingest_staged_runs(spark, prefix, rows.schema, wh, "s", "t", root, ck)
-    assert wh.read("s", "t").count() == 5
+    ingest_staged_runs(spark, prefix, rows.schema, wh, "s", "t x", root, ck)
+    assert wh.read("s", "t x").count() == 5
     spark.createDataFrame([], "id int").write.mode("append").parquet(late)  # the committer now writes _SUCCESS
-    ingest_staged_runs(spark, prefix, rows.schema, wh, "s", "t", root, ck)
-    target = wh.read("s", "t")
+    ingest_staged_runs(spark, prefix, rows.schema, wh, "s", "t x", root, ck)
+    target = wh.read("s", "t x")
     assert target.count() == 10
     assert target.select(config.SOURCE_FILE_COL).distinct().count() >= 2
 
