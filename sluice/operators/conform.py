@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     BinaryType,
     MapType,
     StringType,
@@ -151,19 +152,13 @@ def cast_to_target_types(df: DataFrame, plan: list[dict], strict_json: bool = Fa
         if t == "variant":
             out.append(parse_json_text(col.cast("string"), strict_json).alias(name))
         else:
-            from pyspark.sql.types import _parse_datatype_string
-
-            out.append(_cast(col, present[name], _parse_datatype_string(t)).alias(name))
+            out.append(_cast(col, present[name], DataType.fromDDL(t)).alias(name))
     return df.select(*out)
 
 
 def target_struct(plan: list[dict]) -> StructType:
     """Spark schema of the target: mapped types and nullability, in catalog order."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return StructType(
-        [StructField(p["name"], _parse_datatype_string(spark_type_for(p["type"])), p["nullable"]) for p in plan]
-    )
+    return StructType([StructField(p["name"], DataType.fromDDL(spark_type_for(p["type"])), p["nullable"]) for p in plan])
 
 
 def violation_columns(df: DataFrame, plan: list[dict]) -> list[tuple[str, Column, Column]]:
