@@ -104,16 +104,18 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
     by_run = Window.partitionBy(*TABLE_KEY).orderBy("run_id")
     runs = runs.withColumn("idx", F.row_number().over(by_run))
     later = by_run.rowsBetween(1, Window.unboundedFollowing)
-    runs = runs.withColumn("later_min", F.min("first_landed").over(later))
+    ensure_checkpoint_dir(spark)
+    # One row per run, used four times below: materialized once.
+    runs = runs.withColumn("later_min", F.min("first_landed").over(later)).checkpoint()
 
     n_max = runs.agg(F.max("idx")).first()[0] or 0
     levels = max(1, (int(n_max) - 1).bit_length() + 1)
+    spans_of = runs
     for k in range(levels):
-        runs = runs.withColumn(f"_mn{k}", F.min("first_landed").over(by_run.rowsBetween(0, (1 << k) - 1)))
+        spans_of = spans_of.withColumn(f"_mn{k}", F.min("first_landed").over(by_run.rowsBetween(0, (1 << k) - 1)))
     spans = [F.struct(F.lit(k).alias("k"), F.col(f"_mn{k}").alias("mn")) for k in range(levels)]
-    ensure_checkpoint_dir(spark)
     sparse = (
-        runs.select(*TABLE_KEY, F.col("idx").alias("pos"), F.explode(F.array(*spans)).alias("s"))
+        spans_of.select(*TABLE_KEY, F.col("idx").alias("pos"), F.explode(F.array(*spans)).alias("s"))
         .select(*TABLE_KEY, "pos", "s.k", "s.mn")
         .checkpoint()
     )
