@@ -184,14 +184,23 @@ def snapshot_rows(source, schema: str, table: str) -> DataFrame:
     return rows
 
 
-def attach_parquet_tables(spark: SparkSession, tables_dir: str, layout: dict[str, list[str]]) -> SparkCatalogSource:
+def attach_parquet_tables(spark: SparkSession, tables_dir: str, layout: dict[str, list[str]],
+                          database_root: str | None = None) -> SparkCatalogSource:
     """Register ``<tables_dir>/<table>.parquet`` files as catalog tables ``<schema>.<table>``.
 
     The tables are external: their files stay where they are. A table already
-    registered at another location is re-pointed.
+    registered at another location is re-pointed. New databases are rooted at
+    ``database_root`` (by default under the session's shared folder), never at
+    the working directory.
     """
+    if database_root is None:
+        from sluice.workspace import shared_dir
+
+        database_root = f"{shared_dir(spark)}/sluice/source-databases"
     for schema, tables in layout.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(schema, '`')}")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quote(schema, '`')} LOCATION '{database_root.rstrip('/')}/{schema}.db'"
+        )
         for t in tables:
             ident = f"{quote(schema, '`')}.{quote(t, '`')}"
             loc = f"{tables_dir.rstrip('/')}/{t}.parquet"
