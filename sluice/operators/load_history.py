@@ -133,12 +133,13 @@ def run_load_coverage(listing: DataFrame, copy_log: DataFrame, root: str = confi
     objs = parse_listing(listing, root)
     complete = objs.where("is_success").select(*RUN_KEY).distinct()
     data = objs.where(is_data_file(F.col("rest"))).join(complete, RUN_KEY, "left_semi")
-    loaded = decoded_history(copy_log).where(_is_load()).select("file").distinct().withColumn("_hit", F.lit(True))
+    loaded = decoded_history(copy_log).where(_is_load()).groupBy("file").agg(F.max("last_load_time").alias("_at"))
     flagged = data.withColumn("file", relative_to_root(F.col("path"), root)).join(loaded, "file", "left")
     return flagged.groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("data_files"),
-        F.count_if(F.col("_hit").isNotNull()).alias("loaded_files"),
+        F.count_if(F.col("_at").isNotNull()).alias("loaded_files"),
         F.sum("length").cast("bigint").alias("bytes"),
+        F.max("_at").alias("last_loaded_at"),
     )
 
 
@@ -165,6 +166,39 @@ def prunable_runs(listing: DataFrame, copy_log: DataFrame, root: str = config.ST
     )
 
 
+def run_time_of(run_id: F.Column) -> F.Column:
+    """The UTC instant a ``run_<YYYYMMDD>_<HHMMSS>`` id names."""
+    return F.to_timestamp(F.concat(F.substring(run_id, 5, 15), F.lit(" +0000")), "yyyyMMdd_HHmmss Z")
+
+
+def target_freshness(listing: DataFrame, copy_log: DataFrame, root: str = config.STAGE_ROOT) -> DataFrame:
+    """Per staged table: its latest complete run, when it was taken, how much of it is loaded and when.
+
+    ``status`` is ``current`` when every data file of the latest run has a load,
+    ``partial`` when some have, ``pending`` when none has: how far each target
+    trails its newest snapshot.
+    """
+    cov = run_load_coverage(listing, copy_log, root)
+    latest = cov.groupBy("table_schema", "table_name").agg(
+        F.max(F.struct("run_id", "data_files", "loaded_files", "last_loaded_at")).alias("r")
+    )
+    status = (
+        F.when(F.col("r.loaded_files") == F.col("r.data_files"), F.lit("current"))
+        .when(F.col("r.loaded_files") > 0, F.lit("partial"))
+        .otherwise(F.lit("pending"))
+    )
+    return latest.select(
+        "table_schema",
+        "table_name",
+        F.col("r.run_id").alias("latest_run"),
+        run_time_of(F.col("r.run_id")).alias("latest_run_at"),
+        F.col("r.data_files").alias("data_files"),
+        F.col("r.loaded_files").alias("loaded_files"),
+        F.col("r.last_loaded_at").alias("last_loaded_at"),
+        status.alias("status"),
+    )
+
+
 # --- jobs over the listing and history tables ----------------------------------------------
 
 
@@ -196,6 +230,10 @@ def run_partially_loaded_runs(spark: SparkSession, tables_dir: str) -> DataFrame
     return partially_loaded_runs(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
 
 
+def run_target_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return target_freshness(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
+
+
 def run_prunable_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prunable_runs(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "copy_log"))
 
@@ -260,12 +298,15 @@ WITH {PARSED_LISTING_SQL},
 {DECODED_HISTORY_SQL},
 complete AS (SELECT DISTINCT table_schema, table_name, run_id FROM objs WHERE is_success),
 loaded AS (SELECT DISTINCT file FROM hist WHERE is_load),
+load_times AS (SELECT file, max(last_load_time) AS at FROM hist WHERE is_load GROUP BY file),
 cov AS (
   SELECT o.table_schema, o.table_name, o.run_id,
          count(*) AS data_files,
          count(*) FILTER (WHERE substr(o.path, {len(_ROOT_PREFIX) + 1}) IN (SELECT file FROM loaded)) AS loaded_files,
-         sum(o.length) AS bytes
+         sum(o.length) AS bytes,
+         max(h.at) AS last_loaded_at
   FROM objs o JOIN complete c USING (table_schema, table_name, run_id)
+  LEFT JOIN load_times h ON h.file = substr(o.path, {len(_ROOT_PREFIX) + 1})
   WHERE o.is_data GROUP BY 1, 2, 3
 )"""
 
@@ -283,3 +324,14 @@ SELECT c.table_schema, c.table_name, c.run_id, CAST(c.data_files AS BIGINT) AS d
 FROM cov c JOIN latest l USING (table_schema, table_name)
 WHERE c.run_id < l.latest AND c.loaded_files = c.data_files
 """
+
+TARGET_FRESHNESS_SQL = f"""
+{RUN_LOAD_COVERAGE_SQL},
+latest AS (SELECT table_schema, table_name, max(run_id) AS run_id FROM cov GROUP BY 1, 2)
+SELECT c.table_schema, c.table_name, c.run_id AS latest_run,
+       strptime(substr(c.run_id, 5), '%Y%m%d_%H%M%S') AS latest_run_at,
+       CAST(c.data_files AS BIGINT) AS data_files, CAST(c.loaded_files AS BIGINT) AS loaded_files,
+       c.last_loaded_at,
+       CASE WHEN c.loaded_files = c.data_files THEN 'current' WHEN c.loaded_files > 0 THEN 'partial' ELSE 'pending' END AS status
+FROM cov c JOIN latest l USING (table_schema, table_name, run_id)
+"""

@@ -30,6 +30,7 @@ REPORTS = {
     "load_history_by_table": (lh.run_load_history_by_table, lh.LOAD_HISTORY_BY_TABLE_SQL),
     "partially_loaded_runs": (lh.run_partially_loaded_runs, lh.PARTIALLY_LOADED_RUNS_SQL),
     "prunable_runs": (lh.run_prunable_runs, lh.PRUNABLE_RUNS_SQL),
+    "target_freshness": (lh.run_target_freshness, lh.TARGET_FRESHNESS_SQL),
     "catalog_tables": (cat.run_catalog_tables, cat.CATALOG_TABLES_SQL),
     "catalog_schema_tables": (cat.run_catalog_schema_tables, cat.CATALOG_SCHEMA_TABLES_SQL),
     "catalog_columns": (cat.run_catalog_columns, cat.CATALOG_COLUMNS_SQL),
