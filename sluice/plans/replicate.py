@@ -272,20 +272,37 @@ def read_staged_run(spark: SparkSession, path: str) -> DataFrame:
 
 # --- command line: one submitted job --------------------------------------------------------
 
+SETTINGS = ("url", "user", "password", "driver", "schema", "target_schema", "include", "exclude", "mode",
+            "num_partitions", "fetchsize", "target_prefix", "stage_root")
 
-def _setting(args, name: str, default=None):
+
+def setting(args, name: str, default=None, environ=None):
+    """A job setting: the argument if given, else ``SLUICE_<NAME>`` from the environment, else the default."""
     value = getattr(args, name, None)
     if value is not None:
         return value
-    return os.environ.get(f"SLUICE_{name.upper()}", default)
+    return (os.environ if environ is None else environ).get(f"SLUICE_{name.upper()}", default)
 
 
-def _names(value: str | None) -> list[str]:
+def names(value: str | None) -> list[str]:
     return (value or "").split(",")
 
 
+def schema_table_pairs(value: str | None) -> list[tuple[str, str]]:
+    """``schema.table`` entries of a comma-separated list as pairs."""
+    return [tuple(x.split(".", 1)) for x in names(value) if "." in x]
+
+
+def parse_args(argv: list[str] | None = None):
+    p = argparse.ArgumentParser(prog="sluice-replicate", description="Replicate a JDBC source into catalog targets.")
+    p.add_argument("job", nargs="?", choices=("direct", "staged"), default="direct")
+    for name in SETTINGS:
+        p.add_argument("--" + name.replace("_", "-"), dest=name)
+    return p, p.parse_args(argv)
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Copy one schema of a JDBC source into catalog targets.
+    """Run ``direct`` (one schema straight into typed targets) or ``staged`` (stage, then load) as one job.
 
     Settings come from arguments, then ``SLUICE_<NAME>`` environment variables,
     then defaults.
@@ -293,21 +310,29 @@ def main(argv: list[str] | None = None) -> int:
     from sluice.sources.databases import JdbcSource
     from sluice.workspace import new_workspace
 
-    p = argparse.ArgumentParser(prog="sluice-replicate-direct")
-    for name in ("url", "user", "password", "driver", "schema", "target_schema", "include", "exclude", "mode",
-                 "num_partitions", "fetchsize", "target_prefix"):
-        p.add_argument("--" + name.replace("_", "-"), dest=name)
-    args = p.parse_args(argv)
-    spark = SparkSession.builder.appName("sluice-replicate-direct").getOrCreate()
-    source = JdbcSource(spark, _setting(args, "url"), _setting(args, "user"), _setting(args, "password"), _setting(args, "driver"))
-    schema = _setting(args, "schema")
-    if not source.url or not schema:
-        p.error("url and schema are required")
+    p, args = parse_args(argv)
+    spark = SparkSession.builder.appName(f"sluice-replicate-{args.job}").getOrCreate()
+    source = JdbcSource(spark, setting(args, "url"), setting(args, "user"), setting(args, "password"), setting(args, "driver"))
+    if not source.url:
+        p.error("url is required")
+    wh = Warehouse(spark, setting(args, "target_prefix", ""))
+    if args.job == "staged":
+        root = setting(args, "stage_root")
+        if not root:
+            p.error("stage-root is required for a staged copy")
+        result = replicate_staged(
+            source, root, wh, schema_table_pairs(setting(args, "include")), schema_table_pairs(setting(args, "exclude"))
+        )
+        result.show(truncate=False)
+        return 0
+    schema = setting(args, "schema")
+    if not schema:
+        p.error("schema is required for a direct copy")
     result = replicate_direct(
-        source, source.columns(), Warehouse(spark, _setting(args, "target_prefix", "")), new_workspace(spark, "direct"),
-        schema, _setting(args, "target_schema"), _names(_setting(args, "include")), _names(_setting(args, "exclude")),
-        _setting(args, "mode", "overwrite"), int(_setting(args, "num_partitions", config.DEFAULT_NUM_PARTITIONS)),
-        int(_setting(args, "fetchsize", config.DEFAULT_FETCH_SIZE)),
+        source, source.columns(), wh, new_workspace(spark, "direct"),
+        schema, setting(args, "target_schema"), names(setting(args, "include")), names(setting(args, "exclude")),
+        setting(args, "mode", "overwrite"), int(setting(args, "num_partitions", config.DEFAULT_NUM_PARTITIONS)),
+        int(setting(args, "fetchsize", config.DEFAULT_FETCH_SIZE)),
     )
     result.show(truncate=False)
     return 0 if result.where(F.col("status") == "rejected").isEmpty() else 1

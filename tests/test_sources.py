@@ -63,3 +63,15 @@ def test_sources_read_once_are_materialized_before_sorting(spark, scratch):
     assert "LogicalRDD" in once._jdf.queryExecution().analyzed().toString()
     assert "LogicalRDD" not in again._jdf.queryExecution().analyzed().toString()
     assert sorted(r[0] for r in once.collect()) == [1, 2]
+
+
+def test_job_settings_come_from_arguments_then_environment_then_defaults():
+    from sluice.plans.replicate import parse_args, schema_table_pairs, setting
+
+    _, args = parse_args(["staged", "--url", "jdbc:x", "--mode", "append"])
+    env = {"SLUICE_MODE": "overwrite", "SLUICE_SCHEMA": "hr"}
+    assert args.job == "staged"
+    assert setting(args, "mode", "overwrite", env) == "append"
+    assert setting(args, "schema", None, env) == "hr"
+    assert setting(args, "fetchsize", 10_000, env) == 10_000
+    assert schema_table_pairs("hr.emp, x,public.q") == [("hr", "emp"), ("public", "q")]
