@@ -98,6 +98,32 @@ def reconcile_checksums(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFr
     return union_all(parts)
 
 
+def reconcile_group_totals(source: DataFrame, target: DataFrame, key: str, measure: str,
+                           money_type: str = "decimal(18,2)") -> DataFrame:
+    """Per value of ``key``: rows and the exact sum of ``measure`` in source and target.
+
+    Both sides are tagged and aggregated in one grouped pass (map-side combined,
+    so a hot key is not one task); sums are exact decimals, so a difference of
+    one cent shows. ``matched`` is true when both counts and sums agree.
+    """
+    both = source.select(F.lit(True).alias("_src"), F.col(f"`{key}`").alias("_k"), F.col(f"`{measure}`").cast(money_type).alias("_m")) \
+        .unionByName(target.select(F.lit(False).alias("_src"), F.col(f"`{key}`").alias("_k"), F.col(f"`{measure}`").cast(money_type).alias("_m")))
+    agg = both.groupBy("_k").agg(
+        F.count_if("_src").alias("source_rows"),
+        F.count_if(~F.col("_src")).alias("target_rows"),
+        F.sum(F.when(F.col("_src"), F.col("_m"))).alias("source_total"),
+        F.sum(F.when(~F.col("_src"), F.col("_m"))).alias("target_total"),
+    )
+    return agg.select(
+        F.col("_k").alias(key),
+        "source_rows",
+        "target_rows",
+        "source_total",
+        "target_total",
+        ((F.col("source_rows") == F.col("target_rows")) & F.col("source_total").eqNullSafe(F.col("target_total"))).alias("matched"),
+    )
+
+
 def latest_run_rows(target: DataFrame, data_columns: list[str]) -> DataFrame:
     """Rows whose staged file lies in the greatest run present, data columns only."""
     run = run_id_of(F.col(config.SOURCE_FILE_COL))

@@ -176,6 +176,18 @@ def run_jdbc_batch_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("employees", "department_employee")
 
 
+def run_orders_status_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """orders staged and loaded into a target, then rows and total price per order status on both sides."""
+    from sluice.operators.reconcile import reconcile_group_totals
+
+    ws = new_workspace(spark, "orders-reconcile")
+    wh = new_warehouse(spark, ws)
+    source = attach_source(spark, tables_dir, {"sales": ["orders"]})
+    rp.replicate_staged(source, f"{ws}/stage", wh)
+    target = wh.read("sales", "orders")
+    return reconcile_group_totals(source.table_scan("sales", "orders"), target, "o_orderstatus", "o_totalprice")
+
+
 # --- conform --------------------------------------------------------------------------------
 
 
@@ -342,3 +354,10 @@ UNION ALL
 SELECT 'stock_quote', 'payload', quote_id, payload
 FROM stock_quote WHERE payload IS NOT NULL AND NOT coalesce(json_valid(payload), false)
 """
+
+ORDERS_STATUS_RECONCILIATION_SQL = """
+SELECT o_orderstatus, CAST(count(*) AS BIGINT) AS source_rows, CAST(count(*) AS BIGINT) AS target_rows,
+       sum(CAST(o_totalprice AS DECIMAL(18,2))) AS source_total, sum(CAST(o_totalprice AS DECIMAL(18,2))) AS target_total,
+       true AS matched
+FROM orders GROUP BY o_orderstatus
+"""

@@ -59,6 +59,7 @@ REPORTS = {
     "json_to_variant": (jobs.run_json_to_variant, jobs.JSON_TO_VARIANT_SQL),
     "bad_json_rows": (jobs.run_bad_json_rows, jobs.BAD_JSON_ROWS_SQL),
     "jdbc_batch_insert": (jobs.run_jdbc_batch_insert, jobs.JDBC_BATCH_INSERT_SQL),
+    "orders_status_reconciliation": (jobs.run_orders_status_reconciliation, jobs.ORDERS_STATUS_RECONCILIATION_SQL),
 }
 
 
