@@ -216,16 +216,28 @@ def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
 def replace_table(
     wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str], rows: DataFrame
 ) -> int:
-    """Drop and recreate the target with the given columns, then load ``rows``; returns rows written.
+    """Replace the target with a table of the given columns holding ``rows``; returns rows written.
 
-    The namespace is created first. A table with no columns is skipped (0).
+    The namespace is created first. The new table is built and filled under a
+    temporary name; only then is the old one dropped and the new one renamed
+    into place, so a failed load leaves the old target as it was. A table with
+    no columns is skipped (0).
     """
     if not columns.fields:
         return 0
     wh.ensure_namespace(schema)
+    staging = f"{physical_name(table)}__new_{new_tag()}"
+    create_table(wh, schema, staging, columns, declared)
+    try:
+        written = insert_rows(wh, schema, staging, rows)
+    except Exception:
+        wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, staging)}")
+        raise
     wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, table)}")
-    create_table(wh, schema, table, columns, declared)
-    return insert_rows(wh, schema, table, rows)
+    wh.spark.sql(
+        f"ALTER TABLE {wh.ident(schema, staging)} RENAME TO {_q(wh.database(schema))}.{_q(physical_name(table))}"
+    )
+    return written
 
 
 def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwrite: bool = False) -> int:

@@ -78,3 +78,17 @@ def test_staged_json_scan_matches_fields_ignoring_case(spark, scratch):
     target = spark.createDataFrame([], "emp_no bigint, hire_date date, first_name string, profile string").schema
     row = staged_json_scan(spark, path, target).first()
     assert tuple(row) == (1, __import__("datetime").date(2026, 1, 5), "Ann", None)
+
+
+def test_failed_replacement_keeps_the_old_target(spark, scratch):
+    import pytest
+
+    wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
+    old = spark.createDataFrame([(1, "ok")], "id bigint, code string")
+    replace_table(wh, "s", "t", old.schema, {"code": "varchar(2)"}, old)
+    # Made up for the test: a value too long for the declared varchar(2), so the insert fails.
+    bad = spark.createDataFrame([(2, "far too long")], "id bigint, code string")
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH|length"):
+        replace_table(wh, "s", "t", old.schema, {"code": "varchar(2)"}, bad)
+    assert [tuple(r) for r in wh.read("s", "t").collect()] == [(1, "ok")]
+    assert [t.name for t in spark.catalog.listTables(wh.database("s"))] == ["t"]
