@@ -97,6 +97,8 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
     the file. Runs are numbered per table and a sparse table of range minima over
     the runs' first landing times is built; each late file then descends it in
     ``log2(runs)`` equi-joins. No step pairs a file with all runs of its table.
+    The windows run over the per-run aggregate (one row per run folder), never
+    over the files.
     """
     spark = listing.sparkSession
     files = parse_listing(listing, root).where("is_data").select("path", *RUN_KEY, "modification_time")
