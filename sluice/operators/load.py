@@ -176,9 +176,12 @@ def staged_files(spark: SparkSession, root: str, schema: str, table: str) -> Dat
     return listing.select("path", raw_file_relative_to(F.col("path"), root).alias("file"))
 
 
-def loaded_files(wh: Warehouse, schema: str, table: str) -> DataFrame:
-    """Distinct staged files already in the target, from its lineage column."""
-    t = wh.read(schema, table)
+def loaded_files(wh: Warehouse, schema: str, table: str, current: DataFrame | None = None) -> DataFrame:
+    """Distinct staged files already in the target, from its lineage column.
+
+    ``current`` is the target as already read, to spare another file listing.
+    """
+    t = current if current is not None else wh.read(schema, table)
     if config.SOURCE_FILE_COL not in t.columns:
         return wh.spark.createDataFrame([], "file string")
     return t.select(F.col(config.SOURCE_FILE_COL).alias("file")).where(F.col("file").isNotNull()).distinct()
@@ -193,11 +196,12 @@ def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
     by their own column names.
     """
     spark = wh.spark
-    pending = staged_files(spark, root, schema, table).join(loaded_files(wh, schema, table), "file", "left_anti")
+    current = wh.read(schema, table)
+    pending = staged_files(spark, root, schema, table).join(loaded_files(wh, schema, table, current), "file", "left_anti")
     paths = [r[0] for r in pending.select("path").collect()]
     if not paths:
         return LoadResult(schema, table, 0, 0)
-    target = wh.read(schema, table).schema
+    target = current.schema
     by_run: dict[str, list[str]] = {}
     for p in paths:
         by_run.setdefault(p.rsplit("/", 1)[0], []).append(p)

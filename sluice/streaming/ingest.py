@@ -54,9 +54,10 @@ def _append_new(wh: Warehouse, schema: str, table: str, batch: DataFrame) -> int
     Only the batch's own files are looked up in the target's lineage column, as
     an ``IN`` filter pushed to the Parquet scan.
     """
-    target = wh.read(schema, table).schema
+    current = wh.read(schema, table)
+    target = current.schema
     files = [r[0] for r in batch.select(config.SOURCE_FILE_COL).distinct().collect()]
-    loaded = loaded_files(wh, schema, table)
+    loaded = loaded_files(wh, schema, table, current)
     if len(files) <= PUSHED_FILE_CHECK_LIMIT:
         loaded = loaded.where(F.col("file").isin(files))
     fresh = batch.join(loaded.withColumnRenamed("file", config.SOURCE_FILE_COL), config.SOURCE_FILE_COL, "left_anti")
