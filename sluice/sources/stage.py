@@ -58,6 +58,13 @@ def list_runs(spark: SparkSession, prefix: str) -> list[Run]:
     return [Run(n, f"{prefix.rstrip('/')}/{n}", n in done) for n in names]
 
 
+def has_data_files(spark: SparkSession, run_path: str) -> bool:
+    """Whether a run folder holds a Parquet data file (not hidden, not a marker)."""
+    fs, _ = _fs(spark, run_path)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_path.rstrip("/") + "/*.parquet")
+    return any(not s.getPath().getName().startswith((".", "_")) for s in (fs.globStatus(pattern) or []))
+
+
 def complete_runs(spark: SparkSession, prefix: str) -> list[Run]:
     return [r for r in list_runs(spark, prefix) if r.complete]
 
@@ -107,12 +114,9 @@ def infer_staged_schema(spark: SparkSession, prefix: str, complete_only: bool =
     fields: list[StructField] = []
     seen: set[str] = set()
     for r in runs:
-        try:
-            run_schema = spark.read.option("mergeSchema", True).option("pathGlobFilter", "*.parquet").parquet(r.path).schema
-        except Exception as e:  # a run folder without data files has no schema to offer
-            if "UNABLE_TO_INFER_SCHEMA" in str(e) or "Unable to infer schema" in str(e):
-                continue
-            raise
+        if not has_data_files(spark, r.path):
+            continue
+        run_schema = spark.read.option("mergeSchema", True).option("pathGlobFilter", "*.parquet").parquet(r.path).schema
         for f in run_schema.fields:
             if f.name.lower() not in seen:
                 seen.add(f.name.lower())

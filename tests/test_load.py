@@ -139,3 +139,16 @@ def test_load_once_with_escapable_names(spark, scratch):
     assert load_staged_table(wh, root, "s", table) == 0
     files = {r[0] for r in wh.read("s", table).select(config.SOURCE_FILE_COL).distinct().collect()}
     assert all(f.startswith(f"s/tables/{table}/run_20260101_000000/part-") for f in files) and len(files) >= 4
+
+
+def test_schema_inference_skips_runs_without_data(spark, scratch):
+    from sluice.sources.stage import infer_staged_schema
+
+    root = f"{scratch}/stage"
+    prefix = table_prefix(root, "s", "t")
+    write_run_snapshot(spark.createDataFrame([(1, "a")], "id int, v string"), root, "s", "t", "run_20260102_000000")
+    # An earlier run folder holding only its completion marker.
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{prefix}/run_20260101_000000/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+    assert [f.name for f in infer_staged_schema(spark, prefix).fields] == ["id", "v"]
