@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice import config
 from sluice.workspace import new_tag
 from sluice.functions.hashing import hashable_columns
-from sluice.sources.stage import path_exists, table_prefix
+from sluice.sources.stage import count_data_files, path_exists, table_prefix
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -87,7 +87,7 @@ def write_run_snapshot(
     staged = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
     _sized_writer(staged, max_rows).mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
-    files = len(df.sparkSession.read.parquet(path).inputFiles())
+    files = count_data_files(df.sparkSession, path)
     return StagedRun(schema, table, run_id, path, rows, files)
 
 

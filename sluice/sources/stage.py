@@ -58,11 +58,16 @@ def list_runs(spark: SparkSession, prefix: str) -> list[Run]:
     return [Run(n, f"{prefix.rstrip('/')}/{n}", n in done) for n in names]
 
 
-def has_data_files(spark: SparkSession, run_path: str) -> bool:
-    """Whether a run folder holds a Parquet data file (not hidden, not a marker)."""
+def count_data_files(spark: SparkSession, run_path: str) -> int:
+    """Parquet data files (not hidden, not markers) directly in a run folder, by one listing."""
     fs, _ = _fs(spark, run_path)
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_path.rstrip("/") + "/*.parquet")
-    return any(not s.getPath().getName().startswith((".", "_")) for s in (fs.globStatus(pattern) or []))
+    return sum(1 for s in (fs.globStatus(pattern) or []) if not s.getPath().getName().startswith((".", "_")))
+
+
+def has_data_files(spark: SparkSession, run_path: str) -> bool:
+    """Whether a run folder holds a Parquet data file."""
+    return count_data_files(spark, run_path) > 0
 
 
 def complete_runs(spark: SparkSession, prefix: str) -> list[Run]:
