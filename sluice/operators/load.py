@@ -218,14 +218,16 @@ def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
 
 
 def replace_table(
-    wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str], rows: DataFrame
+    wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str], rows: DataFrame,
+    batch_rows: int | None = None,
 ) -> int:
     """Replace the target with a table of the given columns holding ``rows``; returns rows written.
 
     The namespace is created first. The new table is built and filled under a
     temporary name; only then is the old one dropped and the new one renamed
-    into place, so a failed load leaves the old target as it was. A table with
-    no columns is skipped (0).
+    into place, so a failed load leaves the old target as it was. With
+    ``batch_rows`` the rows go in by position in batches, at most one batch per
+    committed file. A table with no columns is skipped (0).
     """
     if not columns.fields:
         return 0
@@ -233,7 +235,10 @@ def replace_table(
     staging = f"{physical_name(table)}__new_{new_tag()}"
     create_table(wh, schema, staging, columns, declared)
     try:
-        written = insert_rows(wh, schema, staging, rows)
+        if batch_rows:
+            written = _append_batches(wh, schema, staging, rows, batch_rows)
+        else:
+            written = insert_rows(wh, schema, staging, rows)
     except Exception:
         wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, staging)}")
         raise
@@ -276,8 +281,12 @@ def batch_insert(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int
     created target empty.
     """
     create_table(wh, schema, table, rows.schema)
+    return _append_batches(wh, schema, table, rows, batch_size_for(len(rows.columns)))
+
+
+def _append_batches(wh: Warehouse, schema: str, table: str, rows: DataFrame, batch: int) -> int:
+    """Append rows by position to an existing target, at most ``batch`` rows per committed file."""
     obs = Observation(f"batch_{new_tag()}")
-    batch = batch_size_for(len(rows.columns))
     names = [f.name for f in wh.read(schema, table).schema.fields]
     positional = rows.toDF(*names)
     (

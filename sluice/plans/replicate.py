@@ -206,7 +206,7 @@ def replicate_rowwise(source, columns: DataFrame, wh: Warehouse, schema: str, ex
         bad = rows.agg(*[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).first()
         if any(int(v) for v in bad):
             return (table, n_cols, batch, "failed", None, None)
-        written = replace_table(wh, schema, table, target_struct(plan), _declared_types(plan), rows)
+        written = replace_table(wh, schema, table, target_struct(plan), _declared_types(plan), rows, batch_rows=batch)
         return (table, n_cols, batch, "copied", written, math.ceil(written / batch))
 
     out = [r for r in for_each_table(copy, sorted(tables), in_flight) if r is not None]

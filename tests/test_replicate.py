@@ -50,6 +50,8 @@ def test_rowwise_reports_batches_and_failures(spark, scratch):
     got = {r["table_name"]: tuple(r) for r in replicate_rowwise(source, cols, wh, db).collect()}
     assert got["bad"] == ("bad", 2, 7500, "failed", None, None)
     assert got["good"] == ("good", 2, 7500, "copied", 2, 1)
+    assert sorted(tuple(r) for r in wh.read(db, "good").collect()) == [(1, "ab"), (2, "cd")]
+    assert not wh.exists(db, "bad")
 
 
 def test_replace_table_recreates_with_declared_types(spark, scratch):
