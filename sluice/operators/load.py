@@ -88,6 +88,20 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(schema, table)}").collect()
         return next(r[1] for r in rows if r[0] == "Location")
 
+    def definition(self, schema: str, table: str) -> tuple[StructType, dict[str, str]]:
+        """The target's columns with their NOT NULL flags, and its declared char/varchar types."""
+        ident = self.ident(schema, table)
+        declared = {}
+        for r in self.spark.sql(f"DESCRIBE TABLE {ident}").collect():
+            if not r[0] or r[0].startswith("#"):
+                break
+            if r[1].startswith(("char(", "varchar(")):
+                declared[r[0]] = r[1]
+        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
+        not_null = set(json.loads(props.get(NOT_NULL_PROPERTY, "[]")))
+        fields = [StructField(f.name, f.dataType, f.name not in not_null) for f in self.read(schema, table).schema.fields]
+        return StructType(fields), declared
+
     def describe(self, schema: str, table: str) -> DataFrame:
         """The target's columns: position, column_name, declared data_type and nullable.
 
@@ -224,10 +238,11 @@ def replace_table(
     """Replace the target with a table of the given columns holding ``rows``; returns rows written.
 
     The namespace is created first. The new table is built and filled under a
-    temporary name; only then is the old one dropped and the new one renamed
-    into place, so a failed load leaves the old target as it was. With
-    ``batch_rows`` the rows go in by position in batches, at most one batch per
-    committed file. A table with no columns is skipped (0).
+    temporary name; only then does it take the target's name, and the previous
+    table is kept beside it as ``<table>__replaced_<id>`` (nothing is deleted;
+    drop old versions when no longer needed). A failed load leaves the target
+    as it was. With ``batch_rows`` the rows go in by position in batches, at
+    most one batch per committed file. A table with no columns is skipped (0).
     """
     if not columns.fields:
         return 0
@@ -242,10 +257,11 @@ def replace_table(
     except Exception:
         wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, staging)}")
         raise
-    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, table)}")
-    wh.spark.sql(
-        f"ALTER TABLE {wh.ident(schema, staging)} RENAME TO {_q(wh.database(schema))}.{_q(physical_name(table))}"
-    )
+    db = _q(wh.database(schema))
+    if wh.exists(schema, table):
+        aside = f"{physical_name(table)}__replaced_{new_tag()}"
+        wh.spark.sql(f"ALTER TABLE {wh.ident(schema, table)} RENAME TO {db}.{_q(aside)}")
+    wh.spark.sql(f"ALTER TABLE {wh.ident(schema, staging)} RENAME TO {db}.{_q(physical_name(table))}")
     return written
 
 
@@ -257,13 +273,17 @@ def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwri
 
 
 def overwrite_load(wh: Warehouse, schema: str, table: str, rows: DataFrame, truncate: bool = True) -> int:
-    """Replace all rows of the target. With ``truncate`` the table definition is kept;
-    without it the table is recreated from the rows' schema."""
+    """Replace all rows of the target with ``rows``.
+
+    With ``truncate`` the table definition is kept: declared char/varchar types
+    and NOT NULL flags carry over. Without it the table takes the rows' schema.
+    Either way the new rows fill a new table that is swapped in, so a failed
+    load leaves the old rows in place.
+    """
     if truncate:
-        return insert_rows(wh, schema, table, rows, overwrite=True)
-    obs = Observation(f"overwrite_{new_tag()}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(wh.ident(schema, table))
-    return int(obs.get["rows"])
+        columns, declared = wh.definition(schema, table)
+        return replace_table(wh, schema, table, columns, declared, rows)
+    return replace_table(wh, schema, table, rows.schema, {}, rows)
 
 
 def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:

@@ -94,3 +94,15 @@ def test_failed_replacement_keeps_the_old_target(spark, scratch):
         replace_table(wh, "s", "t", old.schema, {"code": "varchar(2)"}, bad)
     assert [tuple(r) for r in wh.read("s", "t").collect()] == [(1, "ok")]
     assert [t.name for t in spark.catalog.listTables(wh.database("s"))] == ["t"]
+
+
+def test_replace_keeps_the_previous_version_aside(spark, scratch):
+    wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
+    first = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "id bigint, v string")
+    replace_table(wh, "s", "t", first.schema, {}, first)
+    replace_table(wh, "s", "t", second.schema, {}, second)
+    assert sorted(tuple(r) for r in wh.read("s", "t").collect()) == [(2, "b"), (3, "c")]
+    names = sorted(t.name for t in spark.catalog.listTables(wh.database("s")))
+    assert names[0] == "t" and len(names) == 2 and names[1].startswith("t__replaced_")
+    assert [tuple(r) for r in spark.table(f"{wh.database('s')}.{names[1]}").collect()] == [(1, "a")]
