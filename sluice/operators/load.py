@@ -329,11 +329,12 @@ def jdbc_batch_insert(rows: DataFrame, url: str, table: str, properties: dict[st
 
     Each task inserts its partition over one connection in batches of
     :func:`batch_size_for` rows. An empty input leaves the created table empty.
+    The table must not exist yet; an existing table is never dropped here.
     """
     props = dict(properties or {})
     props["batchsize"] = str(batch_size_for(len(rows.columns)))
     if column_types:
         props["createTableColumnTypes"] = column_types
     obs = Observation(f"jdbc_{new_tag()}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").jdbc(url, table, properties=props)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").jdbc(url, table, properties=props)
     return int(obs.get["rows"])

@@ -5,7 +5,7 @@
 * :func:`write_run_snapshot` writes a table as a new ``run_<id>`` folder, sorted
   by its first column, failing if the folder exists; the committer marks the run
   complete with ``_SUCCESS``.
-* :func:`write_dated_snapshot` replaces one logical date's partition only.
+* :func:`write_dated_snapshot` replaces one logical date's folder only, by a rename swap.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice import config
 from sluice.workspace import new_tag
 from sluice.functions.hashing import hashable_columns
-from sluice.sources.stage import count_data_files, path_exists, table_prefix
+from sluice.sources.stage import count_data_files, move, path_exists, table_prefix
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -92,13 +92,20 @@ def write_run_snapshot(
 
 
 def write_dated_snapshot(df: DataFrame, root: str, schema: str, table: str, ds: str | dt.date) -> str:
-    """Write ``df`` as the ``ds=<date>`` partition under the table prefix, replacing only that date."""
+    """Write ``df`` as the ``ds=<date>`` folder under the table prefix, replacing only that date.
+
+    The new export is written to a hidden staging folder first; an existing
+    export of the date is then moved into the hidden ``_replaced/`` folder and
+    the new one renamed into place. Readers never see a half-written date, other
+    dates are untouched, and nothing is deleted.
+    """
+    spark = df.sparkSession
     path = table_prefix(root, schema, table)
-    (
-        df.withColumn("ds", F.lit(str(ds)).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ds")
-        .parquet(path)
-    )
+    tag = new_tag()
+    staging = f"{path}/_staging/ds={ds}-{tag}"
+    df.write.mode("errorifexists").parquet(staging)
+    target = f"{path}/ds={ds}"
+    if path_exists(spark, target):
+        move(spark, target, f"{path}/_replaced/ds={ds}-{tag}")
+    move(spark, staging, target)
     return path

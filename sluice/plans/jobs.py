@@ -249,7 +249,7 @@ def run_bad_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     for table, key, column in (("employee", "emp_no", "profile"), ("stock_quote", "quote_id", "payload")):
         good, bad = split_bad_json(read_table(spark, tables_dir, table), key, column, table)
         bad.write.mode("append").parquet(side)
-        good.write.mode("overwrite").parquet(f"{ws}/loaded/{table}")
+        good.write.mode("errorifexists").parquet(f"{ws}/loaded/{table}")
     return spark.read.parquet(side)
 
 

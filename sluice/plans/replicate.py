@@ -161,9 +161,9 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
         typed = cast_to_target_types(align_columns(raw, [p["name"] for p in plan]), plan)
         checks = violation_columns(typed, plan)
         obs = Observation(f"direct_{new_tag()}")
-        staged_path = f"{workspace.rstrip('/')}/direct/{target_schema}/{table}"
+        staged_path = f"{workspace.rstrip('/')}/direct/{target_schema}/{table}/{new_tag()}"
         typed.observe(obs, F.count(F.lit(1)).alias("rows"),
-                      *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).write.mode("overwrite").parquet(staged_path)
+                      *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).write.mode("errorifexists").parquet(staged_path)
         metrics = obs.get
         violations = sum(int(metrics[f"v{i}"]) for i in range(len(checks)))
         logical = f"{target_schema}.{table}"

@@ -36,6 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder, creating the destination's parent; fails rather than overwrite."""
+    fs, p = _fs(spark, src)
+    dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(dest.getParent())
+    if fs.exists(dest) or not fs.rename(p, dest):
+        raise OSError(f"cannot move {src} to {dst}")
+
+
 @dataclass(frozen=True)
 class Run:
     run_id: str
