@@ -265,6 +265,15 @@ def replace_table(
     return written
 
 
+def replaced_versions(wh: Warehouse, schema: str, table: str) -> list[str]:
+    """Names of the previous versions kept beside a target by :func:`replace_table`.
+
+    Nothing is dropped here; the operator decides which versions to remove.
+    """
+    stem = f"{physical_name(table)}__replaced_"
+    return sorted(t.name for t in wh.spark.catalog.listTables(wh.database(schema)) if t.name.startswith(stem))
+
+
 def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwrite: bool = False) -> int:
     """Positional insert into an existing target, counting rows during the write."""
     obs = Observation(f"insert_{new_tag()}")

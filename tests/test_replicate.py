@@ -106,3 +106,6 @@ def test_replace_keeps_the_previous_version_aside(spark, scratch):
     names = sorted(t.name for t in spark.catalog.listTables(wh.database("s")))
     assert names[0] == "t" and len(names) == 2 and names[1].startswith("t__replaced_")
     assert [tuple(r) for r in spark.table(f"{wh.database('s')}.{names[1]}").collect()] == [(1, "a")]
+    from sluice.operators.load import replaced_versions
+
+    assert replaced_versions(wh, "s", "t") == [names[1]]
