@@ -175,7 +175,7 @@ def with_log_loss(docs: DataFrame, model: KneserNey) -> DataFrame:
     known = stored(model.log_probabilities(occurring), "lm-log-p")
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"), "doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text"
+        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"), F.col("doc_id").cast("string"), "lang", F.xxhash64("text").alias("text_hash"), "text"
     ).repartition(blocks, "block")
 
     def wanted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +201,8 @@ def with_log_loss(docs: DataFrame, model: KneserNey) -> DataFrame:
     return (
         dealt.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInPandas(score, "doc_id long, text_hash long, lang string, n_chars long, log_loss double")
+        .applyInPandas(score, "doc_id string, text_hash long, lang string, n_chars long, log_loss double")
+        .withColumn("doc_id", F.col("doc_id").cast("long"))  # as text on the way, since pandas turns integers with nulls to floats
     )
 
 
