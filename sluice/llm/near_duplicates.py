@@ -9,9 +9,9 @@ union then estimates its similarity, and pairs that may reach the threshold are
 compared on their full sets.
 
 Sets that are equal are one node from the start. Within a list, nodes are first
-compared with one leader only, and lists shrink as groups of copies merge.
-Remaining pairs from different groups are then compared in full, so the groups
-are those that comparing all pairs would give.
+compared with one leader only, and lists shrink as groups of copies merge. When
+leaders link no more, the remaining pairs of different groups are compared, so
+the groups are those that comparing all pairs would give.
 
 A pair of exactly the threshold similarity 0.8 shares no stretch of 3 among the
 first 40 values of its union with a chance below one in a million; sets of up to
@@ -34,6 +34,15 @@ from sluice.llm.tables import read_table, stored
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Values in a sketch, and neighbouring values in a list's key.
 SKETCH, STRETCH = 40, 3
+#: Bits that tell a set's smallest value in each of as many hash ranges, and how many of them two linked sets may differ in.
+#: At the threshold they differ in 13 on average, with a standard deviation of 3.4.
+BITS, MOST_DIFFERENT = 128, 32
+#: A round that links fewer than one in so many nodes is the last in which lists are compared with leaders.
+WORTHWHILE = 20
+#: Nodes in a list from which its pairs are compared as a block, and nodes on each side of a block.
+LONG_LIST, CHUNK = 48, 1024
+#: Distinct shingles of a block compared at a time.
+COLUMNS = 8192
 #: Estimated similarity below which a pair isn't compared: four standard errors under the threshold.
 ESTIMATE_FROM = 0.55
 #: Most ids sent to every executor; more are joined by a shuffle.
@@ -90,6 +99,16 @@ def _stretches(s: np.ndarray, n: int) -> np.ndarray:
     return _mix(h + np.uint64(n))
 
 
+def range_bits(values: np.ndarray) -> tuple[int, int]:
+    """One bit of the smallest value in each of ``BITS`` hash ranges, from sorted hashes, as two integers."""
+    ranges = (values >> np.uint64(57)).astype(int)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    bits = np.zeros(BITS, np.uint8)
+    bits[ranges[first]] = values[first] & np.uint64(1)
+    low, high = np.packbits(bits).view("<i8")
+    return int(low), int(high)
+
+
 def estimate(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sets estimated from the sketch of their union."""
     union = np.union1d(a[:SKETCH], b[:SKETCH])[:SKETCH]
@@ -100,14 +119,17 @@ def estimate(a: np.ndarray, b: np.ndarray) -> float:
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """Per document: set size, two hashes that name the set, its sketch and a row number."""
 
-    @F.pandas_udf("n_shingles long, set_a long, set_b long, sketch binary")
+    @F.pandas_udf("n_shingles long, set_a long, set_b long, low_bits long, high_bits long, sketch binary")
     def sign(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(t, words) for t in texts]
+        bits = np.array([range_bits(s) for s in sets], "int64").reshape(-1, 2)
         return pd.DataFrame(
             {
                 "n_shingles": np.array([len(s) for s in sets], "int64"),
                 "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view("int64"),
                 "set_b": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view("int64"),
+                "low_bits": bits[:, 0],
+                "high_bits": bits[:, 1],
                 "sketch": [s[:SKETCH].tobytes() for s in sets],
             }
         )
@@ -179,6 +201,57 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long"), "near-links")
 
 
+def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes in one list but not one group, whose sizes and bits leave room for the threshold."""
+    x, y = entries.alias("x"), others.alias("y")
+    sizes = (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles")) & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
+    differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("low_bits", "high_bits"))
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & sizes & (differ <= MOST_DIFFERENT)
+    return x.join(y, near).select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"))
+
+
+def _compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among nodes that long lists connect, without a row per pair.
+
+    Lists with common nodes form a family. Its nodes are dealt into chunks, and one
+    task compares two chunks by counting shared shingles as a matrix product. It
+    returns one link per node at most, which connects the same nodes as all links.
+    """
+    first = entries.groupBy("key").agg(F.min("row").alias("b"))
+    families = connected_components(entries.select("key", F.col("row").alias("a")).join(first, "key").select("a", "b"))
+    members = families.select("component", F.col("node").alias("row")).unionByName(families.select("component", F.col("component").alias("row")).distinct())
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    dealt = members.join(sizes, "component").withColumn("chunk", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    dealt = dealt.select("component", "row", "chunk", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("row")
+        values = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        lengths = np.array([len(v) for v in values])
+        distinct, column = np.unique(np.concatenate(values), return_inverse=True)
+        owner = np.repeat(np.arange(len(values)), lengths)
+        shared = np.zeros((len(values), len(values)), np.float32)
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for at in range(0, len(distinct), COLUMNS):
+            a, b = np.searchsorted(column, [at, at + COLUMNS])
+            held = np.zeros((len(values), min(COLUMNS, len(distinct) - at)), np.float32)
+            held[owner[a:b], column[a:b] - at] = 1
+            shared += held @ held.T
+        linked = 100 * shared >= percent * (lengths[:, None] + lengths - shared)
+        rows, reached = block["row"].to_numpy(), np.arange(len(values))
+        while True:
+            least = np.where(linked, reached, len(values)).min(axis=1)
+            if (least == reached).all():
+                break
+            reached = least
+        return pd.DataFrame({"a": rows, "b": rows[reached]})[reached != np.arange(len(values))]
+
+    compared = dealt.join(sets, "row").groupBy("component", "first", "second").applyInPandas(compare, "a long, b long")
+    return stored(compared, "near-blocks")
+
+
 def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent``.
 
@@ -194,44 +267,38 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percen
     classes = stored(signatures.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "near-classes")
     nodes = stored(signatures.join(classes.select(F.col("node").alias("row")), "row", "left_semi"), "near-nodes")
     postings = _postings(nodes)
-    sets = None
-    group = postings.select("row").distinct().withColumn("group", F.col("row"))
-    group = stored(group, "near-groups")
+    group = stored(postings.select("row").distinct().withColumn("group", F.col("row")), "near-groups")
+    n_nodes = group.count()
+    sets = _full_sets(docs, nodes, group.select("row"), words)
+    signs = nodes.select("row", "n_shingles", "low_bits", "high_bits")
     links = tested = None
+    linked = n_nodes
     while True:
         placed = postings.join(group, "row")
-        # Pairs of different groups in a list, and entries, say whether leaders still pay.
-        per_group = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
-        open_pairs = per_group.groupBy("key").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("n")).where("pairs > 0")
-        pairs_left, entries = open_pairs.agg(F.sum("pairs"), F.sum("n")).first()
-        if not pairs_left:
-            break
-        last = pairs_left <= 4 * entries
-        open_lists = placed.join(open_pairs.select("key"), "key")
+        mixed = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("key")
+        entries = stored(placed.join(mixed, "key").join(signs, "row"), "near-entries")
+        last = linked * WORTHWHILE <= n_nodes
         if last:
-            other = open_lists.select("key", F.col("row").alias("b"), F.col("group").alias("other"))
-            pairs = open_lists.withColumnRenamed("row", "a").join(other, "key").where("group < other").select("a", "b")
-        else:
-            turn = F.xxhash64("group", F.lit(0 if tested is None else tested.count()))
-            leaders = open_lists.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "row", "group")).alias("l")).select("key", "l.row", "l.group")
-            leaders = leaders.select("key", F.col("row").alias("b"), F.col("group").alias("other"))
-            pairs = open_lists.withColumnRenamed("row", "a").join(leaders, "key").where("group <> other").select("a", "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-candidates")
-        near = _promising(pairs, nodes)
-        if sets is None:
-            sets = _full_sets(docs, nodes, postings.select("row").distinct(), words)
-        found = _links(near, sets, percent)
-        links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        parts = connected_components(links)
-        group = stored(
-            group.select("row").join(parts.withColumnRenamed("node", "row"), "row", "left").select("row", F.coalesce("component", "row").alias("group")), "near-groups"
-        )
+            long_keys = entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST).select("key")
+            blocks = _compare_blocks(entries.join(long_keys, "key", "left_semi"), sets, percent)
+            links = blocks if links is None else links.unionByName(blocks)
+            entries = entries.join(long_keys, "key", "left_anti")
+        others = entries
+        if not last:  # one leader per list, another one every round
+            leader = F.min_by(F.struct(*entries.columns), F.xxhash64("row", F.lit(linked)))
+            others = entries.groupBy("key").agg(leader.alias("l")).select("l.*")
+        pairs = stored(_candidates(entries, others, percent).distinct(), "near-candidates")
+        fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        found = _links(_promising(fresh, nodes), sets, percent)
+        linked = found.count()
+        if linked or last:
+            links = found if links is None else links.unionByName(found)
+            parts = connected_components(links).withColumnRenamed("node", "row")
+            group = group.select("row").join(parts, "row", "left").select("row", F.coalesce("component", "row").alias("group"))
+            group = stored(group, "near-groups")
         if last:
             break
+        tested = pairs if tested is None else tested.unionByName(pairs)
     named = classes.join(group.withColumnRenamed("row", "node"), "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "group").select("set_a", "set_b", "component_id")
