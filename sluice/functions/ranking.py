@@ -3,7 +3,9 @@
 ``row_number() over (partition by g order by o)`` sends a whole group to one
 task. Here the rows are range-partitioned on ``(g, o)`` instead, numbered inside
 each partition, and shifted by the counts of the same group in earlier
-partitions. Only the per-partition group counts are shuffled a second time.
+partitions. Only the per-partition group counts are shuffled a second time. The
+partitioned rows are checkpointed, since Spark samples new bounds whenever it
+partitions by range again.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.workspace import ensure_checkpoint_dir
+
 
 def row_number_within(
     df: DataFrame, group_cols: list[str], order_cols: list[Column | str], name: str, num_partitions: int | None = None
@@ -21,6 +25,8 @@ def row_number_within(
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order).withColumn(
         "_part", F.spark_partition_id()
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order))
     )

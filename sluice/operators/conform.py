@@ -142,13 +142,16 @@ def column_plan(catalog_columns: DataFrame) -> list[dict]:
 
 def cast_to_target_types(df: DataFrame, plan: list[dict], strict_json: bool = False) -> DataFrame:
     """Every planned column cast to its target type, in one projection, catalog order."""
-    present = {c: df.schema[c].dataType for c in df.columns}
+    present = {f.name: f.dataType for f in df.schema.fields}
+    # Columns get unique names first: a table may hold `Name` beside `name`.
+    unique = {name: f"_c{i}" for i, name in enumerate(df.columns)}
+    df = df.toDF(*unique.values())
     out = []
     for p in plan:
         name, t = p["name"], spark_type_for(p["type"])
         if name not in present:
             continue
-        col = F.col(f"`{name}`")
+        col = F.col(unique[name])
         if t == "variant":
             out.append(parse_json_text(col.cast("string"), strict_json).alias(name))
         else:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from sluice import config
-from sluice.functions.paths import raw_file_relative_to
+from sluice.functions.paths import file_relative_to, raw_file_relative_to
 from sluice.operators.conform import match_by_name, with_lineage
 from sluice.sources.stage import complete_runs, infer_staged_schema, table_prefix
-from sluice.workspace import new_tag
+from sluice.workspace import new_tag, new_workspace
 
 LINEAGE_FIELDS = [
     StructField(config.LOADED_TS_COL, TimestampType(), True),
@@ -146,7 +146,7 @@ def create_table_from_files(wh: Warehouse, root: str, schema: str, table: str) -
     """Create an empty target from the staged files' merged schema unless it exists; True when created."""
     if wh.exists(schema, table):
         return False
-    inferred = infer_staged_schema(wh.spark, table_prefix(root, schema, table))
+    inferred = infer_staged_schema(wh.spark, table_prefix(root, schema, table), complete_only=True)
     create_table(wh, schema, table, inferred)
     return True
 
@@ -201,25 +201,53 @@ def loaded_files(wh: Warehouse, schema: str, table: str, current: DataFrame | No
     return t.select(F.col(config.SOURCE_FILE_COL).alias("file")).where(F.col("file").isNotNull()).distinct()
 
 
+def _missing_rows(wh: Warehouse, root: str, current: DataFrame, paths: dict[str, str]) -> list[DataFrame]:
+    """Rows of files that the target holds in part, as a load that was cut short leaves them.
+
+    ``paths`` maps the loaded files' names to where they are staged. Files whose row
+    count is met are complete. Of the others, the rows that the target lacks are
+    returned, repeats counted.
+    """
+    spark, source_file = wh.spark, config.SOURCE_FILE_COL
+    if not paths:
+        return []
+    held = current.where(F.col(source_file).isin(list(paths))).groupBy(source_file).agg(F.count(F.lit(1)).alias("held"))
+    staged = spark.read.schema("_none int").parquet(*[glob_escape(p) for p in paths.values()])
+    staged = staged.select(file_relative_to(F.col("_metadata.file_path"), root).alias(source_file)).groupBy(source_file).agg(F.count(F.lit(1)).alias("staged"))
+    partial = [r[0] for r in staged.join(held, source_file).where("staged > held").select(source_file).collect()]
+    out = []
+    for name in partial:
+        rows = match_by_name(with_lineage(spark.read.parquet(glob_escape(paths[name])), root), current.schema)
+        data = [c for c in rows.columns if c != config.LOADED_TS_COL]
+        have = current.where(F.col(source_file) == name)
+        lacking = rows.select(data).exceptAll(have.select(data)).withColumn(config.LOADED_TS_COL, F.current_timestamp())
+        out.append(lacking.select(rows.columns))
+    return out
+
+
 def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
     """Append the rows of staged files not yet loaded into the target, matched by name, with lineage.
 
     Inserts only; nothing is updated, deleted or deduplicated. Runs without
-    ``_SUCCESS`` are skipped. Files of one run share a schema and are read
+    ``_SUCCESS`` are skipped. A file of which the target holds only some rows, since
+    a load was cut short, is completed. Files of one run share a schema and are read
     together; runs are read separately and unioned, so drifted runs each match
     by their own column names.
     """
     spark = wh.spark
     current = wh.read(schema, table)
-    pending = staged_files(spark, root, schema, table).join(loaded_files(wh, schema, table, current), "file", "left_anti")
-    paths = [r[0] for r in pending.select("path").collect()]
-    if not paths:
+    found = staged_files(spark, root, schema, table).join(loaded_files(wh, schema, table, current).withColumn("loaded", F.lit(True)), "file", "left")
+    found = found.select("path", "file", F.col("loaded").isNotNull()).collect()
+    paths = [r[0] for r in found if not r[2]]
+    completing = _missing_rows(wh, root, current, {r[1]: r[0] for r in found if r[2]})
+    if not paths and not completing:
         return LoadResult(schema, table, 0, 0)
     target = current.schema
     by_run: dict[str, list[str]] = {}
     for p in paths:
         by_run.setdefault(p.rsplit("/", 1)[0], []).append(p)
-    parts = []
+    parts = completing
+    n_files = len(paths) + len(completing)
     for _, files in sorted(by_run.items()):
         scan = spark.read.parquet(*[glob_escape(f) for f in files])
         parts.append(match_by_name(with_lineage(scan, root), target))
@@ -228,7 +256,7 @@ def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
         rows = rows.unionByName(p)
     obs = Observation(f"copy_{new_tag()}")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
-    return LoadResult(schema, table, int(obs.get["rows"]), len(paths))
+    return LoadResult(schema, table, int(obs.get["rows"]), n_files)
 
 
 def replace_table(
@@ -284,14 +312,15 @@ def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwri
 def overwrite_load(wh: Warehouse, schema: str, table: str, rows: DataFrame, truncate: bool = True) -> int:
     """Replace all rows of the target with ``rows``.
 
-    With ``truncate`` the table definition is kept: declared char/varchar types
-    and NOT NULL flags carry over. Without it the table takes the rows' schema.
-    Either way the new rows fill a new table that is swapped in, so a failed
-    load leaves the old rows in place.
+    With ``truncate`` the table stays as defined: types, NOT NULL flags, partitioning,
+    comment and properties. The rows are computed into the shared folder first, so
+    a query that fails leaves the old rows in place, and may read the target.
+    Without ``truncate`` a new table of the rows' schema is swapped in.
     """
     if truncate:
-        columns, declared = wh.definition(schema, table)
-        return replace_table(wh, schema, table, columns, declared, rows)
+        ready = f"{new_workspace(wh.spark, 'overwrite')}/{new_tag()}"
+        rows.write.parquet(ready)
+        return insert_rows(wh, schema, table, wh.spark.read.schema(rows.schema).parquet(ready), overwrite=True)
     return replace_table(wh, schema, table, rows.schema, {}, rows)
 
 

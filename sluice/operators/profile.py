@@ -80,8 +80,10 @@ def length_profile(frames: dict[str, DataFrame], catalog_columns: DataFrame) ->
 def sketch_key(col: Column, data_type) -> Column:
     """A value the HLL sketch accepts (integer, string) that keeps distinct values distinct."""
     name = data_type.simpleString()
-    if name in ("bigint", "int", "smallint", "tinyint", "string", "binary"):
+    if name in ("bigint", "int", "smallint", "tinyint"):
         return col
+    if name in ("string", "binary"):  # the sketch skips empty text, so it gets a hash
+        return F.when(col.isNotNull(), F.xxhash64(col))
     if name == "timestamp":
         return F.unix_micros(col)
     if name == "timestamp_ntz":
@@ -110,31 +112,11 @@ def approx_distinct_profile(frames: dict[str, DataFrame], lg_config_k: int = 16)
     return union_all(parts).select("table_name", "column_name", "rows", "distinct_estimate")
 
 
-# Tables estimated above this many bytes count duplicates hash-first.
-HASH_FIRST_BYTES = 256 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _duplicates_direct(t: str, df: DataFrame) -> DataFrame:
-    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.max("_n"), F.lit(1)).cast("bigint").alias("max_copies"),
-    )
-
-
-def exact_duplicate_rows(frames: dict[str, DataFrame], hash_first_bytes: int = HASH_FIRST_BYTES) -> DataFrame:
+def exact_duplicate_rows(frames: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, repeats and the largest number of copies of one row.
 
-    A table estimated under ``hash_first_bytes`` is grouped on all its columns
-    directly (copies combine map-side). A larger one is counted exactly while
-    only its repeated rows are shuffled whole: every row is first reduced
-    to a 96-bit hash of its values and NULL flags and the hashes are counted
+    Rows are counted exactly while only repeated ones are shuffled whole: every
+    row is first reduced to a 96-bit hash of its values and NULL flags and the hashes are counted
     (map-side combined, a few bytes per row). A hash seen once is a distinct
     row for certain; rows whose hash occurs more than once, a small share in
     practice, are grouped again on all their columns, so a hash collision can
@@ -144,9 +126,6 @@ def exact_duplicate_rows(frames: dict[str, DataFrame], hash_first_bytes: int = H
 
     parts = []
     for t, df in frames.items():
-        if estimated_bytes(df) < hash_first_bytes:
-            parts.append(_with_repeats(t, _duplicates_direct(t, df)))
-            continue
         h64, h32 = row_fingerprint(df, df.columns)
         hashed = df.select("*", h64.alias("_h64"), h32.alias("_h32"))
         per_hash = hashed.groupBy("_h64", "_h32").agg(F.count(F.lit(1)).alias("_n"))

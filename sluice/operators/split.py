@@ -8,6 +8,7 @@ and halving plans show how to balance ranges when keys have gaps or hot spots.
 
 from __future__ import annotations
 
+import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
@@ -114,7 +115,7 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
     return union_all(parts)
 
 
-def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS, max_levels: int = 64) -> DataFrame:
+def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS) -> DataFrame:
     """Ranges of ``key`` found by halving ``[lo, hi]`` until each holds at most ``max_rows`` rows.
 
     A range ``[a, b]`` with ``a < b`` and more than ``max_rows`` rows splits at
@@ -142,7 +143,7 @@ def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_RO
     done = []
     open_nodes = root
     span = hi - lo + 1
-    for depth in range(max_levels):
+    for depth in itertools.count():
         # Ranges at one depth are floor or ceil of span / 2**depth wide; left halves at most half that, rounded up.
         width = -(-span // (1 << depth))
         bucket_width = max(1, (width + 1) // 2)

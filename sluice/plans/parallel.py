@@ -10,7 +10,7 @@ running are allowed to finish, and the failure is raised.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 T = TypeVar("T")
@@ -34,7 +34,7 @@ def for_each_table(fn: Callable[[T], R], items: Iterable[T], in_flight: int = DE
                 pending[pool.submit(fn, item)] = idx
             if not pending:
                 break
-            done, _ = wait(list(pending), return_when=FIRST_EXCEPTION)
+            done, _ = wait(list(pending), return_when=FIRST_COMPLETED)
             for f in done:
                 idx = pending.pop(f)
                 if f.exception() is not None:

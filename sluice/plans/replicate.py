@@ -10,8 +10,7 @@
 * :func:`replicate_rowwise` replaces each target and inserts its rows by position.
 * :func:`export_dated_snapshots` exports each table as one logical date's snapshot.
 
-Tables are processed one after another; each is one or two Spark jobs whose
-work is spread over the cluster. Only table names, schemas, bounds, file names
+Several tables are in flight at once; a table that ends makes room for the next. Only table names, schemas, bounds, file names
 and counts reach the driver.
 """
 
@@ -38,6 +37,7 @@ from sluice.operators.load import (
     Warehouse,
     add_lineage_columns,
     append_load,
+    overwrite_load,
     batch_size_for,
     copy_into,
     create_table_from_files,
@@ -142,7 +142,8 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
     mapped types and written once to a staging folder while its NOT NULL and
     length violations are counted by an observation. A table with violations
     is rejected and its target left as it was; otherwise the target is replaced
-    (``overwrite``) or appended to (``append``) from the staged rows.
+    (``overwrite``), emptied and refilled as it is defined (``truncate``), or
+    appended to (``append``) from the staged rows.
     """
     spark = source.spark
     target_schema = target_schema or schema
@@ -172,6 +173,8 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
         staged = spark.read.schema(typed.schema).parquet(staged_path)
         if mode == "append" and wh.exists(target_schema, table):
             written = append_load(wh, target_schema, table, staged)
+        elif mode == "truncate" and wh.exists(target_schema, table):
+            written = overwrite_load(wh, target_schema, table, staged)
         else:
             written = replace_table(wh, target_schema, table, target_struct(plan), _declared_types(plan), staged)
         return DirectResult(table, logical, "loaded", written, 0, split)

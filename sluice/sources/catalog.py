@@ -10,7 +10,7 @@ non-ASCII letters are kept. Relations are matched on (catalog, schema, table).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import config
@@ -46,7 +46,8 @@ def catalog_columns(tables: DataFrame, columns: DataFrame, catalog: str) -> Data
     """Columns of the catalog's base tables in ordinal order, numbered without gaps."""
     bases = base_tables(tables, catalog)
     cols = columns.join(bases, RELATION_KEY, "left_semi")
-    ranked = row_number_within(cols, RELATION_KEY, ["ordinal_position"], "column_no")
+    position = F.row_number().over(Window.partitionBy(*RELATION_KEY).orderBy("ordinal_position"))
+    ranked = cols.withColumn("column_no", position)
     return ranked.select(
         "table_schema",
         "table_name",

@@ -48,7 +48,7 @@ def range_read_options(relation: str, split_column: str | None, lo: int | None,
     return opts
 
 
-def snapshot_read_options(relation: str, fetchsize: int = config.DEFAULT_FETCH_SIZE) -> dict[str, str]:
+def snapshot_read_options(relation: str, fetchsize: int = config.CHUNK_ROWS) -> dict[str, str]:
     """One connection under REPEATABLE READ: the whole table as of one snapshot."""
     return {"dbtable": relation, "fetchsize": str(fetchsize), "sessionInitStatement": SNAPSHOT_STATEMENT}
 
@@ -184,12 +184,17 @@ def snapshot_rows(source, schema: str, table: str) -> DataFrame:
     return rows
 
 
+#: Marks the external tables that :func:`attach_parquet_tables` registered.
+ATTACHED_PROPERTY = "sluice.attached"
+
+
 def attach_parquet_tables(spark: SparkSession, tables_dir: str, layout: dict[str, list[str]],
                           database_root: str | None = None) -> SparkCatalogSource:
     """Register ``<tables_dir>/<table>.parquet`` files as catalog tables ``<schema>.<table>``.
 
-    The tables are external: their files stay where they are. A table already
-    registered at another location is re-pointed. New databases are rooted at
+    The tables are external: their files stay where they are. A table that this
+    function registered at another location is re-pointed; any other table of the
+    same name is left alone and raises ``ValueError``. New databases are rooted at
     ``database_root`` (by default under the session's shared folder), never at
     the working directory.
     """
@@ -208,6 +213,10 @@ def attach_parquet_tables(spark: SparkSession, tables_dir: str, layout: dict[str
                 current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect() if r[0] == "Location"]
                 if current and current[0][1].rstrip("/").endswith(loc.rstrip("/")):
                     continue
+                properties = {r[0] for r in spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
+                external = any(r[0] == "Type" and r[1] == "EXTERNAL" for r in spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect())
+                if ATTACHED_PROPERTY not in properties or not external:
+                    raise ValueError(f"{schema}.{t} exists and was not attached by this function")
                 spark.sql(f"DROP TABLE {ident}")
-            spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{loc}'")
+            spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{loc}' TBLPROPERTIES ('{ATTACHED_PROPERTY}' = 'true')")
     return SparkCatalogSource(spark, list(layout))

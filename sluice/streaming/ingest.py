@@ -43,8 +43,6 @@ def _stamp(stream: DataFrame, root: str) -> DataFrame:
     )
 
 
-# Above this many files in one micro-batch the lineage check scans the whole lineage column.
-PUSHED_FILE_CHECK_LIMIT = 1_000
 DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
 
 
@@ -57,9 +55,7 @@ def _append_new(wh: Warehouse, schema: str, table: str, batch: DataFrame) -> int
     current = wh.read(schema, table)
     target = current.schema
     files = [r[0] for r in batch.select(config.SOURCE_FILE_COL).distinct().collect()]
-    loaded = loaded_files(wh, schema, table, current)
-    if len(files) <= PUSHED_FILE_CHECK_LIMIT:
-        loaded = loaded.where(F.col("file").isin(files))
+    loaded = loaded_files(wh, schema, table, current).where(F.col("file").isin(files))
     fresh = batch.join(loaded.withColumnRenamed("file", config.SOURCE_FILE_COL), config.SOURCE_FILE_COL, "left_anti")
     obs = Observation(f"stream_{new_tag()}")
     match_by_name(fresh, target).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
@@ -67,13 +63,14 @@ def _append_new(wh: Warehouse, schema: str, table: str, batch: DataFrame) -> int
 
 
 def ingest_files(spark: SparkSession, source: str, file_schema: StructType, wh: Warehouse, schema: str, table: str,
-                 root: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None) -> StreamRun:
+                 root: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None,
+                 max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamRun:
     """Load every file present under ``source`` that the checkpoint has not seen, then stop.
 
     ``file_schema`` names the files' own fields; they are matched to the target's
     columns ignoring case. The target must exist with its lineage columns.
     """
-    reader = spark.readStream.format(fmt).schema(file_schema).option("maxFilesPerTrigger", DEFAULT_MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.format(fmt).schema(file_schema).option("maxFilesPerTrigger", max_files)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     stream = _stamp(reader.load(source), root)
@@ -93,7 +90,8 @@ def ingest_files(spark: SparkSession, source: str, file_schema: StructType, wh:
 
 
 def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType, wh: Warehouse, schema: str,
-                       table: str, root: str, checkpoint: str) -> StreamRun:
+                       table: str, root: str, checkpoint: str,
+                       max_files: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamRun:
     """Stream a table's ``run_*`` folders, loading files of complete runs only.
 
     Files whose run lacks ``_SUCCESS`` when their micro-batch runs are recorded in
@@ -101,7 +99,7 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
     files whose run has completed since.
     """
     held_path = f"{checkpoint.rstrip('/')}/held_files"
-    reader = spark.readStream.format("parquet").schema(file_schema).option("maxFilesPerTrigger", DEFAULT_MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.format("parquet").schema(file_schema).option("maxFilesPerTrigger", max_files)
     stream = _stamp(reader.load(f"{prefix.rstrip('/')}/run_*"), root)
     stream = stream.withColumn("_abs_path", F.col("_metadata.file_path"))
     counts: list[int] = []
@@ -112,7 +110,8 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
     def release_held() -> int:
         if not path_exists(spark, held_path):
             return 0
-        held = spark.read.parquet(held_path)
+        # A batch that is repeated after a crash has listed its files before.
+        held = spark.read.parquet(held_path).distinct()
         held = held.join(loaded_files(wh, schema, table).withColumnRenamed("file", config.SOURCE_FILE_COL),
                          config.SOURCE_FILE_COL, "left_anti").collect()
         ready = complete(sorted({r["run_path"] for r in held}))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -49,7 +49,3 @@ def new_tag() -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, tables_dir, n) for n in names}

@@ -82,11 +82,12 @@ def test_fingerprint_and_sort_take_maps_and_variants(spark):
     assert table_fingerprint(df, df.columns).first()["rows"] == 2
 
 
-def test_duplicate_counts_hash_first_equal_direct(spark, data_root):
+def test_duplicate_counts_equal_grouping_on_all_columns(spark, data_root):
     from sluice.operators.profile import exact_duplicate_rows
 
     frames = data_frames(spark, f"{data_root}/odd")
-    direct = {tuple(r) for r in exact_duplicate_rows(frames).collect()}
-    hashed = {tuple(r) for r in exact_duplicate_rows(frames, hash_first_bytes=0).collect()}
-    assert direct == hashed
-    assert any(r[3] > 0 for r in direct)
+    got = {r["table_name"]: (r["rows"], r["distinct_rows"], r["max_copies"]) for r in exact_duplicate_rows(frames).collect()}
+    for name, df in frames.items():
+        copies = [r["count"] for r in df.groupBy(*[f"`{c}`" for c in df.columns]).count().collect()]
+        assert got[name] == (sum(copies), len(copies), max(copies, default=1))
+    assert any(rows > distinct for rows, distinct, _ in got.values())
