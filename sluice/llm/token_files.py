@@ -32,12 +32,27 @@ from pyspark.sql import functions as F
 from sluice.llm.tables import read_table
 from sluice.workspace import new_workspace
 
-#: Word encodings remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+#: Word encodings remembered by a Python process before it starts afresh.
+REMEMBERED = 1_500_000
 #: A single blank between two other characters; byte-level tokenizers never join what lies before it to what follows.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _bare(word: str) -> str:
+    """The word without a comma or full stop after its last letter, which the tokenizer splits off too."""
+    return word[:-1] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else word
+
+
+_encoders: dict[tuple[str, str], WordEncoder] = {}
+
+
+def _encoder(tokenizer_file: str, kind: str) -> WordEncoder:
+    """The encoder of a file, kept by a Python process from task to task."""
+    if (tokenizer_file, kind) not in _encoders:
+        _encoders[tokenizer_file, kind] = WordEncoder(tokenizer_file, kind)
+    return _encoders[tokenizer_file, kind]
+
+
 class WordEncoder:
     """Encode texts with a byte-level tokenizer, asking it for each distinct word once.
 
@@ -53,6 +68,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kind = np.dtype(kind)
         self.known: dict[str, bytes] = {}
+        self._learn({",", "."})
+        self.marks = {m: self.known[m] for m in ",."}
+
+    def _learn(self, words: set[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        for word, e in zip(words, found, strict=True):
+            self.known[word] = np.asarray(e.ids, self.kind).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed integers."""
@@ -61,12 +83,13 @@ class WordEncoder:
         first, *rest = _BLANK.split(text) if "  " in text else text.split(" ")
         words = [first, *[" " + w for w in rest]]
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + 2 * len(new) > REMEMBERED:
             self.known.clear()
             new = set(words)
         if new:
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False), strict=True):
-                self.known[word] = np.asarray(e.ids, self.kind).tobytes()
+            self._learn({_bare(w) for w in new}.difference(self.known))
+            for w in new.difference(self.known):
+                self.known[w] = self.known[w[:-1]] + self.marks[w[-1]]
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -89,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_file, kind), np.asarray([end_id], kind).tobytes()
+        encoder, end = _encoder(tokenizer_file, kind), np.asarray([end_id], kind).tobytes()
         store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         name, starts, at, ids_out, part = uuid.uuid4().hex, [0], 0, None, -1
