@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from sluice.llm.tables import read_table
 
-#: Segmented words remembered by a task before it starts afresh, and the longest word remembered.
-REMEMBERED, LONGEST = 400_000, 64
+#: Segmented words remembered by a Python process before it starts afresh, and the longest word remembered.
+REMEMBERED, LONGEST = 800_000, 64
+_MARKS = ",."
+_WORD_END = re.compile("(?<=[^ ])(?= )")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -46,12 +50,33 @@ class PieceModel:
                 self.automaton.add_word(text, (len(text), scores[text], i))
         self.automaton.make_automaton()
         self.missing = min(scores.values()) - 10
-        # A text can be cut before every blank if no piece with a later blank beats its parts.
-        blank = scores.get(" ", self.missing)
-        self.cuts = all(t.isspace() and s < len(t) * blank for t, s in scores.items() if " " in t[1:])
+        # Text can be cut between a word and the blanks after it if no piece holds both.
+        self.cuts = not any(a != " " and b == " " for t in scores for a, b in zip(t, t[1:], strict=False))
+        self.letters = frozenset(t for t in scores if len(t) == 1)
+        # A comma or full stop after a letter stands alone if no piece holds the two.
+        self.splits_marks = not any(a.isalpha() and b in _MARKS for t in scores for a, b in zip(t, t[1:], strict=False))
         self.known: dict[str, bytes] = {}
 
     def _segment(self, text: str) -> bytes:
+        if not self.letters.issuperset(text):
+            return self._segment_with_gaps(text)
+        best, back = [-inf] * (len(text) + 1), [None] * (len(text) + 1)
+        best[0] = 0.0
+        for end, match in self.automaton.iter(text):
+            n, score, _ = match
+            total = best[end + 1 - n] + score
+            if total > best[end + 1]:
+                best[end + 1], back[end + 1] = total, match
+        found, at = array("i"), len(text)
+        while at:
+            n, _, piece = back[at]
+            found.append(piece)
+            at -= n
+        found.reverse()
+        return found.tobytes()
+
+    def _segment_with_gaps(self, text: str) -> bytes:
+        """The same for a text with characters that are no piece of their own, which may need byte pieces."""
         best, back = [0.0], [(0, -1)]
         missing = self.missing
         for end, (n, score, piece) in self.automaton.iter(text):
@@ -62,30 +87,40 @@ class PieceModel:
             if total > best[end + 1] or total == best[end + 1] and back[end + 1][1] < 0:
                 best[end + 1], back[end + 1] = total, (n, piece)
         back.extend([(1, -1)] * (len(text) + 1 - len(back)))
-        found, at = [], len(text)
+        found, at = array("i"), len(text)
         while at:
             n, piece = back[at]
-            found += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))]
+            found.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))])
             at -= n
-        return np.asarray(found[::-1], "<i4").tobytes()
+        found.reverse()
+        return found.tobytes()
+
+    def _ids(self, word: str) -> bytes:
+        """A word's ids, from memory if it was seen before."""
+        ids = self.known.get(word)
+        if ids is None:
+            if self.splits_marks and word[-1] in _MARKS and word[-2:-1].isalpha():
+                ids = self._ids(word[:-1]) + self._segment(word[-1])
+            else:
+                ids = self._segment(word)
+            if len(word) <= LONGEST:
+                self.known[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none for a null or empty text. A blank is put before the first word."""
         if not text:
             return np.zeros(0, "<i4")
-        words = [" " + w for w in text.split(" ")] if self.cuts else [" " + text]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        packed = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                ids = self._segment(w)
-                if len(w) <= LONGEST:
-                    known[w] = ids
-            packed.append(ids)
-        return np.frombuffer(b"".join(packed), "<i4")
+        text = " " + text
+        if not self.cuts:
+            words = [text]
+        elif "  " in text:
+            words = _WORD_END.split(text)
+        else:
+            words = [" " + w for w in text[1:].split(" ")]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return np.frombuffer(b"".join([self._ids(w) for w in words]), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of piece ids."""
