@@ -92,8 +92,8 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
     """Up to ``n_ranges`` lower keys per table from approximate quantiles of the split column.
 
     One ``percentile_approx`` aggregate per table (mergeable summaries, rank error
-    at most 1/accuracy of the keys). Repeated keys can make quantiles equal; the
-    distinct sorted keys are then numbered, so ranges stay strictly increasing.
+    at most 1/accuracy of the keys). Where repeated keys make quantiles equal, only
+    the first is kept. A range's number is that of its quantile, so numbers can have gaps.
     """
     parts = []
     probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -105,13 +105,10 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
         agg = df.where(k.isNotNull()).agg(
             F.min(k).alias("_lo"), F.percentile_approx(k, probs, accuracy).alias("_q")
         ).where(F.col("_lo").isNotNull())
-        keys = F.array_distinct(F.array_sort(F.concat(F.array(F.col("_lo")), F.col("_q"))))
-        kept = F.filter(keys, lambda x: x >= F.col("_lo"))
-        parts.append(
-            agg.select(F.posexplode(kept).alias("range_no", "lower_key")).select(
-                F.lit(t).alias("table_name"), F.col("range_no").cast("int"), "lower_key"
-            )
-        )
+        keys = F.concat(F.array(F.col("_lo")), F.col("_q"))
+        numbered = F.transform(keys, lambda x, i: F.struct(i.alias("range_no"), x.alias("lower_key")))
+        rising = F.filter(numbered, lambda s: (s["range_no"] == 0) | (s["lower_key"] > F.get(keys, s["range_no"] - 1)))
+        parts.append(agg.select(F.inline(rising)).select(F.lit(t).alias("table_name"), "range_no", "lower_key"))
     return union_all(parts)
 
 

@@ -68,6 +68,14 @@ def test_quantile_split_plan_within_tolerance(spark):
         assert abs(below - i * n / 64) <= n / 100 + copies
 
 
+def test_quantile_split_plan_keeps_its_error_bound_with_few_repeated_keys(spark):
+    vals = sorted(k for k in range(150) for _ in range(1 + k % 3))
+    plan = sorted((r["range_no"], r["lower_key"]) for r in quantile_split_plan({"t": _keys(spark, vals + [None])}).collect())
+    assert plan[0] == (0, 0) and all(b[1] > a[1] for a, b in zip(plan, plan[1:]))
+    for i, key in plan[1:]:
+        assert abs(sum(v < key for v in vals) - i * len(vals) / 64) <= len(vals) / 100 + 3
+
+
 def _halving(keys, m):
     keys = sorted(k for k in keys if k is not None)
     out = []
