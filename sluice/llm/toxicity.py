@@ -14,6 +14,7 @@ that the scoring tasks need.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ NGRAMS = (4, 5, 6)
 #: Words in a passage.
 PASSAGE = 5
 #: Labelled documents to train on; more labels are sampled down to this many.
-TRAIN_DOCS = 2500
+TRAIN_DOCS = 5000
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.7
 #: Characters handled at a time, which bounds a task's memory for any text length.
@@ -39,6 +40,8 @@ CHUNK = 1 << 20
 
 #: Added to an n-gram's share of the training text, so that a rare one learns slowly.
 RARE = 0.1
+#: What the one passage of a toxic document counts, beside the many that a clean document teaches with.
+TOXIC_WEIGHT = 4.0
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EDGE = 32
@@ -46,6 +49,8 @@ _TABLE = np.zeros(256, np.uint8)
 for _b in range(256):
     _c = chr(_b)
     _TABLE[_b] = _b if _b >= 128 or (_c.isascii() and _c.isalnum()) else _EDGE
+#: A word of a lower-cased text, as the table above tells it: all but ASCII marks and lone surrogates.
+_WORDS = re.compile("[0-9a-z\x80-\ud7ff\ue000-\U0010ffff]+")
 
 
 def ngram_buckets(text: str) -> tuple[np.ndarray, np.ndarray, int]:
@@ -109,57 +114,63 @@ class ToxicityModel:
         return 1.0 / (1.0 + float(np.exp(-best)))
 
 
-def train(texts: Iterable[str | None], toxic: Iterable[int], *, dim: int = 8, epochs: int = 50, seed: int = 7) -> ToxicityModel:
+def train(texts: Iterable[str | None], toxic: Iterable[int], *, dim: int = 8, epochs: int = 80, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax on labelled texts.
 
     A label belongs to a document, not to a passage. The first half of the epochs
     gives every passage its document's label; after that a toxic document teaches
     with its most toxic passage only, a clean one with all. Without texts, or with
     one class only, the model returns the (smoothed) base rate.
+
+    Texts are held as word numbers and n-grams once per distinct word, so memory
+    follows the words of the texts and not their n-grams.
     """
-    owners, buckets, shares, labels, documents = [], [], [], [], []
-    total = 0
+    vocabulary: dict[str, int] = {}
+    numbers, sizes, labels, documents = [], [], [], []
     for document, (text, label) in enumerate(zip(texts, toxic, strict=True)):
         for piece in _pieces(text or ""):
-            b, w, n = ngram_buckets(piece)
-            if not len(b):
+            found = [vocabulary.setdefault(w, len(vocabulary)) for w in _WORDS.findall(piece.lower())]
+            if not found:
                 continue
-            per_word = np.bincount(w, minlength=n)
-            size = np.minimum(PASSAGE, n - (w // PASSAGE) * PASSAGE)
-            owners.append((total + w // PASSAGE).astype(np.int32))
-            buckets.append(b)
-            shares.append((1.0 / (per_word[w] * size)).astype(np.float32))
-            k = -(-n // PASSAGE)
+            numbers.append(np.array(found, np.int32))
+            k = -(-len(found) // PASSAGE)
+            sizes.append(np.minimum(PASSAGE, len(found) - PASSAGE * np.arange(k)))
             labels.append(np.full(k, float(label), np.float32))
             documents.append(np.full(k, document))
-            total += k
     y = np.concatenate(labels) if labels else np.zeros(0, np.float32)
     base = (y.sum() + 0.5) / (len(y) + 1.0)
     bias = float(np.log(base / (1 - base)))
     if not len(y) or y.min() == y.max():
         return ToxicityModel(np.zeros(BUCKETS), bias)
-    owner, bucket, share = np.concatenate(owners), np.concatenate(buckets), np.concatenate(shares)
+    number, size = np.concatenate(numbers), np.concatenate(sizes)
+    _, first, place = np.unique(np.concatenate(documents), return_index=True, return_inverse=True)
+    total = len(size)
+    owner, share = np.repeat(np.arange(total, dtype=np.int32), size), np.repeat((1.0 / size).astype(np.float32), size)
+    bucket, word, n_words = ngram_buckets(" ".join(vocabulary))
+    part = 1.0 / np.bincount(word, minlength=n_words)[word]
     used, bucket = np.unique(bucket, return_inverse=True)
-    bucket = bucket.astype(np.int32)
-    document = np.concatenate(documents)
+
+    def per_ngram(per_passage: np.ndarray) -> np.ndarray:
+        """What the passages' values add up to at each n-gram."""
+        return np.bincount(bucket, part * np.bincount(number, share * per_passage[owner], n_words)[word], len(used))
+
     rng = np.random.default_rng(seed)
     e = np.zeros((len(used), dim))
     u = rng.normal(0, 1, (2, dim))
     b = np.array([0.0, bias])
     # A step divided by the n-gram's total share can't overshoot; the constant slows rare n-grams.
-    damped = np.bincount(bucket, share, len(used)) / 4 + RARE
+    damped = per_ngram(np.ones(total)) / 4 + RARE
     velocity = np.zeros_like(e)
     weight = np.ones(total)
     for epoch in range(epochs):
         direction = u[1] - u[0]  # with two classes only the difference of the softmax rows acts
-        logit = np.bincount(owner, share * (e @ direction)[bucket], total) + b[1] - b[0]
+        per_word = np.bincount(word, part * (e @ direction)[bucket], n_words)
+        logit = np.bincount(owner, share * per_word[number], total) + b[1] - b[0]
         if epoch >= epochs // 2:
-            order = np.lexsort((-logit, document))
-            best = np.zeros(total, bool)
-            best[order[np.unique(document[order], return_index=True)[1]]] = True
-            weight = np.where((y == 0) | best, 1.0, 0.0)
+            best = logit == np.maximum.reduceat(logit, first)[place]
+            weight = np.where(y == 0, 1.0, best * TOXIC_WEIGHT)
         error = weight * (1.0 / (1.0 + np.exp(-np.clip(logit, -50, 50))) - y)
-        pull = np.bincount(bucket, share * error[owner], len(used))
+        pull = per_ngram(error)
         velocity = 0.8 * velocity - np.outer(pull / damped, direction / (direction @ direction))
         step = pull @ e / (total * (1.0 + np.abs(e).max() ** 2))
         e += velocity
