@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from sluice import config
 from sluice.functions.paths import file_relative_to, raw_file_relative_to
-from sluice.operators.conform import match_by_name, with_lineage
+from sluice.operators.conform import ConstraintViolation, match_by_name, violation_columns, with_lineage
 from sluice.sources.stage import complete_runs, infer_staged_schema, table_prefix
 from sluice.workspace import new_tag, new_workspace
 
@@ -329,6 +329,26 @@ def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
     return insert_rows(wh, schema, table, rows)
 
 
+def load_checked(wh: Warehouse, schema: str, table: str, rows: DataFrame, plan: list[dict]) -> dict[str, tuple[int, int]]:
+    """Append rows that keep the declared NOT NULL flags and lengths: all of them or none.
+
+    The rows are first written to the shared folder, and the same pass counts each
+    column's violations (nulls, too long). If there are any, the load fails with a
+    :class:`ConstraintViolation` that holds the counts, and the target stays as it was.
+    """
+    checks = violation_columns(rows, plan)
+    obs = Observation(f"checked_{new_tag()}")
+    ready = f"{new_workspace(wh.spark, 'checked')}/{new_tag()}"
+    metrics = [m for i, (_, nulls, longs) in enumerate(checks) for m in (nulls.alias(f"n{i}"), longs.alias(f"l{i}"))]
+    rows.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(ready)
+    found = obs.get
+    counts = {name: (int(found[f"n{i}"]), int(found[f"l{i}"])) for i, (name, _, _) in enumerate(checks)}
+    if any(a or b for a, b in counts.values()):
+        raise ConstraintViolation(f"{schema}.{table}", counts)
+    append_load(wh, schema, table, wh.spark.read.schema(rows.schema).parquet(ready))
+    return counts
+
+
 def batch_insert(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
     """Create the target with the rows' columns in order, then insert them by position in batches.
 

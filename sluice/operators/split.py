@@ -8,8 +8,7 @@ and halving plans show how to balance ranges when keys have gaps or hot spots.
 
 from __future__ import annotations
 
-import itertools
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
@@ -112,72 +111,66 @@ def quantile_split_plan(frames: dict[str, DataFrame], n_ranges: int = config.DEF
     return union_all(parts)
 
 
+def _halved(key: Column, lo: int, hi: int, depth: Column) -> Column:
+    """The range holding ``key`` after halving ``[lo, hi]`` ``depth`` times; a single key stays as it is."""
+
+    def halve(r: Column, _: Column) -> Column:
+        a, b = r["range_lo"], r["range_hi"]
+        m = a.bitwiseAND(b) + F.shiftright(a.bitwiseXOR(b), 1)  # floor((a + b) / 2) without overflow
+        left = F.struct(a.alias("range_lo"), m.alias("range_hi"))
+        right = F.struct((m + 1).alias("range_lo"), b.alias("range_hi"))
+        return F.when(a == b, r).when(key <= m, left).otherwise(right)
+
+    whole = F.struct(F.lit(lo).cast("bigint").alias("range_lo"), F.lit(hi).cast("bigint").alias("range_hi"))
+    steps = F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, whole, halve)
+
+
 def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS) -> DataFrame:
     """Ranges of ``key`` found by halving ``[lo, hi]`` until each holds at most ``max_rows`` rows.
 
     A range ``[a, b]`` with ``a < b`` and more than ``max_rows`` rows splits at
-    ``m = floor((a + b) / 2)``. Each level is one scan of the key column: only
-    the left halves of the ranges still open are counted (a right half is its
-    parent minus its left half). Open ranges of one level differ in width by at
-    most one, so keys are bucketed by that width and each key meets at most two
-    candidate ranges in an equi-join; no key is paired with all ranges. Only the
-    small table of ranges is carried (checkpointed) from level to level; the
-    keys are read again, never rewritten. Ranges holding no row are not reported.
+    ``m = floor((a + b) / 2)``. Which range a key is in after so many halvings
+    follows from the key alone. So one scan counts the rows of fine ranges, deep
+    enough for evenly spread keys, and the counts of all wider ranges are sums of
+    those. The keys are scanned again only where a fine range is still too full.
+    Ranges holding no row are not reported.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    wide = "decimal(38,0)"
-    k = F.col(key).cast("bigint")
-    keys = df.select(k.alias("k")).where(F.col("k").isNotNull())
+    keys = df.select(F.col(key).cast("bigint").alias("k")).where(F.col("k").isNotNull())
     first = keys.agg(F.min("k"), F.max("k"), F.count(F.lit(1))).first()
     schema = "range_lo bigint, range_hi bigint, rows bigint"
     if first[0] is None:
         return spark.createDataFrame([], schema)
     lo, hi, total = int(first[0]), int(first[1]), int(first[2])
-    root = spark.createDataFrame([(lo, hi, total)], schema)
     if total <= max_rows or lo == hi:
-        return root
-    done = []
-    open_nodes = root
-    span = hi - lo + 1
-    for depth in itertools.count():
-        # Ranges at one depth are floor or ceil of span / 2**depth wide; left halves at most half that, rounded up.
-        width = -(-span // (1 << depth))
-        bucket_width = max(1, (width + 1) // 2)
-        mid = F.floor((F.col("range_lo").cast(wide) + F.col("range_hi").cast(wide)) / 2).cast("bigint")
-        halves = open_nodes.select(
-            "range_lo", "range_hi", F.col("rows").alias("parent_rows"), mid.alias("mid")
-        )
-
-        def bucket(c):
-            return F.floor((c.cast(wide) - F.lit(lo)) / F.lit(bucket_width)).cast("bigint")
-
-        lefts = halves.select(
-            "range_lo", "mid", F.explode(F.sequence(bucket(F.col("range_lo")), bucket(F.col("mid")))).alias("_bucket")
-        )
+        return spark.createDataFrame([(lo, hi, total)], schema)
+    step = (total // max_rows).bit_length() + 1
+    done, full, start = [], None, 0
+    while full is None or not full.isEmpty():
+        end = start + step
+        if full is not None:
+            inside = keys.withColumn("range_lo", _halved(F.col("k"), lo, hi, F.lit(start))["range_lo"])
+            keys_left = inside.join(full.select("range_lo"), "range_lo", "left_semi").select("k")
+        else:
+            keys_left = keys
+        fine = keys_left.groupBy(_halved(F.col("k"), lo, hi, F.lit(end)).alias("r")).agg(F.count(F.lit(1)).alias("rows"))
+        fine = fine.select(F.col("r.range_lo").alias("at"), "rows", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("depth"))
         counted = (
-            keys.select("k", bucket(F.col("k")).alias("_bucket"))
-            .join(lefts, "_bucket")
-            .where((F.col("k") >= F.col("range_lo")) & (F.col("k") <= F.col("mid")))
-            .groupBy("range_lo", "mid")
-            .agg(F.count(F.lit(1)).alias("left_rows"))
+            fine.select("depth", _halved(F.col("at"), lo, hi, F.col("depth")).alias("r"), "rows")
+            .groupBy("depth", "r.range_lo", "r.range_hi")
+            .agg(F.sum("rows").alias("rows"))
+            .checkpoint()
         )
-        children = halves.join(counted, ["range_lo", "mid"], "left").select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("range_lo").alias("range_lo"), F.col("mid").alias("range_hi"),
-                             F.coalesce(F.col("left_rows"), F.lit(0)).alias("rows")),
-                    F.struct((F.col("mid") + 1).alias("range_lo"), F.col("range_hi").alias("range_hi"),
-                             (F.col("parent_rows") - F.coalesce(F.col("left_rows"), F.lit(0))).alias("rows")),
-                )
-            ).alias("c")
-        ).select("c.*").where(F.col("rows") > 0).checkpoint()
-        final = (F.col("rows") <= max_rows) | (F.col("range_lo") == F.col("range_hi"))
-        done.append(children.where(final))
-        open_nodes = children.where(~final)
-        if open_nodes.isEmpty():
-            break
-    return union_all(done).select("range_lo", "range_hi", F.col("rows").cast("bigint").alias("rows"))
+        too_full = (F.col("rows") > max_rows) & (F.col("range_lo") < F.col("range_hi"))
+        split = counted.where(too_full & (F.col("depth") < end))
+        parents = split.select((F.col("depth") + 1).alias("depth"), F.col("range_lo").alias("_lo"))
+        parent = _halved(F.col("range_lo"), lo, hi, F.col("depth") - 1)
+        final = counted.where(~too_full & (F.col("depth") > start)).withColumn("_lo", parent["range_lo"])
+        done.append(final.join(parents, ["depth", "_lo"], "left_semi").select("range_lo", "range_hi", "rows"))
+        full, start = counted.where(too_full & (F.col("depth") == end)), end
+    return union_all(done)
 
 
 # --- jobs over the six data tables ---------------------------------------------------------

@@ -105,16 +105,18 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
     runs = files.groupBy(*RUN_KEY).agg(F.min("modification_time").alias("first_landed"))
     by_run = Window.partitionBy(*TABLE_KEY).orderBy("run_id")
     runs = runs.withColumn("idx", F.row_number().over(by_run))
-    later = by_run.rowsBetween(1, Window.unboundedFollowing)
+    # In reverse order the later runs come first, so their minimum is a running one.
+    later = Window.partitionBy(*TABLE_KEY).orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
     ensure_checkpoint_dir(spark)
     # One row per run, used four times below: materialized once.
     runs = runs.withColumn("later_min", F.min("first_landed").over(later)).checkpoint()
 
     n_max = runs.agg(F.max("idx")).first()[0] or 0
     levels = max(1, (int(n_max) - 1).bit_length() + 1)
-    spans_of = runs
-    for k in range(levels):
-        spans_of = spans_of.withColumn(f"_mn{k}", F.min("first_landed").over(by_run.rowsBetween(0, (1 << k) - 1)))
+    spans_of = runs.withColumn("_mn0", F.col("first_landed"))
+    for k in range(1, levels):  # a span is two spans of half its length
+        half = F.col(f"_mn{k - 1}")
+        spans_of = spans_of.withColumn(f"_mn{k}", F.least(half, F.lead(half, 1 << (k - 1)).over(by_run)))
     spans = [F.struct(F.lit(k).alias("k"), F.col(f"_mn{k}").alias("mn")) for k in range(levels)]
     sparse = (
         spans_of.select(*TABLE_KEY, F.col("idx").alias("pos"), F.explode(F.array(*spans)).alias("s"))
@@ -127,14 +129,8 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
         .where(F.col("modification_time") > F.col("later_min"))
         .withColumn("pos", F.col("idx") + 1)
     )
-    # The sparse table has one row per run and level; broadcast it only when its
-    # counted size is under the broadcast threshold, else let the joins shuffle.
-    threshold = _broadcast_threshold(spark)
-    small = sparse.count() * _SPARSE_ROW_BYTES < threshold
     for k in reversed(range(levels)):
         step = sparse.where(F.col("k") == k).select(*TABLE_KEY, "pos", F.col("mn").alias("_mn"))
-        if small:
-            step = F.broadcast(step)
         late = (
             late.join(step, TABLE_KEY + ["pos"], "left")
             .withColumn(
@@ -147,19 +143,6 @@ def late_staged_files(listing: DataFrame, root: str = config.STAGE_ROOT) -> Data
     return late.join(names, TABLE_KEY + ["pos"]).select("path", "run_id", "modification_time", "overtaken_by")
 
 
-_SPARSE_ROW_BYTES = 256
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(value)
-    except ValueError:
-        units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-        v = value.strip().lower().rstrip("b")
-        return int(float(v[:-1]) * units[v[-1]]) if v and v[-1] in units else 10 << 20
-
-
 # --- jobs over the stage listing table ------------------------------------------------------
 
 

@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 
 from sluice import config, domain
 from sluice.functions.json import array_length, canonical_json, field, is_valid_json, parse_json_text
-from sluice.operators.conform import (
-    cast_to_target_types,
-    column_plan,
-    constraint_violations,
-)
-from sluice.operators.load import Warehouse, append_load, create_table
+from sluice.operators.conform import ConstraintViolation, cast_to_target_types, column_plan
+from sluice.operators.load import Warehouse, append_load, create_table, load_checked
 from sluice.operators.profile import catalog_rows_for, data_catalog, data_frames
 from sluice.operators.sinks import order_by_first_column, write_run_snapshot
 from sluice.plans import replicate as rp
@@ -28,7 +24,6 @@ from sluice.plans.parallel import for_each_table
 from sluice.sources.databases import SparkCatalogSource, attach_parquet_tables
 from sluice.sources.stage import table_prefix
 from sluice.workspace import new_tag, new_workspace, read_table
-from sluice.functions.frames import union_all
 
 SOURCE_LAYOUT = {"employees": list(domain.HR_TABLES), "public": list(domain.MARKET_TABLES)}
 HR_LAYOUT = {"employees": list(domain.HR_TABLES)}
@@ -206,12 +201,25 @@ def run_cast_to_target_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NOT NULL and length violations per catalog column of the six tables."""
+    """The six tables loaded into targets that refuse violations; NOT NULL and length violations per catalog column."""
     frames = data_frames(spark, tables_dir)
     catalog = data_catalog(spark, tables_dir)
-    return union_all([
-        constraint_violations(df, column_plan(catalog.where(F.col("table_name") == t)), t) for t, df in frames.items()
-    ])
+    wh = new_warehouse(spark, new_workspace(spark, "constraints"))
+
+    def load(table: str) -> list[tuple]:
+        rows, schema = frames[table], domain.source_of(table)[1]
+        plan = column_plan(catalog.where(F.col("table_name") == table))
+        create_table(wh, schema, table, rows.schema)
+        try:
+            counts = load_checked(wh, schema, table, rows, plan)
+        except ConstraintViolation as refused:
+            counts = refused.counts
+        return [(table, column, nulls, longs, nulls + longs == 0) for column, (nulls, longs) in counts.items()]
+
+    found = [row for rows in for_each_table(load, list(frames)) for row in rows]
+    return spark.createDataFrame(
+        found, "table_name string, column_name string, null_violations bigint, length_violations bigint, ok boolean"
+    )
 
 
 def quote_payload_fields(quotes: DataFrame, strict: bool = False) -> DataFrame:

@@ -159,12 +159,13 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
         types = {r[0]: r[1] for r in tcols.select("column_name", "data_type").collect()}
         split = split_column_from_catalog(plan, types)
         raw = source.read_table(schema, table, split, num_partitions, fetchsize)
-        typed = cast_to_target_types(align_columns(raw, [p["name"] for p in plan]), plan)
-        checks = violation_columns(typed, plan)
+        aligned = align_columns(raw, [p["name"] for p in plan])
+        checks = violation_columns(aligned, plan)  # before the cast, which turns invalid JSON to NULL
         obs = Observation(f"direct_{new_tag()}")
+        aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"), *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)])
+        typed = cast_to_target_types(aligned, plan)
         staged_path = f"{workspace.rstrip('/')}/direct/{target_schema}/{table}/{new_tag()}"
-        typed.observe(obs, F.count(F.lit(1)).alias("rows"),
-                      *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).write.mode("errorifexists").parquet(staged_path)
+        typed.write.mode("errorifexists").parquet(staged_path)
         metrics = obs.get
         violations = sum(int(metrics[f"v{i}"]) for i in range(len(checks)))
         logical = f"{target_schema}.{table}"

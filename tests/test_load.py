@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice import config
 from sluice.functions.paths import run_id_of
+from sluice.operators.conform import ConstraintViolation
 from sluice.operators.load import (
     Warehouse,
     add_lineage_columns,
@@ -14,6 +15,7 @@ from sluice.operators.load import (
     copy_into,
     create_table,
     create_table_from_files,
+    load_checked,
     overwrite_load,
 )
 from sluice.operators.sinks import write_dated_snapshot, write_run_snapshot
@@ -152,3 +154,15 @@ def test_schema_inference_skips_runs_without_data(spark, scratch):
     marker = jvm.org.apache.hadoop.fs.Path(f"{prefix}/run_20260101_000000/_SUCCESS")
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
     assert [f.name for f in infer_staged_schema(spark, prefix).fields] == ["id", "v"]
+
+
+def test_rows_that_break_constraints_leave_the_target_as_it_was(spark, scratch):
+    wh = _wh(spark, scratch)
+    plan = [{"name": "id", "type": "int", "nullable": False, "max_length": None}, {"name": "name", "type": "varchar(2)", "nullable": True, "max_length": 2}]
+    create_table(wh, "s", "t", _ten(spark).schema)
+    assert load_checked(wh, "s", "t", _ten(spark), plan) == {"id": (0, 0), "name": (0, 0)}
+    bad = spark.createDataFrame([(None, "ok"), (1, "long"), (2, None)], "id int, name string")
+    with pytest.raises(ConstraintViolation) as refused:
+        load_checked(wh, "s", "t", bad, plan)
+    assert refused.value.counts == {"id": (1, 0), "name": (0, 1)}
+    assert wh.read("s", "t").count() == 10

@@ -101,3 +101,19 @@ def test_adaptive_split_plan_matches_recursion(spark):
     got = sorted(tuple(r) for r in adaptive_split_plan(_keys(spark, keys), "id", max_rows=250).collect())
     assert got == _halving(keys, 250)
     assert sum(r[2] for r in got) == len(keys) - 1
+
+
+def test_adaptive_split_plan_follows_crowded_keys_over_the_widest_span(spark):
+    low, high = -(2**63), 2**63 - 1
+    crowded = list(range(1000, 1040)) + [1007] * 30
+    got = sorted(tuple(r) for r in adaptive_split_plan(_keys(spark, [low, high, *crowded]), "id", max_rows=20).collect())
+    want, ranges = [], [(low, high)]
+    while ranges:
+        a, b = ranges.pop()
+        rows = sum(a <= k <= b for k in [low, high, *crowded])
+        if rows > 20 and a < b:
+            m = (a + b) // 2
+            ranges += [(a, m), (m + 1, b)]
+        elif rows:
+            want.append((a, b, rows))
+    assert got == sorted(want)
