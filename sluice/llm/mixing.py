@@ -23,10 +23,10 @@ from sluice.llm.tables import WORD, read_table, stored
 WEIGHTS = (5, 2, 1)
 #: Words in the mix as a share of all words, and the most copies of a document.
 SHARE, MOST = 1.5, 2
-#: Slices of the rounding order; only the slice in which a target is met is sorted.
-SLICES = 4096
-#: Documents added one at a time to close a source's last gap.
-FILLS = 4
+#: Slices of the rounding order up to 2, and in every doubling after that; only the slice in which a target is met is sorted.
+SLICES, FAR_SLICES = 4096, 256
+#: Stands for a rate's fraction of 0, so that such documents come last in the order.
+LEAST_PART = 1e-300
 
 
 def word_count(text: Column) -> Column:
@@ -131,56 +131,61 @@ def mix(docs: DataFrame) -> DataFrame:
     rated = (
         sized.join(tilts, sized.source.eqNullSafe(tilts.of))
         .withColumn("rate", rate)
-        .withColumn("whole", F.floor("rate").cast("long"))
-        .withColumn("part", F.col("rate") - F.col("whole"))
-        .withColumn("order", F.when((F.col("part") > 0) & (F.col("size") > 0), chance / F.col("part")))
-        .withColumn("slice", F.least(F.floor(F.col("order") * (SLICES // 2)), F.lit(SLICES - 1)).cast("int"))
-        .drop("unit", "tilt", "rate", "part", "of")
+        .withColumn("copies", F.floor("rate").cast("long"))
+        .withColumn("part", F.greatest(F.col("rate") - F.col("copies"), F.lit(LEAST_PART)))
+        .withColumn("chance", chance)
+        .drop("unit", "tilt", "rate", "of")
     )
     rated = stored(rated, "mix-rates")
-    # One more copy goes to the documents that come first in the order until the target is met.
-    slices = rated.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.sum(F.col("whole") * F.col("size")).alias("sure"), F.max("target").alias("target"))
-    per_source = Window.partitionBy("source")
-    running = per_source.orderBy(F.col("slice").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("source").alias("of"),
-        F.col("slice").alias("in_slice"),
-        (F.col("target") - F.sum("sure").over(per_source) - F.coalesce(F.sum("words").over(running), F.lit(0))).alias("room"),
-        "words",
-    )
-    placed = rated.join(slices, rated.source.eqNullSafe(slices.of) & (rated.slice == slices.in_slice), "left").drop("of", "in_slice")
-    split = F.col("room").isNotNull() & (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    taken_so_far = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("order", "text_hash", "row"))
-    cut = placed.where(split).withColumn("extra", (taken_so_far <= F.col("room")).cast("long"))
-    whole = placed.where(~split).withColumn("extra", F.coalesce((F.col("room") >= F.col("words")).cast("long"), F.lit(0)))
-    rounded = stored(
-        whole.unionByName(cut).withColumn("copies", F.col("whole") + F.col("extra")).drop("whole", "extra", "order", "slice", "room", "words"), "mix-copies"
-    )
-    fills = _fill_gaps(rounded)
+    more = _more_copies(rated).groupBy("row").agg(F.sum("extra").alias("more"))
     return (
-        rounded.join(fills, "row", "left")
+        rated.join(more, "row", "left")
         .withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0)))
         .select("doc_id", "text_hash", "size", "source_size", "target", "copies")
     )
 
 
-def _fill_gaps(rounded: DataFrame) -> DataFrame:
-    """Rows to copy once more: per source the longest documents that still fit, one after another."""
-    gaps = stored(
-        rounded.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")).select(F.col("source").alias("of"), "gap"), "mix-gaps"
-    )
-    spare = stored(
-        rounded.where((F.col("copies") < MOST) & (F.col("size") > 0)).groupBy("source", "size").agg(F.min("row").alias("row")), "mix-spare"
+def _more_copies(rated: DataFrame) -> DataFrame:
+    """Rows to copy once more, so that no document with room for a copy still fits its source's target: ``row``, ``extra``.
+
+    Documents get a copy in the order of their chance by the rate's fraction, until one
+    doesn't fit. What is left of the target goes to those that fit it, in the same order,
+    and so on.
+    """
+    gaps = rated.groupBy(F.col("source").alias("of")).agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    spare = rated.select("row", "source", "size", "text_hash", "copies", "part", "chance")
+    names, more = spare.columns, None
+    while True:
+        gaps = stored(gaps, "mix-gaps")
+        fitting = spare.join(gaps, spare.source.eqNullSafe(gaps.of)).where((F.col("copies") < MOST) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        spare = stored(_first_that_fit(fitting).select(*names, "extra"), "mix-copies")
+        taken = spare.where("extra > 0").select("row", "extra")
+        more = taken if more is None else more.unionByName(taken)
+        if spare.isEmpty():
+            return more
+        given = spare.groupBy(F.col("source").alias("by")).agg(F.sum(F.col("extra") * F.col("size")).alias("given"))
+        gaps = gaps.join(given, gaps.of.eqNullSafe(given.by)).select("of", (F.col("gap") - F.col("given")).alias("gap"))
+        spare = spare.withColumn("copies", F.col("copies") + F.col("extra")).withColumn("chance", F.col("chance") + F.col("extra")).drop("extra")
+
+
+def _first_that_fit(fitting: DataFrame) -> DataFrame:
+    """Add ``extra``: 1 for the documents of a source that come first and fit its ``gap`` together, else 0."""
+    order = F.col("chance") / F.col("part")
+    number = F.when(order < 2, order * (SLICES // 2)).otherwise(SLICES + F.log2(order / 2) * FAR_SLICES)
+    placed = fitting.withColumn("order", order).withColumn("slice", F.floor(number).cast("int"))
+    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = placed.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.max("gap").alias("gap"))
+    slices = slices.select(
+        F.col("source").alias("in_source"),
+        F.col("slice").alias("in_slice"),
+        (F.col("gap") - F.coalesce(F.sum("words").over(before), F.lit(0))).alias("room"),
+        "words",
     )
-    fills = None
-    for _ in range(FILLS):
-        fitting = spare.join(gaps, spare.source.eqNullSafe(gaps.of)).where("size <= gap")
-        pick = stored(fitting.groupBy("source").agg(F.max(F.struct("size", "row")).alias("p")).select("source", "p.size", "p.row"), "mix-fill")
-        fills = pick if fills is None else fills.unionByName(pick)
-        filled = pick.select(F.col("source").alias("by"), F.col("size").alias("added"))
-        gaps = gaps.join(filled, gaps.of.eqNullSafe(filled.by), "left").select("of", (F.col("gap") - F.coalesce("added", F.lit(0))).alias("gap"))
-        spare = spare.join(pick.select("row"), "row", "left_anti")
-    return fills.select("row", F.lit(1).alias("more"))
+    placed = placed.join(slices, placed.source.eqNullSafe(slices.in_source) & (placed.slice == slices.in_slice))
+    split = (F.col("room") > 0) & (F.col("room") < F.col("words"))
+    taken_so_far = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("order", "text_hash", "row"))
+    cut = placed.where(split).withColumn("extra", (taken_so_far <= F.col("room")).cast("long"))
+    return placed.where(~split).withColumn("extra", (F.col("room") >= F.col("words")).cast("long")).unionByName(cut)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -115,6 +115,19 @@ def test_the_mix_meets_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_small_documents_fill_what_long_ones_leave(spark):
+    # Three sources with a few very long documents each; the lengths are made up for the test.
+    sizes = [(source, n) for source, longest in (("a", 9000), ("b", 5000), ("c", 2500)) for n in [longest] * 3 + [20 + i % 7 for i in range(300)]]
+    docs = spark.createDataFrame([(i, "w " * n, "en", source, 0) for i, (source, n) in enumerate(sizes)], SCHEMA)
+    left, smallest = {}, {}
+    for r in mix(docs).collect():
+        source = r["source_size"]
+        left[source] = left.get(source, r["target"]) - r["copies"] * r["size"]
+        if r["copies"] < 2:
+            smallest[source] = min(smallest.get(source, r["size"]), r["size"])
+    assert len(left) == 3 and all(-1 <= left[s] < smallest.get(s, 1) for s in left)
+
+
 def test_toxic_words_are_found_in_unseen_spellings(spark):
     # Insults made up for the test.
     rng = random.Random(5)
