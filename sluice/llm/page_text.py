@@ -18,7 +18,7 @@ import html as entities
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +39,10 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
-#: Elements that never hold the article's text.
+_IN_ARTICLE = re.compile(r"/(article|main)\b")
+#: Elements that are no part of the article, unless they hold it whole.
 _ASIDE = set("nav footer aside form button dialog menu audio video canvas".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words in an element's class, id or role that mark it as no part of the article, unless it holds it whole.
 _ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted recommended"
@@ -56,33 +57,37 @@ _BLOCK = set(
 _PLACE = set("html body div section article main nav aside header footer form table ul ol dl dialog menu center".split())
 
 
-def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
+def read_page(page: str | None, slot: str | None = None) -> tuple[Counter, list[tuple[str, str]]]:
     """How often each place occurs on a page, and its blocks of text with their places, in order.
 
-    Text of elements that can't belong to an article is left out. Character
-    references are decoded and white space inside a block becomes one blank.
+    Text of elements that can't belong to an article is left out, unless they hold the
+    article: the ``slot``, or an ``article`` or ``main`` element with no less text than
+    the articles around them. Character references are decoded and white space inside a
+    block becomes one blank.
     """
     places: Counter = Counter()
-    blocks: list[tuple[str, str]] = []
-    open_elements: list[tuple[str, str, bool]] = []
-    path, aside, buffer, at = "", False, [], 0
+    blocks: list[tuple[str, list[tuple[int, str]]]] = []
+    open_elements: list[tuple[str, str, int]] = []
+    # Elements that seem to be no part of the article, by number, with the one around each; 0 is the page.
+    around, slotted = [0], set()
+    titled: tuple[list[int], list[int]] = ([], [])
+    path, aside, buffer, at = "", 0, [], 0
     page = page or ""
 
     def flush() -> None:
-        text = _SPACE.sub(" ", entities.unescape("".join(buffer))).strip()
-        buffer.clear()
-        if text:
-            blocks.append((path, text))
+        if buffer:
+            blocks.append((path, buffer.copy()))
+            buffer.clear()
 
     for m in _TOKEN.finditer(page):
-        if not aside and m.start() > at:
-            buffer.append(page[at : m.start()])
+        if m.start() > at:
+            buffer.append((aside, page[at : m.start()]))
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
         if tag == "br":
-            buffer.append(" ")
+            buffer.append((aside, " "))
         if tag in _BLOCK:
             flush()
         if m[2]:
@@ -94,15 +99,56 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, str]]]:
             named = {a[0].lower(): a[1] or a[2] or a[3] for a in _NAMED.findall(m[4])}
             open_elements.append((tag, path, aside))
             words = {w.lower() for value in named.values() for w in _WORD.findall(value)}
-            header = tag == "header" and not re.search(r"/(article|main)\b", path)
-            aside = aside or tag in _ASIDE or header or tag not in ("html", "body", "main") and not words.isdisjoint(_ASIDE_WORDS)
+            header = tag == "header" and not _IN_ARTICLE.search(path)
+            marked = tag in _ASIDE or header or tag not in ("html", "body", "main") and not words.isdisjoint(_ASIDE_WORDS)
+            if marked:
+                around.append(aside)
+                aside = len(around) - 1
+            if tag in ("article", "main"):
+                titled[marked].append(aside)
             if tag in _PLACE:
                 path = f"{path}/{tag}" + "".join("." + w for w in named.get("class", "").split())
                 places[path] += 1
-    if not aside:
-        buffer.append(page[at:])
+                if path == slot:
+                    slotted.add(aside)
+    buffer.append((aside, page[at:]))
     flush()
-    return places, blocks
+    kept = _kept_elements(blocks, around, slotted, titled)
+    texts = ((place, _SPACE.sub(" ", entities.unescape("".join(t for n, t in pieces if n in kept))).strip()) for place, pieces in blocks)
+    return places, [(place, text) for place, text in texts if text]
+
+
+def _kept_elements(blocks: list, around: list[int], slotted: set[int], titled: tuple[list[int], list[int]]) -> set[int]:
+    """Numbers of the elements whose text stays: the page, and those that hold its article."""
+    if not any(slotted) and not any(titled[0]) and not titled[1]:
+        return {0}
+    whole, articles = [0] * len(around), [0] * len(around)
+    for place, pieces in blocks:
+        for n, text in pieces:
+            size = len(text.strip())
+            whole[n] += size
+            articles[n] += size if _IN_ARTICLE.search(place) else 0
+    for n in range(len(around) - 1, 0, -1):
+        whole[around[n]] += whole[n]
+
+    def with_outer(numbers: Iterable[int]) -> set[int]:
+        found = {0}
+        for n in numbers:
+            while n not in found:
+                found.add(n)
+                n = around[n]
+        return found
+
+    sure, kept = with_outer(slotted), {0}
+    # Articles that are marked themselves, as comments often are, count only where no others have text.
+    for holding in (with_outer(titled[0]), with_outer(titled[0] + titled[1])):
+        kept = {0}
+        for n in range(1, len(around)):
+            if around[n] in kept and (n in sure or n in holding and whole[n] >= articles[around[n]]):
+                kept.add(n)
+        if any(articles[n] for n in kept):
+            break
+    return kept
 
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -177,7 +223,7 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     def extract(htmls: pd.Series, slots: pd.Series) -> pd.Series:
         texts = []
         for page, slot in zip(htmls, slots, strict=True):
-            blocks = read_page(page)[1]
+            blocks = read_page(page, slot)[1]
             inside = [t for path, t in blocks if slot and (path == slot or path.startswith(slot + "/"))]
             texts.append("\n".join(inside or [t for _, t in blocks]))
         return pd.Series(texts, dtype=object)

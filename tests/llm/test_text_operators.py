@@ -167,6 +167,21 @@ def test_page_text_is_the_article_alone(spark):
     assert (got[6], got[7], got[8]) == ("", "", "plain <text")
 
 
+def test_wrappers_named_like_sidebars_keep_their_article(spark):
+    # Pages made up for the test.
+    article = "<article><h1>Title</h1><p>A long enough text.</article>"
+    pages = [
+        f'<body><nav>Menu</nav><div class="content-sidebar-wrap">{article}<aside>Links</aside></div>',
+        f'<body><div class="site has-sidebar"><main>{article}<div class="related"><article>More</article></div></main></div>',
+        f"<body><form><nav>Menu</nav>{article}<footer>Me</footer></form>",
+        '<body><main><article class="post has-sidebar"><h1>Title</h1><p>A long enough text.</article></main>',
+        f'<body>{article}<section class="comments"><article class="comment">A comment longer than the text itself.</article></section>',
+    ]
+    rows = [(i, f"https://{i}.example/{k}", page) for i, page in enumerate(pages) for k in range(3)]
+    got = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows) and {(r["page_id"], r["text"]) for r in got} == {(i, "Title\nA long enough text.") for i in range(len(pages))}
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     entries = [("Bad.example", "add", "2025-01-10"), ("bad.example", "remove", "2025-02-01"), ("ok.example/ads/", "add", "2025-01-01"), (None, "add", "2025-01-01")]
     entries = spark.createDataFrame(entries, "target string, action string, listed_at string").withColumn("listed_at", F.to_date("listed_at"))
