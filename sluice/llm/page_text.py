@@ -3,10 +3,12 @@
 Pages of one host are made from a template. Its elements show in how often they
 occur: elements with the same occurrence vector over the host's pages form an
 equivalence class, and a class of two or more elements found on most pages
-belongs to the template. Classes nest by their place in the page. The slots of
-the template that hold navigation, adverts, forms and the like are named by
-their elements; of the others, the slot that takes nearly all the text is the
-article.
+belongs to the template. Classes nest by their place in the page. A block of text
+with the occurrence vector of the element around it is text of the template, as it
+comes with that element on every page, and is left out. The slots of the template
+that hold navigation, adverts, forms and the like are named by their elements; of
+the others, the article is in the template's ``article`` or ``main`` elements, or
+else in the slot that takes nearly all the text.
 
 Occurrence vectors are never gathered. A checksum over (page, count) stands for
 each, so a host of any size is a grouped sum.
@@ -14,6 +16,7 @@ each, so a host of any size is a grouped sum.
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 import zlib
@@ -28,6 +31,10 @@ from sluice.llm.tables import read_table, stored
 
 #: Share of a host's pages that an element of the template is on, and of its text that the article's slot takes.
 MOST_PAGES, MOST_TEXT = 0.5, 0.9
+#: Share of a host's own text from which its ``article`` and ``main`` elements are taken together as the slot, and of a page's text that its template can hold.
+HALF = 0.5
+#: Stands for all ``article`` and ``main`` elements of a page as one place.
+ARTICLES = "articles"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -154,56 +161,102 @@ def _kept_elements(blocks: list, around: list[int], slotted: set[int], titled: t
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def _text_mark(place: str, text: str) -> int:
+    """A number that names a block of text at its place; never 0, which stands for the place itself."""
+    return int.from_bytes(hashlib.blake2b(f"{place}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
+
+
 def _occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and place, summed over a task's pages: pages, two checksums of the occurrence vector, and text."""
-    held: dict[tuple[str, str], list[int]] = {}
+    """Per host, place and block of text, summed over a task's pages: pages, two checksums of the occurrence vector, and characters."""
+    held: dict[tuple[str, str, int], list[int]] = {}
     for frame in frames:
         for host, key, page in zip(frame["host"], frame["key"], frame["html"], strict=True):
             places, blocks = read_page(page)
             chars: Counter = Counter()
+            tokens = Counter({(place, 0): n for place, n in places.items()})
             for path, text in blocks:
                 parts = path.split("/")
                 for i in range(1, len(parts) + 1):
-                    chars["/".join(parts[:i])] += len(text)
-            places[""] = 1
-            for place, n in places.items():
+                    chars["/".join(parts[:i]), 0] += len(text)
+                if _IN_ARTICLE.search(path):
+                    chars[ARTICLES, 0] += len(text)
+                    tokens[ARTICLES, 0] = 1
+                token = path, _text_mark(path, text)
+                tokens[token] += 1
+                chars[token] += len(text)
+            tokens["", 0] = 1
+            for token, n in tokens.items():
                 mark = f"{key}:{n}".encode()
-                row = held.setdefault((host, place), [0, 0, 0, 0])
+                row = held.setdefault((host, *token), [0, 0, 0, 0])
                 row[0] += 1
                 row[1] += zlib.crc32(mark)
                 row[2] += zlib.adler32(mark[::-1])
-                row[3] += chars[place]
-        if len(held) > 200_000:
-            yield _rows(held)
-            held = {}
+                row[3] += chars[token]
+            if len(held) > 200_000:
+                yield _rows(held)
+                held = {}
     if held:
         yield _rows(held)
 
 
-def _rows(held: dict[tuple[str, str], list[int]]) -> pd.DataFrame:
-    return pd.DataFrame([(*k, *v) for k, v in held.items()], columns=["host", "place", "pages", "mark_a", "mark_b", "chars"])
+def _rows(held: dict[tuple[str, str, int], list[int]]) -> pd.DataFrame:
+    return pd.DataFrame([(*k, *v) for k, v in held.items()], columns=["host", "place", "block", "pages", "mark_a", "mark_b", "chars"])
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """The place of the article in the template of each host: ``host``, ``slot``.
+def site_templates(pages: DataFrame) -> DataFrame:
+    """The template of each host: ``host``, ``slot`` and ``repeated``.
 
-    An ``article`` or ``main`` element of the template is preferred to what it holds.
-    Hosts whose text is spread over several slots are left out.
+    ``slot`` is the article's place, null where the text is spread over several. An
+    ``article`` or ``main`` element of the template is preferred to what it holds, and
+    several of them to what is around them. ``repeated`` holds the marks of the
+    template's own blocks of text.
     """
     found = pages.select("host", F.xxhash64("url", "html").alias("key"), "html").mapInPandas(
-        _occurrences, "host string, place string, pages long, mark_a long, mark_b long, chars long"
+        _occurrences, "host string, place string, block long, pages long, mark_a long, mark_b long, chars long"
     )
-    places = stored(found.groupBy("host", "place").agg(*[F.sum(c).alias(c) for c in ("pages", "mark_a", "mark_b", "chars")]), "page-places")
-    classes = places.groupBy("host", "pages", "mark_a", "mark_b").agg(F.count("*").alias("members"))
+    sums = [F.sum(c).alias(c) for c in ("pages", "mark_a", "mark_b", "chars")]
+    tokens = stored(found.groupBy("host", "place", "block").agg(*sums).where("block = 0 or pages > 1"), "page-tokens")
+    places, vector = tokens.where("block = 0").drop("block"), ["host", "pages", "mark_a", "mark_b"]
+    classes = places.where(F.col("place") != ARTICLES).groupBy(*vector).agg(F.count("*").alias("members"))
     whole = places.where("place = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    often = F.col("pages") >= MOST_PAGES * F.col("all_pages")
+    around = places.select("place", *vector)
+    texts = tokens.where("block != 0").join(around, ["place", *vector], "left_semi").join(whole, "host").where(often)
+    outside = F.when(~F.col("place").rlike(_IN_ARTICLE.pattern), F.col("chars")).otherwise(0)
+    texts = stored(texts.groupBy("host").agg(F.collect_list("block").alias("repeated"), F.sum(outside).alias("outside")), "page-repeated")
+    articles = F.col("place") == ARTICLES
+    own_chars = F.col("all_chars") - F.coalesce("outside", F.lit(0))
     template = (
-        places.join(classes, ["host", "pages", "mark_a", "mark_b"])
+        places.join(classes, vector, "left")
         .join(whole, "host")
-        .where((F.col("members") > 1) & (F.col("pages") >= MOST_PAGES * F.col("all_pages")) & (F.col("chars") >= MOST_TEXT * F.col("all_chars")) & (F.col("all_chars") > 0))
+        .join(texts.select("host", "outside"), "host", "left")
+        .where(often & (F.col("chars") > 0))
+        .where(F.when(articles, F.col("chars") >= HALF * own_chars).otherwise((F.col("members") > 1) & (F.col("chars") >= MOST_TEXT * F.col("all_chars"))))
     )
     depth = F.size(F.split("place", "/"))
     titled = F.col("place").rlike(r"/(article|main)[^/]*$")
-    return template.groupBy("host").agg(F.max_by("place", F.struct(titled, F.when(titled, -depth).otherwise(depth), "place")).alias("slot"))
+    rank = F.when(titled, 2).when(articles, 1).otherwise(0)
+    slots = template.groupBy("host").agg(F.max_by("place", F.struct(rank, F.when(titled, -depth).otherwise(depth), "place")).alias("slot"))
+    return slots.join(texts.drop("outside"), "host", "full")
+
+
+def article_text(page: str | None, slot: str | None, repeated: Iterable[int] | None) -> str:
+    """The blocks of a page in its template's slot, joined by line breaks, without the template's own text.
+
+    A page that is a copy of others on its host consists of repeated text and keeps it:
+    text goes only if it is less than half of the slot's.
+    """
+    blocks = read_page(page, slot)[1]
+    if slot == ARTICLES:
+        inside = [b for b in blocks if _IN_ARTICLE.search(b[0])]
+    else:
+        inside = [b for b in blocks if slot and (b[0] == slot or b[0].startswith(slot + "/"))]
+    inside = inside or blocks
+    template = set() if repeated is None else set(repeated)
+    own = [b for b in inside if _text_mark(*b) not in template] if template else inside
+    if sum(len(t) for _, t in own) <= HALF * sum(len(t) for _, t in inside):
+        own = inside
+    return "\n".join(t for _, t in own)
 
 
 def host_of(url):
@@ -215,24 +268,20 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     """Add the article of each page's ``html``, found by its site's template; its blocks are joined by line breaks.
 
     Pages without the template's slot give all text outside navigation, adverts and
-    the like. A null or empty page gives an empty text. Pages without a host form one
+    the like. Text that the template repeats is left out. A null or empty page gives an empty text. Pages without a host form one
     site. All other columns pass through.
     """
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, slots: pd.Series) -> pd.Series:
-        texts = []
-        for page, slot in zip(htmls, slots, strict=True):
-            blocks = read_page(page, slot)[1]
-            inside = [t for path, t in blocks if slot and (path == slot or path.startswith(slot + "/"))]
-            texts.append("\n".join(inside or [t for _, t in blocks]))
-        return pd.Series(texts, dtype=object)
+    def extract(htmls: pd.Series, slots: pd.Series, repeated: pd.Series) -> pd.Series:
+        return pd.Series([article_text(*page) for page in zip(htmls, slots, repeated, strict=True)], dtype=object)
 
     names = [c for c in pages.columns if c != column]
     placed = pages.select(*names, host_of(F.col("url")).alias("_host"))
-    slots = article_slots(pages.select("url", "html", host_of(F.col("url")).alias("host"))).select(F.col("host").alias("_of"), F.col("slot").alias("_slot"))
-    joined = placed.join(stored(slots, "page-slots"), F.col("_host") == F.col("_of"), "left")
-    return joined.select(*names, extract("html", "_slot").alias(column))
+    sites = site_templates(pages.select("url", "html", host_of(F.col("url")).alias("host")))
+    sites = sites.select(F.col("host").alias("_of"), F.col("slot").alias("_slot"), F.col("repeated").alias("_repeated"))
+    joined = placed.join(stored(sites, "page-slots"), F.col("_host") == F.col("_of"), "left")
+    return joined.select(*names, extract("html", "_slot", "_repeated").alias(column))
 
 
 def run_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,6 +182,19 @@ def test_wrappers_named_like_sidebars_keep_their_article(spark):
     assert len(got) == len(rows) and {(r["page_id"], r["text"]) for r in got} == {(i, "Title\nA long enough text.") for i in range(len(pages))}
 
 
+def test_text_of_the_template_is_left_out(spark):
+    # Pages made up for the test; those of c are copies of one page.
+    rng = random.Random(11)
+    texts = [words(rng, 25) for _ in range(12)]
+    legal = "All rights in these pages are reserved by their owners. " * 3
+    pages = [("a", f"<body><article><p>{t}</article><div class=legal>{legal}</div>", t) for t in texts[:6]]
+    pages += [("b", f"<body><div class=post><p>{t}</div><div class=end>Read on</div>", t) for t in texts[6:]]
+    pages += [("c", f"<body><div class=post><p>{texts[0]}<p>{texts[1]}</div>", f"{texts[0]}\n{texts[1]}")] * 3
+    rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page, _) in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: want for i, (_, _, want) in enumerate(pages)}
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     entries = [("Bad.example", "add", "2025-01-10"), ("bad.example", "remove", "2025-02-01"), ("ok.example/ads/", "add", "2025-01-01"), (None, "add", "2025-01-01")]
     entries = spark.createDataFrame(entries, "target string, action string, listed_at string").withColumn("listed_at", F.to_date("listed_at"))
