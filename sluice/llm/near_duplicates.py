@@ -13,9 +13,11 @@ compared with one leader only, and lists shrink as groups of copies merge. When
 leaders link no more, the remaining pairs of different groups are compared, so
 the groups are those that comparing all pairs would give.
 
-A pair of exactly the threshold similarity 0.8 shares no stretch of 3 among the
-first 40 values of its union with a chance below one in a million; sets of up to
-40 shingles can't miss.
+A pair of large sets of exactly the threshold similarity 0.8 is missed with a chance
+of about 1.1 in a million: 0.8 that it shares no stretch of 3 among the first 40
+values of its union, 0.3 that too many of its bits differ, and under 0.01 that its
+estimate is too low. The chance falls quickly with more similarity; sets of up to 40
+shingles can't miss.
 """
 
 from __future__ import annotations
@@ -43,8 +45,8 @@ WORTHWHILE = 20
 LONG_LIST, CHUNK = 48, 1024
 #: Distinct shingles of a block compared at a time.
 COLUMNS = 8192
-#: Estimated similarity below which a pair isn't compared: four standard errors under the threshold.
-ESTIMATE_FROM = 0.55
+#: Estimated similarity below which a pair isn't compared: six standard errors under the threshold.
+ESTIMATE_FROM = 0.4
 #: Most ids sent to every executor; more are joined by a shuffle.
 FEW_IDS = 2_000_000
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.mixing import mix, mixed_documents
-from sluice.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from sluice.llm.near_duplicates import estimate, near_duplicate_groups, shingles, without_near_duplicates
 from sluice.llm.page_text import with_main_text
 from sluice.llm.perplexity import accepted_documents, judge
 from sluice.llm.pieces import PieceModel, piece_model_file, with_decoded_text, with_piece_ids
@@ -98,6 +98,14 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, size):
         assert sorted(r[0] for r in without_near_duplicates(docs).select("doc_id").collect()) == sorted(set(group))
 
 
+def test_near_duplicates_with_a_low_estimate_are_linked(spark):
+    # The second text lacks the 20 words that come first in the sketch, so only half of the sketches is shared.
+    every = sorted((f"word{i}" for i in range(200)), key=lambda w: shingles(w, 1)[0])
+    texts = [" ".join(every), " ".join(every[20:])]
+    assert estimate(*(shingles(t, 1) for t in texts)) == 0.5
+    assert {r["component_id"] for r in near_duplicate_groups(documents(spark, texts), words=1).collect()} == {0}
+
+
 def test_the_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, rng.randrange(1, 80)), "en", rng.choice(["a", "b", "c", "c", "c", None]), 0) for i in range(400)]
