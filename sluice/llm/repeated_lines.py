@@ -32,6 +32,8 @@ BITS_PER_LINE, MOST_BITS = 16, 1 << 28
 SEGMENT, FAN = 1 << 20, 32
 #: Hashes that a task holds before it counts them together.
 HELD = 1 << 22
+#: Tasks that share the documents of one line, as a third of all may hold it.
+SHARES = 16
 
 _BLANKS = " \t\n\v\f\r"
 
@@ -159,7 +161,8 @@ def repeated_lines(docs: DataFrame, *, min_docs: int = MIN_DOCS, min_length: int
     held = docs.select("doc_id", "text").mapInPandas(suspects, "doc_id long, line binary").distinct()
     held = stored(held, "line-suspects")
     often = held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_docs)
-    return held.join(often.drop("n"), "line")
+    often = often.select("line", "first_doc", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    return held.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")).join(often, ["line", "share"]).drop("share")
 
 
 def without_repeated_lines(docs: DataFrame, *, min_docs: int = MIN_DOCS, min_length: int = MIN_LENGTH, keep_first: bool = False) -> DataFrame:
