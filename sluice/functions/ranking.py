@@ -38,3 +38,19 @@ def row_number_within(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def next_within(df: DataFrame, group: str, order: str, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the value of ``order`` in the group's next row, NULL for its last.
+
+    As above, a large group spans several range partitions. Where it does, the last row
+    of one takes the first value of the next, of which there is one row per partition.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    firsts = ranged.groupBy("_part").agg(F.min(F.struct(F.col(group).alias("g"), F.col(order).alias("o"))).alias("f"))
+    after = firsts.select("_part", F.lead("f").over(Window.orderBy("_part")).alias("_after"))
+    local = ranged.withColumn("_next", F.lead(order).over(Window.partitionBy("_part", group).orderBy(order)))
+    beyond = F.when(F.col("_after.g").eqNullSafe(F.col(group)), F.col("_after.o"))
+    return local.join(after, "_part").withColumn(name, F.coalesce("_next", beyond)).drop("_part", "_next", "_after")

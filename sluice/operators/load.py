@@ -4,11 +4,14 @@ Targets are catalog tables. :class:`Warehouse` maps a logical ``schema.table``
 to its physical name, so one deployment can keep environments apart with a
 database prefix while reports keep the logical names.
 
-Loading each file once (:func:`copy_into`) uses the target's own
-``_etl_source_file`` values as its load history, so rows and history are
-written by the same commit and emptying the target also resets it. Only the
-file list is anti-joined; files already loaded are never opened. One writer per
-target is assumed, as plain Parquet tables have no transactions.
+Loading each file once (:func:`copy_into`) keeps a record per loaded run beside the
+target's rows, so a load looks at new runs only and opens no old file. A run whose load
+was begun and not finished, or that another loader may have touched, is compared with
+the target's own ``_etl_source_file`` values and rows, and only what is missing is added.
+Replacing or emptying the target also resets its records. One writer per target is
+assumed, as plain Parquet tables have no transactions.
+
+Loads that replace rows write a new version of the target; see :mod:`sluice.operators.versions`.
 """
 
 from __future__ import annotations
@@ -18,14 +21,15 @@ import json
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from sluice import config
-from sluice.functions.paths import file_relative_to, raw_file_relative_to
 from sluice.operators.conform import ConstraintViolation, match_by_name, violation_columns, with_lineage
-from sluice.sources.stage import complete_runs, infer_staged_schema, table_prefix
+from sluice.operators.reconcile import row_fingerprint
+from sluice.operators.versions import State, drop_version, switch_to, write_version
+from sluice.sources.stage import complete_runs, count_data_files, file_system, infer_staged_schema, read_run, table_prefix
 from sluice.workspace import new_tag, new_workspace
 
 LINEAGE_FIELDS = [
@@ -62,6 +66,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, prefix: str = "", location: str | None = None, catalog: str = "spark_catalog"):
         self.spark, self.prefix, self.location, self.catalog = spark, prefix, location, catalog
+        self._made: set[str] = set()  # version folders of this run, which it may remove again
 
     def database(self, schema: str) -> str:
         return physical_name(f"{self.prefix}{schema}")
@@ -69,6 +74,10 @@ class Warehouse:
     def ident(self, schema: str, table: str) -> str:
         return f"{_q(self.catalog)}.{_q(self.database(schema))}.{_q(physical_name(table))}"
 
+    def local_ident(self, schema: str, table: str) -> str:
+        """The identifier without its catalog, which some statements don't take."""
+        return f"{_q(self.database(schema))}.{_q(physical_name(table))}"
+
     def ensure_namespace(self, schema: str) -> None:
         loc = f" LOCATION '{self.location.rstrip('/')}/{self.database(schema)}.db'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(self.catalog)}.{_q(self.database(schema))}{loc}")
@@ -88,19 +97,36 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(schema, table)}").collect()
         return next(r[1] for r in rows if r[0] == "Location")
 
-    def definition(self, schema: str, table: str) -> tuple[StructType, dict[str, str]]:
-        """The target's columns with their NOT NULL flags, and its declared char/varchar types."""
-        ident = self.ident(schema, table)
-        declared = {}
-        for r in self.spark.sql(f"DESCRIBE TABLE {ident}").collect():
-            if not r[0] or r[0].startswith("#"):
-                break
-            if r[1].startswith(("char(", "varchar(")):
-                declared[r[0]] = r[1]
-        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
-        not_null = set(json.loads(props.get(NOT_NULL_PROPERTY, "[]")))
-        fields = [StructField(f.name, f.dataType, f.name not in not_null) for f in self.read(schema, table).schema.fields]
-        return StructType(fields), declared
+    def new_folder(self, schema: str, table: str) -> str:
+        """An unused folder for a version of the target, under its database's folder."""
+        self.ensure_namespace(schema)
+        rows = self.spark.sql(f"DESCRIBE DATABASE {_q(self.catalog)}.{_q(self.database(schema))}").collect()
+        root = next(r[1] for r in rows if r[0] == "Location")
+        folder = f"{root.rstrip('/')}/{physical_name(table)}/version-{new_tag()}"
+        self._made.add(folder.rsplit("/", 1)[1])
+        return folder
+
+    def remove_folder(self, folder: str) -> None:
+        """Remove a version folder if this run made it; others stay."""
+        name = folder.rstrip("/").rsplit("/", 1)[1]
+        if name in self._made:
+            self._made.discard(name)
+            fs, path = file_system(self.spark, folder)
+            fs.delete(path, True)
+
+    def rename(self, schema: str, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.ident(schema, table)} RENAME TO {self.local_ident(schema, to)}")
+
+    def release(self, schema: str, table: str) -> None:
+        """Take a table's entry out of the catalog and keep its files.
+
+        A table whose files the catalog would delete is renamed to ``<table>__replaced_<id>`` instead.
+        """
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(schema, table)}").collect()
+        if any(r[0] == "Type" and r[1] == "EXTERNAL" for r in rows):
+            self.spark.sql(f"DROP TABLE {self.ident(schema, table)}")
+        else:
+            self.rename(schema, table, f"{physical_name(table)}__replaced_{new_tag()}")
 
     def describe(self, schema: str, table: str) -> DataFrame:
         """The target's columns: position, column_name, declared data_type and nullable.
@@ -109,21 +135,21 @@ class Warehouse:
         from the table property that records them, as Parquet tables do not keep them.
         """
         ident = self.ident(schema, table)
-        declared = {}
-        for r in self.spark.sql(f"DESCRIBE TABLE {ident}").collect():
-            if not r[0] or r[0].startswith("#"):
-                break
-            declared[r[0]] = r[1]
         props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
         not_null = set(json.loads(props.get(NOT_NULL_PROPERTY, "[]")))
         fields = self.read(schema, table).schema.fields
         out = [
-            (i + 1, f.name, declared.get(f.name, f.dataType.simpleString()), f.name not in not_null)
+            (i + 1, f.name, declared_type(f), f.name not in not_null)
             for i, f in enumerate(fields)
         ]
         return self.spark.createDataFrame(out, "position int, column_name string, data_type string, nullable boolean")
 
 
+def declared_type(column: StructField) -> str:
+    """A table column's type as declared: Spark keeps char(n) and varchar(n) beside the column."""
+    return column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", column.dataType.simpleString())
+
+
 def ddl_columns(schema: StructType, declared: dict[str, str] | None = None) -> str:
     """Column list for CREATE TABLE; ``declared`` overrides a column's type text (char(n), varchar(n)).
 
@@ -133,11 +159,14 @@ def ddl_columns(schema: StructType, declared: dict[str, str] | None = None) -> s
     return ", ".join(f"{_q(f.name)} {declared.get(f.name, f.dataType.simpleString())}" for f in schema.fields)
 
 
-def create_table(wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str] | None = None) -> None:
+def create_table(wh: Warehouse, schema: str, table: str, columns: StructType, declared: dict[str, str] | None = None,
+                 folder: str | None = None) -> None:
+    """Create an empty target, or one over the Parquet files of ``folder``. Dropping it keeps its files."""
     wh.ensure_namespace(schema)
+    folder = folder or wh.new_folder(schema, table)
     not_null = json.dumps([f.name for f in columns.fields if not f.nullable]).replace("'", "\\'")
     wh.spark.sql(
-        f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet "
+        f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet LOCATION '{folder}' "
         f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{not_null}')"
     )
 
@@ -176,87 +205,61 @@ class LoadResult:
     files_loaded: int
 
 
-def staged_files(spark: SparkSession, root: str, schema: str, table: str) -> DataFrame:
-    """Data files of the table's complete runs: ``path`` (absolute) and ``file`` (relative to root)."""
-    runs = complete_runs(spark, table_prefix(root, schema, table))
-    if not runs:
-        return spark.createDataFrame([], "path string, file string")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load([glob_escape(r.path) for r in runs])
-        .select("path")
-    )
-    return listing.select("path", raw_file_relative_to(F.col("path"), root).alias("file"))
+def lacking_rows(fresh: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of ``fresh`` that ``held`` lacks, repeats counted.
+
+    Rows are told apart by a 96-bit hash of all columns but the load time, so columns of
+    any type take part.
+    """
+    names = [c for c in fresh.columns if c != config.LOADED_TS_COL]
 
+    def hashed(df: DataFrame) -> DataFrame:
+        a, b = row_fingerprint(df, names)
+        return df.select(F.struct("*").alias("row"), a.alias("a"), b.alias("b"))
 
-def loaded_files(wh: Warehouse, schema: str, table: str, current: DataFrame | None = None) -> DataFrame:
-    """Distinct staged files already in the target, from its lineage column.
+    counts = hashed(held).groupBy("a", "b").agg(F.count("*").alias("held"))
+    numbered = hashed(fresh).withColumn("n", F.row_number().over(Window.partitionBy("a", "b").orderBy("a")))
+    return numbered.join(counts, ["a", "b"], "left").where(F.col("n") > F.coalesce("held", F.lit(0))).select("row.*")
 
-    ``current`` is the target as already read, to spare another file listing.
-    """
-    t = current if current is not None else wh.read(schema, table)
-    if config.SOURCE_FILE_COL not in t.columns:
-        return wh.spark.createDataFrame([], "file string")
-    return t.select(F.col(config.SOURCE_FILE_COL).alias("file")).where(F.col("file").isNotNull()).distinct()
 
+def loads_of_others(marks: set[str], prefix: str) -> bool:
+    """Whether loads other than those whose records start with ``prefix`` have added rows to the target."""
+    return not marks or any(not m.startswith(prefix) for m in marks)
 
-def _missing_rows(wh: Warehouse, root: str, current: DataFrame, paths: dict[str, str]) -> list[DataFrame]:
-    """Rows of files that the target holds in part, as a load that was cut short leaves them.
 
-    ``paths`` maps the loaded files' names to where they are staged. Files whose row
-    count is met are complete. Of the others, the rows that the target lacks are
-    returned, repeats counted.
-    """
-    spark, source_file = wh.spark, config.SOURCE_FILE_COL
-    if not paths:
-        return []
-    held = current.where(F.col(source_file).isin(list(paths))).groupBy(source_file).agg(F.count(F.lit(1)).alias("held"))
-    staged = spark.read.schema("_none int").parquet(*[glob_escape(p) for p in paths.values()])
-    staged = staged.select(file_relative_to(F.col("_metadata.file_path"), root).alias(source_file)).groupBy(source_file).agg(F.count(F.lit(1)).alias("staged"))
-    partial = [r[0] for r in staged.join(held, source_file).where("staged > held").select(source_file).collect()]
-    out = []
-    for name in partial:
-        rows = match_by_name(with_lineage(spark.read.parquet(glob_escape(paths[name])), root), current.schema)
-        data = [c for c in rows.columns if c != config.LOADED_TS_COL]
-        have = current.where(F.col(source_file) == name)
-        lacking = rows.select(data).exceptAll(have.select(data)).withColumn(config.LOADED_TS_COL, F.current_timestamp())
-        out.append(lacking.select(rows.columns))
-    return out
-
-
-def copy_into(wh: Warehouse, root: str, schema: str, table: str) -> LoadResult:
-    """Append the rows of staged files not yet loaded into the target, matched by name, with lineage.
+def copy_into(wh: Warehouse, root: str, schema: str, table: str, evolve: bool = False) -> LoadResult:
+    """Append the rows of staged runs not yet loaded into the target, matched by name, with lineage.
 
     Inserts only; nothing is updated, deleted or deduplicated. Runs without
-    ``_SUCCESS`` are skipped. A file of which the target holds only some rows, since
-    a load was cut short, is completed. Files of one run share a schema and are read
-    together; runs are read separately and unioned, so drifted runs each match
-    by their own column names.
+    ``_SUCCESS`` are skipped. Each run is matched by its own column names and committed
+    on its own, with a record of its files and rows beside the target's. A run whose load
+    was cut short is completed: of its files only the rows that the target lacks are added.
+    With ``evolve`` the target first gains the columns and wider types of each run.
     """
-    spark = wh.spark
-    current = wh.read(schema, table)
-    found = staged_files(spark, root, schema, table).join(loaded_files(wh, schema, table, current).withColumn("loaded", F.lit(True)), "file", "left")
-    found = found.select("path", "file", F.col("loaded").isNotNull()).collect()
-    paths = [r[0] for r in found if not r[2]]
-    completing = _missing_rows(wh, root, current, {r[1]: r[0] for r in found if r[2]})
-    if not paths and not completing:
-        return LoadResult(schema, table, 0, 0)
-    target = current.schema
-    by_run: dict[str, list[str]] = {}
-    for p in paths:
-        by_run.setdefault(p.rsplit("/", 1)[0], []).append(p)
-    parts = completing
-    n_files = len(paths) + len(completing)
-    for _, files in sorted(by_run.items()):
-        scan = spark.read.parquet(*[glob_escape(f) for f in files])
-        parts.append(match_by_name(with_lineage(scan, root), target))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    obs = Observation(f"copy_{new_tag()}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
-    return LoadResult(schema, table, int(obs.get["rows"]), n_files)
+    from sluice.operators.evolve import evolve_target
+
+    state = State(wh.spark, wh.table_location(schema, table))
+    marks = state.names()
+    runs = [r for r in complete_runs(wh.spark, table_prefix(root, schema, table)) if f"{r.run_id}.loaded" not in marks]
+    appended = files = 0
+    current = wh.read(schema, table) if runs else None
+    unknown = runs and loads_of_others(marks, "run_") and not current.isEmpty()
+    for run in runs:
+        n_files = count_data_files(wh.spark, run.path)
+        rows = 0
+        if n_files:
+            staged = read_run(wh.spark, run.path)
+            if evolve and evolve_target(wh, schema, table, staged.schema):
+                current = wh.read(schema, table)
+            fresh = match_by_name(with_lineage(staged, root), current.schema)
+            if unknown or f"{run.run_id}.started" in marks:
+                mine = F.col(config.SOURCE_FILE_COL).startswith(f"{schema}/tables/{table}/{run.run_id}/")
+                fresh = lacking_rows(fresh, current.where(mine))
+            state.put(f"{run.run_id}.started", {})
+            rows = insert_rows(wh, schema, table, fresh)
+        state.put(f"{run.run_id}.loaded", {"files": n_files, "rows": rows})
+        appended, files = appended + rows, files + (n_files if rows else 0)
+    return LoadResult(schema, table, appended, files)
 
 
 def replace_table(
@@ -265,47 +268,25 @@ def replace_table(
 ) -> int:
     """Replace the target with a table of the given columns holding ``rows``; returns rows written.
 
-    The namespace is created first. The new table is built and filled under a
-    temporary name; only then does it take the target's name, and the previous
-    table is kept beside it as ``<table>__replaced_<id>`` (nothing is deleted;
-    drop old versions when no longer needed). A failed load leaves the target
-    as it was. With ``batch_rows`` the rows go in by position in batches, at
-    most one batch per committed file. A table with no columns is skipped (0).
+    The namespace is created first. The rows are written to a new version, which the
+    target takes over once it is complete, so a failed load leaves the target as it was.
+    With ``batch_rows`` the rows go in by position in batches, at most one batch per
+    committed file. A table with no columns is skipped (0).
     """
     if not columns.fields:
         return 0
     wh.ensure_namespace(schema)
-    staging = f"{physical_name(table)}__new_{new_tag()}"
-    create_table(wh, schema, staging, columns, declared)
-    try:
-        if batch_rows:
-            written = _append_batches(wh, schema, staging, rows, batch_rows)
-        else:
-            written = insert_rows(wh, schema, staging, rows)
-    except Exception:
-        wh.spark.sql(f"DROP TABLE IF EXISTS {wh.ident(schema, staging)}")
-        raise
-    db = _q(wh.database(schema))
-    if wh.exists(schema, table):
-        aside = f"{physical_name(table)}__replaced_{new_tag()}"
-        wh.spark.sql(f"ALTER TABLE {wh.ident(schema, table)} RENAME TO {db}.{_q(aside)}")
-    wh.spark.sql(f"ALTER TABLE {wh.ident(schema, staging)} RENAME TO {db}.{_q(physical_name(table))}")
-    return written
+    if batch_rows:
+        rows = rows.toDF(*[f.name for f in columns.fields])
+    version = write_version(wh, schema, table, rows, columns, declared, batch_rows=batch_rows)
+    switch_to(wh, schema, table, version, keep_definition=False)
+    return version.rows
 
 
-def replaced_versions(wh: Warehouse, schema: str, table: str) -> list[str]:
-    """Names of the previous versions kept beside a target by :func:`replace_table`.
-
-    Nothing is dropped here; the operator decides which versions to remove.
-    """
-    stem = f"{physical_name(table)}__replaced_"
-    return sorted(t.name for t in wh.spark.catalog.listTables(wh.database(schema)) if t.name.startswith(stem))
-
-
-def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame, overwrite: bool = False) -> int:
+def insert_rows(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
     """Positional insert into an existing target, counting rows during the write."""
     obs = Observation(f"insert_{new_tag()}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table), overwrite=overwrite)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
     return int(obs.get["rows"])
 
 
@@ -313,15 +294,25 @@ def overwrite_load(wh: Warehouse, schema: str, table: str, rows: DataFrame, trun
     """Replace all rows of the target with ``rows``.
 
     With ``truncate`` the table stays as defined: types, NOT NULL flags, partitioning,
-    comment and properties. The rows are computed into the shared folder first, so
-    a query that fails leaves the old rows in place, and may read the target.
-    Without ``truncate`` a new table of the rows' schema is swapped in.
+    comment and properties. The rows become a new version first, so a query that fails
+    leaves the old rows in place, and may read the target. A partitioned target is
+    overwritten in place, whole, from a copy of the rows. Without ``truncate`` the table
+    takes over the rows' columns.
     """
-    if truncate:
+    if not truncate:
+        return replace_table(wh, schema, table, rows.schema, {}, rows)
+    if any(c.isPartition for c in wh.spark.catalog.listColumns(wh.ident(schema, table))):
         ready = f"{new_workspace(wh.spark, 'overwrite')}/{new_tag()}"
         rows.write.parquet(ready)
-        return insert_rows(wh, schema, table, wh.spark.read.schema(rows.schema).parquet(ready), overwrite=True)
-    return replace_table(wh, schema, table, rows.schema, {}, rows)
+        # A session of its own, as only the session's setting says whether other partitions go too.
+        whole = wh.spark.newSession()
+        whole.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        copy = whole.read.schema(rows.schema).parquet(ready)
+        copy.write.insertInto(wh.ident(schema, table), overwrite=True)
+        return copy.count()
+    version = write_version(wh, schema, table, rows)
+    switch_to(wh, schema, table, version)
+    return version.rows
 
 
 def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
@@ -332,20 +323,23 @@ def append_load(wh: Warehouse, schema: str, table: str, rows: DataFrame) -> int:
 def load_checked(wh: Warehouse, schema: str, table: str, rows: DataFrame, plan: list[dict]) -> dict[str, tuple[int, int]]:
     """Append rows that keep the declared NOT NULL flags and lengths: all of them or none.
 
-    The rows are first written to the shared folder, and the same pass counts each
-    column's violations (nulls, too long). If there are any, the load fails with a
+    The rows are first written beside the target, and the same pass counts each column's
+    violations (nulls, too long). If there are any, the load fails with a
     :class:`ConstraintViolation` that holds the counts, and the target stays as it was.
+    An empty target takes the written rows over; one with rows gets them appended.
     """
     checks = violation_columns(rows, plan)
-    obs = Observation(f"checked_{new_tag()}")
-    ready = f"{new_workspace(wh.spark, 'checked')}/{new_tag()}"
     metrics = [m for i, (_, nulls, longs) in enumerate(checks) for m in (nulls.alias(f"n{i}"), longs.alias(f"l{i}"))]
-    rows.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(ready)
-    found = obs.get
-    counts = {name: (int(found[f"n{i}"]), int(found[f"l{i}"])) for i, (name, _, _) in enumerate(checks)}
+    version = write_version(wh, schema, table, rows, metrics=metrics)
+    counts = {name: (int(version.observed[f"n{i}"]), int(version.observed[f"l{i}"])) for i, (name, _, _) in enumerate(checks)}
     if any(a or b for a, b in counts.values()):
+        drop_version(wh, schema, version)
         raise ConstraintViolation(f"{schema}.{table}", counts)
-    append_load(wh, schema, table, wh.spark.read.schema(rows.schema).parquet(ready))
+    if wh.read(schema, table).isEmpty():
+        switch_to(wh, schema, table, version)
+    else:
+        append_load(wh, schema, table, wh.read(schema, version.table))
+        drop_version(wh, schema, version)
     return counts
 
 

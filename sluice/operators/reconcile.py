@@ -32,15 +32,21 @@ def _fingerprint_text(rows: Column, s64: Column, s32: Column) -> Column:
     return F.concat_ws(":", rows.cast("string"), s64.cast("string"), s32.cast("string"))
 
 
-def table_fingerprint(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: ``rows`` and ``fingerprint``, independent of row order."""
+def fingerprint_columns(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Aggregates that make up a table's fingerprint: ``rows``, and the sums ``s64`` and ``s32`` of its row hashes."""
     h64, h32 = row_fingerprint(df, columns)
     wide = "decimal(38,0)"
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(h64.cast(wide)), F.lit(0).cast(wide)).alias("_s64"),
-        F.coalesce(F.sum(h32.cast(wide)), F.lit(0).cast(wide)).alias("_s32"),
-    ).select("rows", _fingerprint_text(F.col("rows"), F.col("_s64"), F.col("_s32")).alias("fingerprint"))
+    return {
+        "rows": F.count(F.lit(1)),
+        "s64": F.coalesce(F.sum(h64.cast(wide)), F.lit(0).cast(wide)),
+        "s32": F.coalesce(F.sum(h32.cast(wide)), F.lit(0).cast(wide)),
+    }
+
+
+def table_fingerprint(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: ``rows`` and ``fingerprint``, independent of row order."""
+    parts = df.agg(*[c.alias(f"_{n}") for n, c in fingerprint_columns(df, columns).items()])
+    return parts.select(F.col("_rows").alias("rows"), _fingerprint_text(F.col("_rows"), F.col("_s64"), F.col("_s32")).alias("fingerprint"))
 
 
 def _tagged(src: DataFrame, tgt: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -13,13 +13,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import config
 from sluice.workspace import new_tag
 from sluice.functions.hashing import hashable_columns
-from sluice.sources.stage import count_data_files, move, path_exists, table_prefix
+from sluice.operators.reconcile import fingerprint_columns, table_fingerprint
+from sluice.operators.versions import State
+from sluice.sources.stage import count_data_files, move, path_exists, read_run, table_prefix
+
+
+#: Record of a run's fingerprint.
+FINGERPRINT = "fingerprint"
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -63,6 +69,7 @@ class StagedRun:
     path: str
     rows: int
     files: int
+    fingerprint: str
 
 
 def write_run_snapshot(
@@ -76,19 +83,31 @@ def write_run_snapshot(
 ) -> StagedRun:
     """Stage ``df`` as ``<root>/<schema>/tables/<table>/<run_id>/``; refuse an existing run.
 
-    Rows are counted by an observation on the write itself, after the sort, so
-    the source is read once.
+    Rows are counted and fingerprinted by an observation on the write itself, after the
+    sort, so the source is read once. The fingerprint is kept with the run, to tell later
+    whether the source has changed since.
     """
     path = f"{table_prefix(root, schema, table)}/{run_id}"
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"run folder exists: {path}")
     staged = order_by_first_column(df) if sort and df.columns else df
     obs = Observation(f"staged_{new_tag()}")
-    staged = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
+    staged = staged.observe(obs, *[c.alias(n) for n, c in fingerprint_columns(staged, staged.columns).items()])
     _sized_writer(staged, max_rows).mode("errorifexists").parquet(path)
-    rows = int(obs.get["rows"])
+    found = obs.get
+    fingerprint = f"{found['rows']}:{found['s64']}:{found['s32']}"
+    State(df.sparkSession, path).put(FINGERPRINT, {"fingerprint": fingerprint})
     files = count_data_files(df.sparkSession, path)
-    return StagedRun(schema, table, run_id, path, rows, files)
+    return StagedRun(schema, table, run_id, path, int(found["rows"]), files, fingerprint)
+
+
+def staged_fingerprint(spark: SparkSession, run_path: str) -> str:
+    """The fingerprint of a run's rows, from its record or else from its files."""
+    known = State(spark, run_path).get(FINGERPRINT)
+    if known:
+        return known["fingerprint"]
+    rows = read_run(spark, run_path)
+    return table_fingerprint(rows, rows.columns).first()["fingerprint"]
 
 
 def write_dated_snapshot(df: DataFrame, root: str, schema: str, table: str, ds: str | dt.date) -> str:

@@ -137,7 +137,7 @@ def _hr_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_replicate_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "replicate-direct")
     src = attach_source(spark, tables_dir, HR_LAYOUT)
-    return rp.replicate_direct(src, _hr_columns(spark, tables_dir), new_warehouse(spark, ws), ws, "employees")
+    return rp.replicate_direct(src, _hr_columns(spark, tables_dir), new_warehouse(spark, ws), "employees")
 
 
 def run_replicate_rowwise(spark: SparkSession, tables_dir: str) -> DataFrame:

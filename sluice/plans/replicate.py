@@ -37,13 +37,12 @@ from sluice.operators.load import (
     Warehouse,
     add_lineage_columns,
     append_load,
-    overwrite_load,
     batch_size_for,
     copy_into,
     create_table_from_files,
-    replace_table,
 )
 from sluice.operators.sinks import new_run_id, write_run_snapshot
+from sluice.operators.versions import drop_version, switch_to, write_version
 from sluice.plans.parallel import DEFAULT_TABLES_IN_FLIGHT, for_each_table
 from sluice.sources.catalog import INTEGER_TYPES, base_tables, select_table_pairs, select_tables
 from sluice.sources.databases import snapshot_rows
@@ -76,11 +75,14 @@ def stage_tables(source, root: str, run_id: str | None = None, include=None, exc
     return spark.createDataFrame(for_each_table(stage, discover(source, include, exclude), in_flight), STAGED_SCHEMA)
 
 
-def load_staged_table(wh: Warehouse, root: str, schema: str, table: str) -> int:
-    """Create the target when absent, add lineage columns when missing, load new files; rows appended."""
+def load_staged_table(wh: Warehouse, root: str, schema: str, table: str, evolve: bool = False) -> int:
+    """Create the target when absent, add lineage columns when missing, load new files; rows appended.
+
+    With ``evolve`` the target's columns follow those of the staged runs.
+    """
     create_table_from_files(wh, root, schema, table)
     add_lineage_columns(wh, schema, table)
-    return copy_into(wh, root, schema, table).rows_appended
+    return copy_into(wh, root, schema, table, evolve).rows_appended
 
 
 def load_staged_tables(wh: Warehouse, root: str, tables: list[tuple[str, str]],
@@ -132,18 +134,35 @@ def _declared_types(plan: list[dict]) -> dict[str, str]:
     return {p["name"]: p["type"] for p in plan if p["type"].startswith(("char(", "varchar("))}
 
 
-def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str, schema: str,
+def _checked_version(wh: Warehouse, schema: str, table: str, aligned: DataFrame, plan: list[dict], keep: bool,
+                     batch_rows: int | None = None):
+    """Write a source's rows as a new version of the target, counting broken constraints in the same pass.
+
+    Violations are counted on the source's own values, before the cast turns invalid
+    JSON into NULL. Returns the version and the number of violations.
+    """
+    checks = violation_columns(aligned, plan)
+    metrics = [(nulls + longs).alias(f"v{i}") for i, (_, nulls, longs) in enumerate(checks)]
+    # The values are counted below the cast, the written rows above it.
+    counted = Observation(f"checked_{new_tag()}")
+    typed = cast_to_target_types(aligned.observe(counted, *metrics), plan)
+    definition = (None, None) if keep else (target_struct(plan), _declared_types(plan))
+    version = write_version(wh, schema, table, typed, *definition, metrics=[], batch_rows=batch_rows)
+    return version, sum(int(v) for v in counted.get.values())
+
+
+def replicate_direct(source, columns: DataFrame, wh: Warehouse, schema: str,
                      target_schema: str | None = None, include=None, exclude=None, mode: str = "overwrite",
                      num_partitions: int = config.DEFAULT_NUM_PARTITIONS,
                      fetchsize: int = config.DEFAULT_FETCH_SIZE, in_flight: int = DEFAULT_TABLES_IN_FLIGHT) -> DataFrame:
     """Copy every base table of ``schema`` into typed targets, one validated write per table.
 
     Each table is read in up to ``num_partitions`` key ranges, cast to its
-    mapped types and written once to a staging folder while its NOT NULL and
-    length violations are counted by an observation. A table with violations
-    is rejected and its target left as it was; otherwise the target is replaced
-    (``overwrite``), emptied and refilled as it is defined (``truncate``), or
-    appended to (``append``) from the staged rows.
+    mapped types and written once, as a new version of its target, while its NOT NULL
+    and length violations are counted by an observation. A table with violations
+    is rejected and its target left as it was; otherwise the target takes the new
+    version over, with the mapped columns (``overwrite``) or as it is defined
+    (``truncate``), or gets its rows appended (``append``).
     """
     spark = source.spark
     target_schema = target_schema or schema
@@ -158,27 +177,19 @@ def replicate_direct(source, columns: DataFrame, wh: Warehouse, workspace: str,
             return None
         types = {r[0]: r[1] for r in tcols.select("column_name", "data_type").collect()}
         split = split_column_from_catalog(plan, types)
-        raw = source.read_table(schema, table, split, num_partitions, fetchsize)
-        aligned = align_columns(raw, [p["name"] for p in plan])
-        checks = violation_columns(aligned, plan)  # before the cast, which turns invalid JSON to NULL
-        obs = Observation(f"direct_{new_tag()}")
-        aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"), *[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)])
-        typed = cast_to_target_types(aligned, plan)
-        staged_path = f"{workspace.rstrip('/')}/direct/{target_schema}/{table}/{new_tag()}"
-        typed.write.mode("errorifexists").parquet(staged_path)
-        metrics = obs.get
-        violations = sum(int(metrics[f"v{i}"]) for i in range(len(checks)))
+        aligned = align_columns(source.read_table(schema, table, split, num_partitions, fetchsize), [p["name"] for p in plan])
+        keep = mode != "overwrite" and wh.exists(target_schema, table)
+        version, violations = _checked_version(wh, target_schema, table, aligned, plan, keep)
         logical = f"{target_schema}.{table}"
         if violations:
+            drop_version(wh, target_schema, version)
             return DirectResult(table, logical, "rejected", 0, violations, split)
-        staged = spark.read.schema(typed.schema).parquet(staged_path)
-        if mode == "append" and wh.exists(target_schema, table):
-            written = append_load(wh, target_schema, table, staged)
-        elif mode == "truncate" and wh.exists(target_schema, table):
-            written = overwrite_load(wh, target_schema, table, staged)
+        if keep and mode == "append":
+            append_load(wh, target_schema, table, wh.read(target_schema, version.table))
+            drop_version(wh, target_schema, version)
         else:
-            written = replace_table(wh, target_schema, table, target_struct(plan), _declared_types(plan), staged)
-        return DirectResult(table, logical, "loaded", written, 0, split)
+            switch_to(wh, target_schema, table, version, keep_definition=keep)
+        return DirectResult(table, logical, "loaded", version.rows, 0, split)
 
     results = [r for r in for_each_table(copy, sorted(tables), in_flight) if r is not None]
     return spark.createDataFrame(
@@ -205,12 +216,13 @@ def replicate_rowwise(source, columns: DataFrame, wh: Warehouse, schema: str, ex
             return None
         n_cols = len(plan)
         batch = batch_size_for(n_cols)
-        rows = cast_to_target_types(align_columns(source.table_scan(schema, table), [p["name"] for p in plan]), plan)
-        checks = violation_columns(rows, plan)
-        bad = rows.agg(*[(a + b).alias(f"v{i}") for i, (_, a, b) in enumerate(checks)]).first()
-        if any(int(v) for v in bad):
+        aligned = align_columns(source.table_scan(schema, table), [p["name"] for p in plan])
+        version, violations = _checked_version(wh, schema, table, aligned, plan, keep=False, batch_rows=batch)
+        if violations:
+            drop_version(wh, schema, version)
             return (table, n_cols, batch, "failed", None, None)
-        written = replace_table(wh, schema, table, target_struct(plan), _declared_types(plan), rows, batch_rows=batch)
+        switch_to(wh, schema, table, version, keep_definition=False)
+        written = version.rows
         return (table, n_cols, batch, "copied", written, math.ceil(written / batch))
 
     out = [r for r in for_each_table(copy, sorted(tables), in_flight) if r is not None]
@@ -312,7 +324,6 @@ def main(argv: list[str] | None = None) -> int:
     then defaults.
     """
     from sluice.sources.databases import JdbcSource
-    from sluice.workspace import new_workspace
 
     p, args = parse_args(argv)
     spark = SparkSession.builder.appName(f"sluice-replicate-{args.job}").getOrCreate()
@@ -333,8 +344,8 @@ def main(argv: list[str] | None = None) -> int:
     if not schema:
         p.error("schema is required for a direct copy")
     result = replicate_direct(
-        source, source.columns(), wh, new_workspace(spark, "direct"),
-        schema, setting(args, "target_schema"), names(setting(args, "include")), names(setting(args, "exclude")),
+        source, source.columns(), wh, schema,
+        setting(args, "target_schema"), names(setting(args, "include")), names(setting(args, "exclude")),
         setting(args, "mode", "overwrite"), int(setting(args, "num_partitions", config.DEFAULT_NUM_PARTITIONS)),
         int(setting(args, "fetchsize", config.DEFAULT_FETCH_SIZE)),
     )

@@ -25,20 +25,21 @@ def table_prefix(root: str, schema: str, table: str) -> str:
     return f"{root.rstrip('/')}/{schema}/tables/{table}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a folder, creating the destination's parent; fails rather than overwrite."""
-    fs, p = _fs(spark, src)
+    fs, p = file_system(spark, src)
     dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(dest.getParent())
     if fs.exists(dest) or not fs.rename(p, dest):
@@ -54,7 +55,7 @@ class Run:
 
 def list_runs(spark: SparkSession, prefix: str) -> list[Run]:
     """Run folders under a table prefix in run-id order, with their completeness."""
-    fs, p = _fs(spark, prefix)
+    fs, p = file_system(spark, prefix)
     if not fs.exists(p):
         return []
     names = sorted(
@@ -69,7 +70,7 @@ def list_runs(spark: SparkSession, prefix: str) -> list[Run]:
 
 def count_data_files(spark: SparkSession, run_path: str) -> int:
     """Parquet data files (not hidden, not markers) directly in a run folder, by one listing."""
-    fs, _ = _fs(spark, run_path)
+    fs, _ = file_system(spark, run_path)
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_path.rstrip("/") + "/*.parquet")
     return sum(1 for s in (fs.globStatus(pattern) or []) if not s.getPath().getName().startswith((".", "_")))
 

@@ -2,9 +2,9 @@
 
 A file stream over the stage feeds ``foreachBatch``, which conforms each
 micro-batch to the target by column name, stamps lineage and appends it. The
-stream's checkpoint records the files seen; each micro-batch also anti-joins
-its files with the target's own ``_etl_source_file`` values, so a batch that is
-replayed after a failure adds nothing twice. ``trigger(availableNow=True)``
+stream's checkpoint records the files seen, and a record beside the target's rows
+tells which batch was appended last, so a batch that is replayed after a failure
+adds only what is missing. ``trigger(availableNow=True)``
 processes everything present and stops, so the same job serves a schedule or a
 restart.
 
@@ -14,17 +14,19 @@ small list beside the checkpoint and loaded once their run completes.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice import config
 from sluice.functions.paths import file_relative_to, run_id_of
 from sluice.operators.conform import match_by_name
-from sluice.operators.load import Warehouse, glob_escape, loaded_files
+from sluice.operators.load import Warehouse, glob_escape, insert_rows, lacking_rows
+from sluice.operators.versions import State
 from sluice.sources.stage import path_exists
 from sluice.workspace import new_tag
 
@@ -46,20 +48,37 @@ def _stamp(stream: DataFrame, root: str) -> DataFrame:
 DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
 
 
-def _append_new(wh: Warehouse, schema: str, table: str, batch: DataFrame) -> int:
-    """Append the batch's rows from files the target does not hold yet; rows appended.
+class _Appender:
+    """Appends a stream's batches to a target, each row once.
 
-    Only the batch's own files are looked up in the target's lineage column, as
-    an ``IN`` filter pushed to the Parquet scan.
+    Before a batch is appended, a record of it is put beside the target's rows. If the
+    record is there already, the batch is a replay after a failure: then only the rows
+    that the target lacks are appended, also where a file is held in part. The same goes
+    for a stream's first start on a target that other loads have filled. All other
+    batches are appended without a look at the target.
     """
-    current = wh.read(schema, table)
-    target = current.schema
-    files = [r[0] for r in batch.select(config.SOURCE_FILE_COL).distinct().collect()]
-    loaded = loaded_files(wh, schema, table, current).where(F.col("file").isin(files))
-    fresh = batch.join(loaded.withColumnRenamed("file", config.SOURCE_FILE_COL), config.SOURCE_FILE_COL, "left_anti")
-    obs = Observation(f"stream_{new_tag()}")
-    match_by_name(fresh, target).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.ident(schema, table))
-    return int(obs.get["rows"])
+
+    def __init__(self, wh: Warehouse, schema: str, table: str, checkpoint: str):
+        self.wh, self.schema, self.table = wh, schema, table
+        self.state = State(wh.spark, wh.table_location(schema, table))
+        self.name = f"stream_{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}_"
+        marks = self.state.names()
+        self.first_start = not any(m.startswith(self.name) for m in marks) and not wh.read(schema, table).isEmpty()
+
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Append a batch; rows appended."""
+        current = self.wh.read(self.schema, self.table)
+        fresh = match_by_name(rows, current.schema)
+        known = self.state.get(f"{self.name}batch")
+        if self.first_start or (known and known["batch"] >= batch_id):
+            fresh = lacking_rows(fresh, current.join(rows.select(config.SOURCE_FILE_COL).distinct(), config.SOURCE_FILE_COL, "left_semi").select(current.columns))
+        self.state.put(f"{self.name}batch", {"batch": batch_id})
+        return insert_rows(self.wh, self.schema, self.table, fresh)
+
+    def complete(self, rows: DataFrame) -> int:
+        """Append what the target lacks of rows that may have been appended before."""
+        current = self.wh.read(self.schema, self.table)
+        return insert_rows(self.wh, self.schema, self.table, lacking_rows(match_by_name(rows, current.schema), current))
 
 
 def ingest_files(spark: SparkSession, source: str, file_schema: StructType, wh: Warehouse, schema: str, table: str,
@@ -75,9 +94,10 @@ def ingest_files(spark: SparkSession, source: str, file_schema: StructType, wh:
         reader = reader.option(k, v)
     stream = _stamp(reader.load(source), root)
     counts: list[int] = []
+    appender = _Appender(wh, schema, table, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts.append(_append_new(wh, schema, table, batch))
+        counts.append(appender.append(batch, batch_id))
 
     q = (
         stream.writeStream.foreachBatch(load)
@@ -103,6 +123,7 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
     stream = _stamp(reader.load(f"{prefix.rstrip('/')}/run_*"), root)
     stream = stream.withColumn("_abs_path", F.col("_metadata.file_path"))
     counts: list[int] = []
+    appender = _Appender(wh, schema, table, checkpoint)
 
     def complete(run_paths: list[str]) -> set[str]:
         return {p for p in run_paths if path_exists(spark, f"{p}/_SUCCESS")}
@@ -112,14 +133,16 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
             return 0
         # A batch that is repeated after a crash has listed its files before.
         held = spark.read.parquet(held_path).distinct()
-        held = held.join(loaded_files(wh, schema, table).withColumnRenamed("file", config.SOURCE_FILE_COL),
-                         config.SOURCE_FILE_COL, "left_anti").collect()
+        done = {f for m in appender.state.names() if m.startswith("released_") for f in appender.state.get(m)["files"]}
+        held = [r for r in held.collect() if r[config.SOURCE_FILE_COL] not in done]
         ready = complete(sorted({r["run_path"] for r in held}))
         paths = [r["path"] for r in held if r["run_path"] in ready]
         if not paths:
             return 0
         scan = spark.read.schema(file_schema).parquet(*[glob_escape(p) for p in paths])
-        return _append_new(wh, schema, table, _stamp(scan, root))
+        rows = appender.complete(_stamp(scan, root))
+        appender.state.put(f"released_{new_tag()}", {"files": [r[config.SOURCE_FILE_COL] for r in held if r["run_path"] in ready]})
+        return rows
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # File URIs carry %XX escapes; the file system is asked about the raw names.
@@ -134,7 +157,7 @@ def ingest_staged_runs(spark: SparkSession, prefix: str, file_schema: StructType
         ready_files = [f for f, path in by_uri.items() if runs[path] in ready]
         n = 0
         if ready_files:
-            n = _append_new(wh, schema, table, batch.where(F.col(config.SOURCE_FILE_COL).isin(ready_files)).drop("_abs_path"))
+            n = appender.append(batch.where(F.col(config.SOURCE_FILE_COL).isin(ready_files)).drop("_abs_path"), batch_id)
         counts.append(n + release_held())
 
     q = (

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sluice.operators.load import Warehouse, batch_insert, batch_size_for, create_table, replace_table
+from sluice.operators.load import Warehouse, append_load, batch_insert, batch_size_for, create_table, overwrite_load, replace_table
+from sluice.operators.versions import old_versions
 from sluice.plans.replicate import replicate_direct, replicate_rowwise
 from sluice.sources.databases import SparkCatalogSource
 from sluice.sources.stage import staged_json_scan
@@ -35,7 +36,7 @@ def test_rejected_table_leaves_target_as_it_was(spark, scratch):
     wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
     create_table(wh, db, "bad", spark.createDataFrame([], "id bigint, code string").schema)
     spark.createDataFrame([(7, "zz")], "id bigint, code string").write.insertInto(wh.ident(db, "bad"))
-    report = {r["table_name"]: r for r in replicate_direct(source, cols, wh, f"{scratch}/ws", db).collect()}
+    report = {r["table_name"]: r for r in replicate_direct(source, cols, wh, db).collect()}
     assert report["bad"]["status"] == "rejected" and report["bad"]["violations"] == 2
     assert [tuple(r) for r in wh.read(db, "bad").collect()] == [(7, "zz")]
     assert report["good"]["status"] == "loaded" and report["good"]["rows_written"] == 2
@@ -96,16 +97,43 @@ def test_failed_replacement_keeps_the_old_target(spark, scratch):
     assert [t.name for t in spark.catalog.listTables(wh.database("s"))] == ["t"]
 
 
-def test_replace_keeps_the_previous_version_aside(spark, scratch):
+def test_replacing_leaves_no_old_version_of_the_same_run(spark, scratch):
     wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
     first = spark.createDataFrame([(1, "a")], "id bigint, v string")
     second = spark.createDataFrame([(2, "b"), (3, "c")], "id bigint, v string")
     replace_table(wh, "s", "t", first.schema, {}, first)
     replace_table(wh, "s", "t", second.schema, {}, second)
     assert sorted(tuple(r) for r in wh.read("s", "t").collect()) == [(2, "b"), (3, "c")]
-    names = sorted(t.name for t in spark.catalog.listTables(wh.database("s")))
-    assert names[0] == "t" and len(names) == 2 and names[1].startswith("t__replaced_")
-    assert [tuple(r) for r in spark.table(f"{wh.database('s')}.{names[1]}").collect()] == [(1, "a")]
-    from sluice.operators.load import replaced_versions
+    assert [t.name for t in spark.catalog.listTables(wh.database("s"))] == ["t"] and old_versions(wh, "s", "t") == []
+    later = Warehouse(spark, prefix=wh.prefix, location=wh.location)  # another run, which made none of the folders
+    replace_table(later, "s", "t", first.schema, {}, first)
+    (old,) = old_versions(later, "s", "t")
+    assert sorted(tuple(r) for r in spark.read.parquet(old).collect()) == [(2, "b"), (3, "c")]
 
-    assert replaced_versions(wh, "s", "t") == [names[1]]
+
+def test_a_table_of_someone_else_is_kept_when_replaced(spark, scratch):
+    wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
+    wh.ensure_namespace("s")
+    rows = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    rows.write.saveAsTable(f"{wh.database('s')}.t")
+    replace_table(wh, "s", "t", rows.schema, {}, rows.limit(0))
+    aside = [t.name for t in spark.catalog.listTables(wh.database("s")) if t.name != "t"]
+    assert wh.read("s", "t").isEmpty() and spark.table(f"{wh.database('s')}.{aside[0]}").count() == 1
+
+
+def test_overwriting_replaces_all_rows_whatever_the_partition_mode(spark, scratch):
+    wh = Warehouse(spark, prefix=f"t{new_tag()}_", location=f"{scratch}/wh")
+    wh.ensure_namespace("s")
+    spark.sql(f"CREATE TABLE {wh.ident('s', 'parts')} (v int, p int) USING parquet PARTITIONED BY (p)")
+    rows = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "v int, p int")
+    create_table(wh, "s", "whole", rows.schema, {})
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for table in ("parts", "whole"):
+            append_load(wh, "s", table, rows)
+            assert overwrite_load(wh, "s", table, rows.limit(1)) == 1
+            assert wh.read("s", table).count() == 1
+            assert overwrite_load(wh, "s", table, wh.read("s", table).selectExpr("v + 1", "p")) == 1  # reads its own target
+            assert wh.read("s", table).first()["v"] == 2
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
