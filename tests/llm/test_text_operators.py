@@ -39,19 +39,16 @@ def test_pieces_decode_to_the_same_text(spark):
     assert with_piece_ids(documents(spark, []), model).count() == 0
 
 
-def test_the_segmentation_has_the_highest_score():
+def test_pieces_are_those_of_the_vocabularys_own_encoder():
     import sentencepiece
 
     model = PieceModel(piece_model_file())
-    reader = sentencepiece.SentencePieceProcessor(model_file=piece_model_file())
-    scores = {model.raw[i].decode(): reader.get_score(i) for i in range(259, len(model.raw))}
-    for text in ("hello", "stones", "running water"):
-        padded = " " + text
-        best = [0.0] + [-np.inf] * len(padded)
-        for end in range(1, len(padded) + 1):
-            for start in range(end):
-                best[end] = max(best[end], best[start] + scores.get(padded[start:end], -np.inf))
-        assert sum(reader.get_score(int(i)) for i in model.encode(text)) == best[-1]
+    own = sentencepiece.SentencePieceProcessor(model_file=piece_model_file())
+    rng = random.Random(4)
+    texts = [t for t in ODD if t and own.decode(own.encode(t)) == t and "▁" not in t] + ["hello world", "aaaaaaaaaaaaa", "日本 語x", "e" * 3000]
+    texts += ["".join(rng.choice("aeiourstnlhd  .,é'日") for _ in range(400)).strip() for _ in range(200)]
+    texts = [" ".join(t.split()) for t in texts]  # the vocabulary's normalizer would do the same
+    assert all(model.encode(t).tolist() == own.encode(t) for t in texts)
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
@@ -211,3 +208,50 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     captures = spark.createDataFrame(rows, "url string, day string, want boolean").withColumn("fetched_at", F.to_date("day"))
     got = with_list_verdict(captures.unionAll(captures), entries).collect()
     assert len(got) == 2 * len(rows) and all(r["blocked"] == r["want"] for r in got)
+
+
+#: Names that the operators use for columns of their own.
+CLASHES = ["_id", "_hash", "_copies", "_copy", "_url", "_at", "_host", "_of", "_slot", "_repeated", "_toxicity", "doc", "found", "n", "kept", "copies", "text_hash", "row", "chars", "site", "page", "slot"]
+
+
+def with_clashes(df):
+    return df.select("*", *[F.lit(f"own {c}").alias(c) for c in CLASHES])
+
+
+def untouched(df):
+    return df.where(" or ".join(f"{c} is null or {c} <> 'own {c}'" for c in CLASHES)).isEmpty()
+
+
+def test_stages_pass_columns_of_any_name_and_handle_repeated_rows(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 40 + i % 7) for i in range(60)]
+    docs = [(i, t, "en", "ab"[i % 2], 0) for i, t in enumerate([*texts, texts[0], None, ""])]
+    docs = with_clashes(spark.createDataFrame(docs + docs[:3] + docs[:1], SCHEMA))
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    judged = accepted_documents(docs, labels)
+    single = without_near_duplicates(docs)
+    mixed = mixed_documents(docs)
+    scored = with_toxicity(docs, train(["good text"], [0]))
+    coded = with_piece_ids(docs, piece_model_file())
+    for df in (judged, single, mixed, scored, coded):
+        assert df.columns[: len(docs.columns)] == docs.columns and untouched(df)
+    assert sorted(r["doc_id"] for r in single.select("doc_id").collect()) == [*range(60), 61, 62]
+    assert scored.count() == coded.count() == docs.count() == 67
+    # Repeated rows share their copies, so the mix has as many words as it was given.
+    given = mix(docs).groupBy().agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    assert sum(len((r["text"] or "").split()) for r in mixed.select("text").collect()) == given
+
+
+def test_captures_and_pages_keep_columns_of_any_name(spark):
+    pages = with_clashes(spark.createDataFrame([("http://a.b/c", "<p>some text</p>"), (None, None)], "url string, html string"))
+    pages = pages.withColumn("fetched_at", F.lit("2025-01-05").cast("date"))
+    entries = spark.createDataFrame([("a.b", "add", "2025-01-01")], "target string, action string, listed_at string").withColumn("listed_at", F.col("listed_at").cast("date"))
+    text, judged = with_main_text(pages), with_list_verdict(pages, entries)
+    assert untouched(text) and untouched(judged)
+    assert sorted(map(tuple, text.select("url", "text").collect()), key=str) == [("http://a.b/c", "some text"), (None, "")]
+    assert judged.where("blocked").count() == 1
+
+
+def test_long_words_with_swapped_parts_differ():
+    assert shingles("a" * 1024 + "b" * 1024, 5) != shingles("b" * 1024 + "a" * 1024, 5)
+    assert shingles("a" * 5000 + "b" * 1024, 5) != shingles("a" * 3976 + "b" * 1024 + "a" * 1024, 5)
