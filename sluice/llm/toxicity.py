@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import tee
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ TRAIN_DOCS = 5000
 TOXIC_FROM = 0.7
 #: Characters handled at a time, which bounds a task's memory for any text length.
 CHUNK = 1 << 20
+#: Words or passages that training works on at a time.
+BLOCK = 1 << 15
 
 #: Added to an n-gram's share of the training text, so that a rare one learns slowly.
 RARE = 0.1
@@ -122,37 +125,66 @@ def train(texts: Iterable[str | None], toxic: Iterable[int], *, dim: int = 8, ep
     with its most toxic passage only, a clean one with all. Without texts, or with
     one class only, the model returns the (smoothed) base rate.
 
-    Texts are held as word numbers and n-grams once per distinct word, so memory
-    follows the words of the texts and not their n-grams.
+    Texts are read once and held as word numbers, n-grams once per distinct word. Passages
+    and n-grams are worked through in blocks, so memory follows the number of words.
     """
     vocabulary: dict[str, int] = {}
-    numbers, sizes, labels, documents = [], [], [], []
-    for document, (text, label) in enumerate(zip(texts, toxic, strict=True)):
+    passages, labels, starts = [], [], []  # word numbers, -1 where a text's last passage is short
+    total = 0
+    for text, label in zip(texts, toxic, strict=True):
+        fresh = True
         for piece in _pieces(text or ""):
             found = [vocabulary.setdefault(w, len(vocabulary)) for w in _WORDS.findall(piece.lower())]
             if not found:
                 continue
-            numbers.append(np.array(found, np.int32))
-            k = -(-len(found) // PASSAGE)
-            sizes.append(np.minimum(PASSAGE, len(found) - PASSAGE * np.arange(k)))
-            labels.append(np.full(k, float(label), np.float32))
-            documents.append(np.full(k, document))
+            if fresh:
+                starts.append(total)
+                fresh = False
+            passages.append(np.array(found + [-1] * (-len(found) % PASSAGE), np.int32).reshape(-1, PASSAGE))
+            labels.append(np.full(len(passages[-1]), float(label), np.float32))
+            total += len(passages[-1])
     y = np.concatenate(labels) if labels else np.zeros(0, np.float32)
     base = (y.sum() + 0.5) / (len(y) + 1.0)
     bias = float(np.log(base / (1 - base)))
     if not len(y) or y.min() == y.max():
         return ToxicityModel(np.zeros(BUCKETS), bias)
-    number, size = np.concatenate(numbers), np.concatenate(sizes)
-    _, first, place = np.unique(np.concatenate(documents), return_index=True, return_inverse=True)
-    total = len(size)
-    owner, share = np.repeat(np.arange(total, dtype=np.int32), size), np.repeat((1.0 / size).astype(np.float32), size)
-    bucket, word, n_words = ngram_buckets(" ".join(vocabulary))
-    part = 1.0 / np.bincount(word, minlength=n_words)[word]
-    used, bucket = np.unique(bucket, return_inverse=True)
-
-    def per_ngram(per_passage: np.ndarray) -> np.ndarray:
+    numbers, first = np.concatenate(passages), np.array(starts)
+    size = (numbers >= 0).sum(axis=1)
+    del passages, labels
+    words = list(vocabulary)
+    n_words = len(words)
+    del vocabulary
+    ngrams, per_word_ngrams, frequent = [], np.ones(n_words + 1), np.zeros(BUCKETS, np.int64)
+    for at in range(0, n_words, BLOCK):  # a word's number within its block fits 16 bits
+        bucket, word, n = ngram_buckets(" ".join(words[at : at + BLOCK]))
+        ngrams.append((at, bucket, word.astype(np.uint16)))
+        per_word_ngrams[at : at + n] = np.maximum(np.bincount(word, minlength=n), 1)
+        frequent += np.bincount(bucket, minlength=BUCKETS)
+    del words
+    used = np.flatnonzero(frequent)
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    ngrams = [(at, place[bucket], word) for at, bucket, word in ngrams]
+    blocks = [slice(at, at + BLOCK) for at in range(0, total, BLOCK)]
+
+    def per_passage(per_ngram: np.ndarray) -> np.ndarray:
+        """The mean over a passage's words of the mean over their n-grams."""
+        per_word = np.zeros(n_words + 1)  # the last one stands for missing words
+        for at, bucket, word in ngrams:
+            sums = np.bincount(word, per_ngram[bucket])
+            per_word[at : at + len(sums)] = sums
+        per_word /= per_word_ngrams
+        return np.concatenate([per_word[numbers[b]].sum(axis=1) for b in blocks]) / size
+
+    def per_ngram(values: np.ndarray) -> np.ndarray:
         """What the passages' values add up to at each n-gram."""
-        return np.bincount(bucket, part * np.bincount(number, share * per_passage[owner], n_words)[word], len(used))
+        per_word, out = np.zeros(n_words + 1), np.zeros(len(used))
+        for b in blocks:
+            per_word += np.bincount(numbers[b].ravel() % (n_words + 1), np.repeat(values[b] / size[b], PASSAGE), n_words + 1)
+        per_word /= per_word_ngrams
+        for at, bucket, word in ngrams:
+            out += np.bincount(bucket, per_word[at:][word], len(used))
+        return out
 
     rng = np.random.default_rng(seed)
     e = np.zeros((len(used), dim))
@@ -162,16 +194,17 @@ def train(texts: Iterable[str | None], toxic: Iterable[int], *, dim: int = 8, ep
     damped = per_ngram(np.ones(total)) / 4 + RARE
     velocity = np.zeros_like(e)
     weight = np.ones(total)
+    lengths = np.diff(np.append(first, total))
     for epoch in range(epochs):
         direction = u[1] - u[0]  # with two classes only the difference of the softmax rows acts
-        per_word = np.bincount(word, part * (e @ direction)[bucket], n_words)
-        logit = np.bincount(owner, share * per_word[number], total) + b[1] - b[0]
+        logit = per_passage(e @ direction) + b[1] - b[0]
         if epoch >= epochs // 2:
-            best = logit == np.maximum.reduceat(logit, first)[place]
+            best = logit == np.repeat(np.maximum.reduceat(logit, first), lengths)
             weight = np.where(y == 0, 1.0, best * TOXIC_WEIGHT)
         error = weight * (1.0 / (1.0 + np.exp(-np.clip(logit, -50, 50))) - y)
         pull = per_ngram(error)
-        velocity = 0.8 * velocity - np.outer(pull / damped, direction / (direction @ direction))
+        velocity *= 0.8
+        velocity -= np.outer(pull / damped, direction / (direction @ direction))
         step = pull @ e / (total * (1.0 + np.abs(e).max() ** 2))
         e += velocity
         u += np.outer([1.0, -1.0], step)
@@ -188,19 +221,17 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, *, max_docs: int = TRAIN
     are skipped and a document labelled twice counts as toxic if either label does.
     At most ``max_docs`` documents are used, chosen by a hash of their id.
     """
-    spark = docs.sparkSession
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.max("toxic").cast("int").alias("label"))
+        .orderBy(F.xxhash64("id"), "id")
         .limit(max_docs)
-        .collect()
     )
-    picked = spark.createDataFrame([(r[0], int(r[1])) for r in chosen], "doc_id long, toxic int")
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").toPandas().drop_duplicates(["doc_id", "text"])
-    rows = rows.sort_values(["doc_id", "text"], na_position="first")
-    return train(rows["text"].where(rows["text"].notna(), None), rows["toxic"])
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+    rows = rows.select("id", "text", "label").distinct().orderBy("id", "text")
+    texts, toxic = tee(rows.toLocalIterator())  # one part at a time, so the texts are never held together
+    return train((r["text"] for r in texts), (r["label"] for r in toxic))
 
 
 def held_out(doc_id):
