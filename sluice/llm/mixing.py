@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import WORD, read_table, stored
+from sluice.llm.tables import matched, read_table, stored, WORD
 
 #: Weights given to the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -189,17 +189,21 @@ def _first_that_fit(fitting: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each row as often as it has copies, with its own columns."""
-    copies = mix(docs).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
-    names = docs.columns
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = keyed.doc_id.eqNullSafe(copies.doc_id) & (keyed["_hash"] == copies.text_hash)
-    return (
-        keyed.join(copies.withColumnRenamed("copies", "_copies"), same)
-        .where("_copies > 0")
-        .select(*[keyed[c] for c in names], F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
-        .select(names)
-    )
+    """The documents of the mix: each row as often as it has copies, with its own columns.
+
+    Columns may have any names. Rows that repeat a document share its copies: the first
+    ones get one more where they don't come out even. Texts without words, or null, stay.
+    """
+    copies = mix(docs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+    copies = stored(copies, "mix-found")
+    found = matched(docs, copies)
+    taken = found.where("found.n = 1").select("doc", F.col("found.copies").alias("copies"))
+    if not copies.where("n > 1").isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc.doc_id", "text_hash").orderBy(F.to_json("doc")))
+        repeated = found.where("found.n > 1").withColumn("place", place)
+        share = F.floor(F.col("found.copies") / F.col("found.n")) + (F.col("place") <= F.col("found.copies") % F.col("found.n")).cast("long")
+        taken = taken.unionByName(repeated.select("doc", share.alias("copies")))
+    return taken.where("copies > 0").select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.tables import read_table, stored
+from sluice.llm.tables import matched, read_table, stored
 
 #: Words in a shingle, and the similarity in percent from which documents are linked.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -74,7 +74,10 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     place = np.arange(len(raw)) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(raw)]])))
-    values = np.where(space, np.uint64(0), (raw.astype(np.uint64) + np.uint64(1)) * _POWERS[place % len(_POWERS)] + (place // len(_POWERS)).astype(np.uint64))
+    values = np.where(space, np.uint64(0), (raw.astype(np.uint64) + np.uint64(1)) * _POWERS[place % len(_POWERS)])
+    if place.max() >= len(_POWERS):  # each further block of a long word has its own odd factor
+        block = (place // len(_POWERS)).astype(np.uint64)
+        values *= np.where(block > 0, _mix(block) | np.uint64(1), np.uint64(1))
     word = _mix(np.add.reduceat(values, starts))
     n = min(words, len(word))
     h = word[: len(word) - n + 1]
@@ -311,10 +314,21 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percen
 
 
 def without_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents with one of every near-duplicate group, with all their columns."""
-    dropped = near_duplicate_groups(docs, words=words, percent=percent).where("not kept")
-    dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(dropped, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left_anti")
+    """The documents with one of every near-duplicate group, with all their columns.
+
+    The one with the smallest ``doc_id`` stays. Of rows that repeat it one stays, the first
+    by its other columns. Columns may have any names. Documents without words all stay,
+    but for repeated rows. Rows that share an id and not a text are told apart by their text.
+    """
+    groups = near_duplicate_groups(docs, words=words, percent=percent)
+    rows = groups.groupBy("doc_id", "text_hash").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    marked = stored(rows.where("not kept or n > 1"), "near-marked")
+    found = matched(docs, marked)
+    once = found.where("found is null").select("doc")
+    if not marked.where("kept").isEmpty():
+        repeated = found.where("found.kept").groupBy("doc.doc_id", "text_hash").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+        once = once.unionByName(repeated.select("doc"))
+    return once.select("doc.*")
 
 
 def run_near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -276,12 +276,12 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     def extract(htmls: pd.Series, slots: pd.Series, repeated: pd.Series) -> pd.Series:
         return pd.Series([article_text(*page) for page in zip(htmls, slots, repeated, strict=True)], dtype=object)
 
-    names = [c for c in pages.columns if c != column]
-    placed = pages.select(*names, host_of(F.col("url")).alias("_host"))
+    # The pages travel as one column, so none of their own names can clash.
+    placed = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
     sites = site_templates(pages.select("url", "html", host_of(F.col("url")).alias("host")))
-    sites = sites.select(F.col("host").alias("_of"), F.col("slot").alias("_slot"), F.col("repeated").alias("_repeated"))
-    joined = placed.join(stored(sites, "page-slots"), F.col("_host") == F.col("_of"), "left")
-    return joined.select(*names, extract("html", "_slot", "_repeated").alias(column))
+    joined = placed.join(stored(sites, "page-slots").withColumnRenamed("host", "site"), F.col("host") == F.col("site"), "left")
+    names = [F.col("page")[c].alias(c) for c in pages.columns if c.lower() != column.lower()]
+    return joined.select(*names, extract("page.html", "slot", "repeated").alias(column))
 
 
 def run_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import fold_of, read_table, stored
+from sluice.llm.tables import fold_of, matched, read_table, stored
 
 #: Characters in the longest n-gram.
 ORDER = 4
@@ -33,6 +33,8 @@ PRIOR_CHARS = 200
 FENCE = 6.0
 #: One fold in so many of the trusted texts sets the limits instead of training the model.
 HOLD_OUT = 5
+#: Most characters, on average, of the texts that a task scores together.
+BLOCK_CHARS = 1 << 25
 #: Trusted texts a language needs for limits of its own; others use those of all languages.
 ENOUGH = 30
 #: Most ids sent to every executor; more are joined by a shuffle.
@@ -173,7 +175,8 @@ def with_log_loss(docs: DataFrame, model: KneserNey) -> DataFrame:
     spark = docs.sparkSession
     occurring = docs.select("text").mapInPandas(_gram_counts, "gram string, n long").select("gram").distinct()
     known = stored(model.log_probabilities(occurring), "lm-log-p")
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-letters // BLOCK_CHARS))
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"), F.col("doc_id").cast("string"), "lang", F.xxhash64("text").alias("text_hash"), "text"
     ).repartition(blocks, "block")
@@ -247,9 +250,13 @@ def trusted_by_label(labels: DataFrame) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The documents that the quality limits accept, with all their columns."""
-    rejected = judge(docs, trusted_ids).where("not accepted").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(rejected, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left_anti")
+    """The documents that the quality limits accept, with all their columns.
+
+    Columns may have any names. Repeated rows stay or go together. Null and empty texts
+    are judged as an immediate end, and without trusted texts all documents stay.
+    """
+    rejected = judge(docs, trusted_ids).where("not accepted").select("doc_id", "text_hash", "accepted").distinct()
+    return matched(docs, rejected).where("found is null").select("doc.*")
 
 
 def run_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

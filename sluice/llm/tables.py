@@ -10,7 +10,7 @@ from sluice.workspace import new_workspace, read_table
 #: One word: a run of characters other than blank, tab, newline, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["WORD", "fold_of", "read_table", "stored"]
+__all__ = ["WORD", "fold_of", "matched", "read_table", "stored"]
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -24,3 +24,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """A fixed fold number per document: crc32 of the id's text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(folds)
+
+
+def matched(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents beside what was found for them, matched by ``doc_id`` and ``text_hash``.
+
+    Returns ``doc``, a document's columns as one value, so that none of their names can
+    clash with those of an operator, ``text_hash``, and ``found`` with the other columns of
+    ``found``, null where there is no match. Null ids match each other.
+    """
+    others = [c for c in found.columns if c not in ("doc_id", "text_hash")]
+    values = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.struct(*others).alias("found"))
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    return packed.join(values, same, "left").select("doc", "text_hash", "found")

@@ -52,6 +52,8 @@ def with_list_verdict(captures: DataFrame, entries: DataFrame) -> DataFrame:
     spans = stored(list_intervals(entries), "list-intervals")
     in_force = (F.col("_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))
     hits = asked.join(spans, "target").where(in_force).groupBy("_url", "_at").agg(F.max_by("target", F.struct(F.length("target"), "target")).alias("blocked_by"))
-    names = [c for c in captures.columns if c not in ("blocked", "blocked_by")]
-    joined = captures.join(hits, (captures.url == F.col("_url")) & (captures.fetched_at == F.col("_at")), "left")
-    return joined.select(*[captures[c] for c in names], F.col("blocked_by").isNotNull().alias("blocked"), hits.blocked_by)
+    # The captures travel as one column, so none of their own names can clash.
+    packed = captures.select(F.struct("*").alias("capture"))
+    joined = packed.join(hits, (F.col("capture.url") == F.col("_url")) & (F.col("capture.fetched_at") == F.col("_at")), "left")
+    names = [F.col("capture")[c].alias(c) for c in captures.columns if c.lower() not in ("blocked", "blocked_by")]
+    return joined.select(*names, F.col("blocked_by").isNotNull().alias("blocked"), "blocked_by")
