@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents its predecessor kept and the folder
 of tables, and returns documents with the same columns; the last one adds piece ids.
+
+Columns beyond ``doc_id``, ``text``, ``lang`` and ``source`` pass through whatever their
+names. Null and empty texts are no reason to drop a document. Rows that repeat a document
+are judged alike; the near-duplicate stage keeps one of them. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a toxic passage."""
     model = train_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    return with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).select(docs.columns)
+    scored = with_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
