@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,10 @@ BITS, MOST_DIFFERENT = 128, 32
 WORTHWHILE = 20
 #: Nodes in a list from which its pairs are compared as a block, and nodes on each side of a block.
 LONG_LIST, CHUNK = 48, 1024
-#: Distinct shingles of a block compared at a time.
-COLUMNS = 8192
+#: Shingles on each side of a block, on average, and distinct ones compared at a time.
+CHUNK_SHINGLES, COLUMNS = 1 << 21, 2048
+#: Sets passed on together.
+SETS = 256
 #: Estimated similarity below which a pair isn't compared: six standard errors under the threshold.
 ESTIMATE_FROM = 0.4
 #: Most ids sent to every executor; more are joined by a shuffle.
@@ -126,18 +129,12 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
     @F.pandas_udf("n_shingles long, set_a long, set_b long, low_bits long, high_bits long, sketch binary")
     def sign(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(t, words) for t in texts]
-        bits = np.array([range_bits(s) for s in sets], "int64").reshape(-1, 2)
-        return pd.DataFrame(
-            {
-                "n_shingles": np.array([len(s) for s in sets], "int64"),
-                "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view("int64"),
-                "set_b": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view("int64"),
-                "low_bits": bits[:, 0],
-                "high_bits": bits[:, 1],
-                "sketch": [s[:SKETCH].tobytes() for s in sets],
-            }
-        )
+        signs = []
+        for text in texts:  # whole sets are held one at a time
+            s = shingles(text, words)
+            sums = np.array([s.sum(dtype=np.uint64), _mix(s).sum(dtype=np.uint64)], np.uint64).view("int64")
+            signs.append((len(s), *sums.tolist(), *range_bits(s), s[:SKETCH].tobytes()))
+        return pd.DataFrame(signs, columns=["n_shingles", "set_a", "set_b", "low_bits", "high_bits", "sketch"])
 
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s"))
     return stored(signed.select("doc_id", "text_hash", "s.*").withColumn("row", F.monotonically_increasing_id()), "near-signatures")
@@ -183,7 +180,9 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame, words: int) -
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"row": frame["row"], "shingles": [shingles(t, words).tobytes() for t in frame["text"]]})
+            for at in range(0, len(frame), SETS):
+                part = frame.iloc[at : at + SETS]
+                yield pd.DataFrame({"row": part["row"], "shingles": [shingles(t, words).tobytes() for t in part["text"]]})
 
     return stored(texts.mapInPandas(whole, "row long, shingles binary").dropDuplicates(["row"]), "near-sets")
 
@@ -191,19 +190,19 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame, words: int) -
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # sets are read where they lie, without a copy of all pairs' sets
             linked = []
-            for x, y in zip(frame["x"], frame["y"], strict=True):
-                s, t = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                s, t = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = len(np.intersect1d(s, t, assume_unique=True))
                 linked.append(100 * both >= percent * (len(s) + len(t) - both))
-            yield frame.loc[linked, ["a", "b"]]
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b"
     )
-    return stored(both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long"), "near-links")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "near-links")
 
 
 def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
@@ -225,7 +224,9 @@ def _compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
     first = entries.groupBy("key").agg(F.min("row").alias("b"))
     families = connected_components(entries.select("key", F.col("row").alias("a")).join(first, "key").select("a", "b"))
     members = families.select("component", F.col("node").alias("row")).unionByName(families.select("component", F.col("component").alias("row")).distinct())
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    lengths = entries.groupBy("row").agg(F.max("n_shingles").alias("length"))
+    chunks = F.greatest(F.count("*") / CHUNK, F.sum("length") / CHUNK_SHINGLES)
+    sizes = members.join(lengths, "row").groupBy("component").agg(F.ceil(chunks).cast("int").alias("chunks"))
     dealt = members.join(sizes, "component").withColumn("chunk", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     dealt = dealt.select("component", "row", "chunk", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))

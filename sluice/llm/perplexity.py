@@ -33,6 +33,8 @@ PRIOR_CHARS = 200
 FENCE = 6.0
 #: One fold in so many of the trusted texts sets the limits instead of training the model.
 HOLD_OUT = 5
+#: N-grams that a task counts before it passes them on.
+MOST_HELD = 500_000
 #: Most characters, on average, of the texts that a task scores together.
 BLOCK_CHARS = 1 << 25
 #: Trusted texts a language needs for limits of its own; others use those of all languages.
@@ -86,20 +88,22 @@ def _distinct(run: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pre-aggregated counts of the n-grams of a task's texts."""
-    held: list[pd.Series] = []
+    held: dict[str, int] = {}
     for frame in frames:
         for strings, place, _ in _grams(frame["text"]):
-            held.append(pd.Series(np.bincount(place, minlength=len(strings)), index=strings))
-            if sum(map(len, held)) > 2_000_000:
-                held = [pd.concat(held).groupby(level=0).sum()]
-                if len(held[0]) > 1_000_000:
-                    yield _as_rows(held.pop())
-    if held:
-        yield _as_rows(pd.concat(held).groupby(level=0).sum())
-
-
-def _as_rows(counts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"gram": counts.index.astype(object), "n": counts.to_numpy()})
+            for gram, n in zip(strings.tolist(), np.bincount(place, minlength=len(strings)).tolist(), strict=True):
+                held[gram] = held.get(gram, 0) + n
+            if len(held) > MOST_HELD:
+                yield from _as_rows(held)
+                held = {}
+    yield from _as_rows(held)
+
+
+def _as_rows(counts: dict[str, int]) -> Iterator[pd.DataFrame]:
+    grams = list(counts)
+    for at in range(0, len(grams), 50_000):
+        part = grams[at : at + 50_000]
+        yield pd.DataFrame({"gram": part, "n": [counts[g] for g in part]})
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
