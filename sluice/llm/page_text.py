@@ -22,6 +22,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ ARTICLES = "articles"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|math|object)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z!?][^>]*+>",
     re.S | re.I,
@@ -55,6 +56,10 @@ _ASIDE_WORDS = set(
     " cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted recommended"
     " related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements whose name says what they hold; those that hold text themselves, such as paragraphs and headings, are named by their content.
+_CONTAINERS = set("div section span ul ol dl table nav header footer form menu".split())
+#: Levels of nesting that tell places apart; text further inside belongs to the last of them.
+DEEPEST = 100
 #: Elements that end a block of text.
 _BLOCK = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header"
@@ -86,7 +91,11 @@ def read_page(page: str | None, slot: str | None = None) -> tuple[Counter, list[
             blocks.append((path, buffer.copy()))
             buffer.clear()
 
-    for m in _TOKEN.finditer(page):
+    # After the last ">" no tag can end, and looking for one from every "<" would take long.
+    end = page.rfind(">") + 1
+    open_tags: Counter = Counter()
+    m = None
+    for m in _TOKEN.finditer(page, 0, end):
         if m.start() > at:
             buffer.append((aside, page[at : m.start()]))
         at = m.end()
@@ -98,33 +107,46 @@ def read_page(page: str | None, slot: str | None = None) -> tuple[Counter, list[
         if tag in _BLOCK:
             flush()
         if m[2]:
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if depth is not None:
-                _, path, aside = open_elements[depth]
-                del open_elements[depth:]
+            while open_tags[tag]:
+                name, path, aside = open_elements.pop()
+                open_tags[name] -= 1
+                if name == tag:
+                    break
         elif (tag in _PLACE or "class" in m[4] or "id" in m[4] or "role" in m[4]) and not m[4].endswith("/") and tag not in _VOID:
             named = {a[0].lower(): a[1] or a[2] or a[3] for a in _NAMED.findall(m[4])}
             open_elements.append((tag, path, aside))
-            words = {w.lower() for value in named.values() for w in _WORD.findall(value)}
-            header = tag == "header" and not _IN_ARTICLE.search(path)
+            open_tags[tag] += 1
+            inside = _IN_ARTICLE.search(path)
+            if inside:  # there an id names a section by its title
+                named.pop("id", None)
+            words = {w.lower() for value in named.values() for w in _WORD.findall(value)} if tag in _CONTAINERS or not inside else set()
+            header = tag == "header" and not inside
             marked = tag in _ASIDE or header or tag not in ("html", "body", "main") and not words.isdisjoint(_ASIDE_WORDS)
             if marked:
                 around.append(aside)
                 aside = len(around) - 1
             if tag in ("article", "main"):
                 titled[marked].append(aside)
-            if tag in _PLACE:
+            if tag in _PLACE and len(open_elements) <= DEEPEST:
                 path = f"{path}/{tag}" + "".join("." + w for w in named.get("class", "").split())
                 places[path] += 1
                 if path == slot:
                     slotted.add(aside)
-    buffer.append((aside, page[at:]))
+    if m is None or not _unclosed(m):
+        buffer.append((aside, page[at:].split("<!--")[0]))
     flush()
     kept = _kept_elements(blocks, around, slotted, titled)
     texts = ((place, _SPACE.sub(" ", entities.unescape("".join(t for n, t in pieces if n in kept))).strip()) for place, pieces in blocks)
     return places, [(place, text) for place, text in texts if text]
 
 
+def _unclosed(m: re.Match) -> bool:
+    """Whether a comment or script is missing its end, so that it takes the rest of the page."""
+    if m[1]:
+        return not re.search(rf"</{m[1]}\s*>\Z", m[0], re.I)
+    return m[0].startswith("<!--") and not m[0].endswith("-->")
+
+
 def _kept_elements(blocks: list, around: list[int], slotted: set[int], titled: tuple[list[int], list[int]]) -> set[int]:
     """Numbers of the elements whose text stays: the page, and those that hold its article."""
     if not any(slotted) and not any(titled[0]) and not titled[1]:
@@ -244,7 +266,8 @@ def article_text(page: str | None, slot: str | None, repeated: Iterable[int] | N
     """The blocks of a page in its template's slot, joined by line breaks, without the template's own text.
 
     A page that is a copy of others on its host consists of repeated text and keeps it:
-    text goes only if it is less than half of the slot's.
+    text goes only if it is less than half of the slot's. It also goes only with its
+    element, so a heading that recurs on every page stays with the text below it.
     """
     blocks = read_page(page, slot)[1]
     if slot == ARTICLES:
@@ -253,7 +276,11 @@ def article_text(page: str | None, slot: str | None, repeated: Iterable[int] | N
         inside = [b for b in blocks if slot and (b[0] == slot or b[0].startswith(slot + "/"))]
     inside = inside or blocks
     template = set() if repeated is None else set(repeated)
-    own = [b for b in inside if _text_mark(*b) not in template] if template else inside
+    own = []
+    for _, element in groupby(inside, key=lambda b: b[0]):  # what follows each other at one place is one element's
+        held = list(element)
+        if not all(_text_mark(*b) in template for b in held):
+            own += held
     if sum(len(t) for _, t in own) <= HALF * sum(len(t) for _, t in inside):
         own = inside
     return "\n".join(t for _, t in own)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.mixing import mix, mixed_documents
 from sluice.llm.near_duplicates import estimate, near_duplicate_groups, shingles, without_near_duplicates
-from sluice.llm.page_text import with_main_text
+from sluice.llm.page_text import article_text, read_page, with_main_text
 from sluice.llm.perplexity import accepted_documents, judge
 from sluice.llm.pieces import PieceModel, piece_model_file, with_decoded_text, with_piece_ids
 from sluice.llm.token_files import read_token_files, write_token_files
@@ -255,3 +256,25 @@ def test_captures_and_pages_keep_columns_of_any_name(spark):
 def test_long_words_with_swapped_parts_differ():
     assert shingles("a" * 1024 + "b" * 1024, 5) != shingles("b" * 1024 + "a" * 1024, 5)
     assert shingles("a" * 5000 + "b" * 1024, 5) != shingles("a" * 3976 + "b" * 1024 + "a" * 1024, 5)
+
+
+def test_articles_keep_parts_named_like_adverts_and_recurring_headings(spark):
+    named = '<h2 id="share-price">Price</h2><p class="search-cost">Cost</p><section id="related-work"><p>Work</p></section><blockquote class="notice">Quote</blockquote><math><mi>x</mi></math>'
+    assert article_text(f'<body><article>{named}<div class="share-buttons">Share</div></article></body>', None, None) == "Price\nCost\nWork\nQuote\nx"
+    rng = random.Random(9)
+    own = [(words(rng, 30), words(rng, 30)) for _ in range(12)]
+    html = "<body><article><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p><div class='legal'><p>All rights reserved.</p></div></article></body>"
+    pages = spark.createDataFrame([(f"http://cook.example/{i}", html.format(*o)) for i, o in enumerate(own)], "url string, html string")
+    got = {r["text"] for r in with_main_text(pages).select("text").collect()}
+    assert got == {f"Ingredients\n{' '.join(a.split())}\nMethod\n{' '.join(b.split())}" for a, b in own}
+
+
+def test_broken_markup_takes_linear_time():
+    # Pages made up for the test, with tags, quotes, comments and scripts that never end.
+    start = time.monotonic()
+    for page in ("<a " * 350_000, '<a "' * 250_000, "<div>" * 100_000 + "</span>" * 50_000):
+        read_page(page)
+    assert time.monotonic() - start < 10
+    for tail in ("<!-- x", "<!-- x <b> y", "<script> x", "<script> a > b"):
+        assert [t for _, t in read_page("<p>kept</p>" + tail)[1]] == ["kept"]
+    assert [t for _, t in read_page("<p>kept</p> 1 < 2")[1]] == ["kept", "1 < 2"]
