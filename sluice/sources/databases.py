@@ -124,7 +124,7 @@ class JdbcSource:
                 return self.table_scan(schema, table, fetchsize)
         return self.table_scan(schema, table, fetchsize)
 
-    def snapshot_table(self, schema: str, table: str, fetchsize: int = config.DEFAULT_FETCH_SIZE) -> DataFrame:
+    def snapshot_table(self, schema: str, table: str, fetchsize: int = config.CHUNK_ROWS) -> DataFrame:
         return self._reader(**snapshot_read_options(self.relation(schema, table), fetchsize)).load()
 
 
