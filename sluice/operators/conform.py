@@ -164,6 +164,11 @@ def target_struct(plan: list[dict]) -> StructType:
     return StructType([StructField(p["name"], DataType.fromDDL(spark_type_for(p["type"])), p["nullable"]) for p in plan])
 
 
+def declared_lengths(plan: list[dict]) -> dict[str, str]:
+    """The plan's char(n) and varchar(n) types by column, which a target declares beside the value type."""
+    return {p["name"]: p["type"] for p in plan if _PARAM.match(p["type"])}
+
+
 def violation_columns(df: DataFrame, plan: list[dict]) -> list[tuple[str, Column, Column]]:
     """(column, NULL-violation count, length-violation count) aggregate expressions."""
     present = {c: df.schema[c].dataType for c in df.columns}

@@ -18,6 +18,7 @@ from sluice.functions.json import array_length, canonical_json, field, is_valid_
 from sluice.operators.conform import ConstraintViolation, cast_to_target_types, column_plan
 from sluice.operators.load import Warehouse, append_load, create_table, load_checked
 from sluice.operators.profile import catalog_rows_for, data_catalog, data_frames
+from sluice.operators.row_keys import row_key
 from sluice.operators.sinks import order_by_first_column, write_run_snapshot
 from sluice.plans import replicate as rp
 from sluice.plans.parallel import for_each_table
@@ -146,6 +147,12 @@ def run_replicate_rowwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.replicate_rowwise(src, _hr_columns(spark, tables_dir), new_warehouse(spark, ws), "employees")
 
 
+def run_find_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that identify the rows of every replicated table."""
+    found = for_each_table(lambda t: (t, row_key(read_table(spark, tables_dir, t))), list(domain.DATA_TABLES))
+    return spark.createDataFrame(found, "table_name string, key_columns array<string>")
+
+
 def run_load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each table copied once into an empty target, rows counted by the write itself."""
     ws = new_workspace(spark, "row-counts")
@@ -301,6 +308,11 @@ def _catalog_value(catalog: str, schema: str, table: str, column: str, what: str
     )
 
 
+def declared_value_sql(table: str, column: str, what: str) -> str:
+    """What the source catalog declares for a replicated table's column, as SQL."""
+    return _catalog_value(*domain.source_of(table), table, column, what)
+
+
 def _violation_terms(table: str) -> list[tuple[str, str, str]]:
     """(column, NULL-violation SQL, length-violation SQL) per column of a replicated table."""
     catalog, schema = domain.source_of(table)

@@ -30,6 +30,7 @@ from sluice.operators.conform import (
     align_columns,
     cast_to_target_types,
     column_plan,
+    declared_lengths,
     target_struct,
     violation_columns,
 )
@@ -130,10 +131,6 @@ class DirectResult:
     split_column: str | None
 
 
-def _declared_types(plan: list[dict]) -> dict[str, str]:
-    return {p["name"]: p["type"] for p in plan if p["type"].startswith(("char(", "varchar("))}
-
-
 def _checked_version(wh: Warehouse, schema: str, table: str, aligned: DataFrame, plan: list[dict], keep: bool,
                      batch_rows: int | None = None):
     """Write a source's rows as a new version of the target, counting broken constraints in the same pass.
@@ -146,7 +143,7 @@ def _checked_version(wh: Warehouse, schema: str, table: str, aligned: DataFrame,
     # The values are counted below the cast, the written rows above it.
     counted = Observation(f"checked_{new_tag()}")
     typed = cast_to_target_types(aligned.observe(counted, *metrics), plan)
-    definition = (None, None) if keep else (target_struct(plan), _declared_types(plan))
+    definition = (None, None) if keep else (target_struct(plan), declared_lengths(plan))
     version = write_version(wh, schema, table, typed, *definition, metrics=[], batch_rows=batch_rows)
     return version, sum(int(v) for v in counted.get.values())
 

@@ -168,6 +168,26 @@ SELECT_INCLUDE = [" order", "invoice ", "", "   ", "user", "daily report", "acco
 SELECT_EXCLUDE = ["account ", "ORDER", ""]
 
 
+def name_conflicts(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Base tables and columns whose names differ only in case, which a target that ignores case would mix up.
+
+    One row per group of clashing names: ``table_catalog``, ``kind`` (``table`` or
+    ``column``) and the full ``names``, each once. Tables clash within a catalog, columns
+    within their table.
+    """
+    bases = base_tables(tables)
+    table = F.concat_ws(".", "table_schema", "table_name")
+
+    def clashes(found: DataFrame, kind: str, within: list[str], name) -> DataFrame:
+        groups = found.groupBy(*within, F.lower(name)).agg(F.sort_array(F.collect_set(name)).alias("names"))
+        return groups.where(F.size("names") > 1).select("table_catalog", F.lit(kind).alias("kind"), "names")
+
+    of_bases = columns.join(bases, RELATION_KEY, "left_semi")
+    return clashes(bases, "table", ["table_catalog"], table).unionByName(
+        clashes(of_bases, "column", RELATION_KEY, F.concat_ws(".", table, "column_name"))
+    )
+
+
 def _catalog(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "src_tables"), read_table(spark, tables_dir, "src_columns")
 
@@ -197,6 +217,10 @@ def run_catalog_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_orphans(*_catalog(spark, tables_dir))
 
 
+def run_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return name_conflicts(*_catalog(spark, tables_dir))
+
+
 def run_schema_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_inventory(*_catalog(spark, tables_dir))
 
@@ -288,3 +312,15 @@ SELECT c.table_catalog, c.table_schema, c.base_tables, c.views, c.other_relation
        CAST(coalesce(n.n, 0) AS BIGINT) AS columns
 FROM counts c LEFT JOIN ncols n USING (table_catalog, table_schema)
 """
+
+NAME_CONFLICTS_SQL = f"""
+WITH {BASE_TABLES_SQL},
+names AS (
+  SELECT table_catalog, 'table' AS kind, '' AS owner, table_schema || '.' || table_name AS name FROM bases
+  UNION ALL
+  SELECT table_catalog, 'column', table_schema || '.' || table_name, table_schema || '.' || table_name || '.' || column_name
+  FROM src_columns JOIN bases USING (table_catalog, table_schema, table_name)
+)
+SELECT table_catalog, kind, list_sort(list(DISTINCT name)) AS names
+FROM names GROUP BY table_catalog, kind, owner, lower(name) HAVING count(DISTINCT name) > 1
+"""

@@ -13,6 +13,7 @@ from sluice.operators import profile as pr
 from sluice.operators import split as sp
 from sluice.operators import stage_inventory as si
 from sluice.plans import jobs
+from sluice.plans import quarantine as qu
 from sluice.sources import catalog as cat
 
 from .conftest import assert_same_as_sql
@@ -37,6 +38,8 @@ REPORTS = {
     "select_tables": (cat.run_select_tables, cat.SELECT_TABLES_SQL),
     "pick_split_columns": (cat.run_pick_split_columns, cat.PICK_SPLIT_COLUMNS_SQL),
     "catalog_orphans": (cat.run_catalog_orphans, cat.CATALOG_ORPHANS_SQL),
+    "name_conflicts": (cat.run_name_conflicts, cat.NAME_CONFLICTS_SQL),
+    "replicate_with_quarantine": (qu.run_replicate_with_quarantine, qu.REPLICATE_WITH_QUARANTINE_SQL),
     "schema_inventory": (cat.run_schema_inventory, cat.SCHEMA_INVENTORY_SQL),
     "map_column_types": (ty.run_map_column_types, ty.MAP_COLUMN_TYPES_SQL),
     "target_table_ddl": (ty.run_target_table_ddl, ty.TARGET_TABLE_DDL_SQL),
