@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -42,10 +42,10 @@ SKETCH, STRETCH = 40, 3
 BITS, MOST_DIFFERENT = 128, 32
 #: A round that links fewer than one in so many nodes is the last in which lists are compared with leaders.
 WORTHWHILE = 20
-#: Nodes in a list from which its pairs are compared as a block, and nodes on each side of a block.
-LONG_LIST, CHUNK = 48, 1024
-#: Shingles on each side of a block, on average, and distinct ones compared at a time.
-CHUNK_SHINGLES, COLUMNS = 1 << 21, 2048
+#: Nodes in a list from which its pairs are told apart by more bits, and nodes of a list that meet as many others in one task.
+LONG_LIST, CHUNK = 48, 2048
+#: Hash ranges for which a set notes whether it has an odd number of values there, in integers of 64 bits.
+ODD = 16
 #: Sets passed on together.
 SETS = 256
 #: Estimated similarity below which a pair isn't compared: six standard errors under the threshold.
@@ -117,6 +117,12 @@ def range_bits(values: np.ndarray) -> tuple[int, int]:
     return int(low), int(high)
 
 
+def odd_ranges(values: np.ndarray) -> np.ndarray:
+    """One bit for each of ``64 * ODD`` hash ranges that holds an odd number of the hashes, as ``ODD`` integers."""
+    ranges = (values >> np.uint64(64 - (64 * ODD - 1).bit_length())).astype(int)
+    return np.packbits((np.bincount(ranges, minlength=64 * ODD) & 1).astype(np.uint8)).view("<i8")
+
+
 def estimate(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sets estimated from the sketch of their union."""
     union = np.union1d(a[:SKETCH], b[:SKETCH])[:SKETCH]
@@ -157,7 +163,7 @@ def _postings(nodes: DataFrame) -> DataFrame:
 
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` whose sketches leave room for the threshold."""
-    sketches = nodes.select("row", "sketch")
+    sketches = _of_pairs(nodes.select("row", "sketch"), pairs)
 
     def sift(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -171,20 +177,31 @@ def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame, words: int) -> DataFrame:
-    """The whole shingle sets of some nodes, computed from their texts again: ``row``, ``shingles``."""
+    """The whole shingle sets of some nodes, computed from their texts again: ``row``, ``shingles`` and their odd ranges."""
     wanted = stored(nodes.join(rows, "row", "left_semi").select("row", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), "near-wanted")
-    if wanted.count() <= FEW_IDS:
-        wanted = F.broadcast(wanted)
+    n_wanted, same_id = wanted.count(), F.col("doc_id").eqNullSafe(F.col("_id"))
+    if n_wanted <= FEW_IDS:  # looked up by the hash alone, as a table with one integer for a key takes the least memory
+        wanted, same_id = F.broadcast(wanted), F.coalesce(F.col("doc_id") == F.col("_id"), F.col("doc_id").isNull() & F.col("_id").isNull())
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash_of"))
-    texts = keyed.join(wanted, (F.col("_hash_of") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("row", "text")
+    texts = keyed.join(wanted, (F.col("_hash_of") == F.col("_hash")) & same_id).select("row", "text")
+    odd = [f"odd_{i}" for i in range(ODD)]
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), SETS):
                 part = frame.iloc[at : at + SETS]
-                yield pd.DataFrame({"row": part["row"], "shingles": [shingles(t, words).tobytes() for t in part["text"]]})
+                sets = [shingles(t, words) for t in part["text"]]
+                bits = pd.DataFrame([odd_ranges(s) for s in sets], columns=odd)
+                yield bits.assign(row=part["row"].to_numpy(), shingles=[s.tobytes() for s in sets])
+
+    sets = stored(texts.mapInPandas(whole, f"row long, shingles binary, {', '.join(f'{c} long' for c in odd)}"), "near-sets")
+    return sets if sets.count() == n_wanted else stored(sets.dropDuplicates(["row"]), "near-sets")  # rows may repeat a document
+
 
-    return stored(texts.mapInPandas(whole, "row long, shingles binary").dropDuplicates(["row"]), "near-sets")
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows that occur in the pairs, so that others need not be shuffled; all rows if the pairs hold too many."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    return rows.join(F.broadcast(wanted), "row", "left_semi") if wanted.count() <= FEW_IDS else rows
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +216,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * (len(s) + len(t) - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
+    sets = _of_pairs(sets.select("row", "shingles"), pairs)
     both = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b"
     )
@@ -214,48 +232,42 @@ def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFram
     return x.join(y, near).select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"))
 
 
-def _compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among nodes that long lists connect, without a row per pair.
+def _long_list_candidates(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Like :func:`_candidates` for all pairs of long lists, whose length ``n`` stands beside each entry.
 
-    Lists with common nodes form a family. Its nodes are dealt into chunks, and one
-    task compares two chunks by counting shared shingles as a matrix product. It
-    returns one link per node at most, which connects the same nodes as all links.
+    Such lists hold texts that share a common passage and little else, or families of near
+    copies. Their sets are told apart by odd ranges, so few pairs are left that don't link.
+    A list's nodes are dealt into chunks, and one task compares two chunks at a time.
     """
-    first = entries.groupBy("key").agg(F.min("row").alias("b"))
-    families = connected_components(entries.select("key", F.col("row").alias("a")).join(first, "key").select("a", "b"))
-    members = families.select("component", F.col("node").alias("row")).unionByName(families.select("component", F.col("component").alias("row")).distinct())
-    lengths = entries.groupBy("row").agg(F.max("n_shingles").alias("length"))
-    chunks = F.greatest(F.count("*") / CHUNK, F.sum("length") / CHUNK_SHINGLES)
-    sizes = members.join(lengths, "row").groupBy("component").agg(F.ceil(chunks).cast("int").alias("chunks"))
-    dealt = members.join(sizes, "component").withColumn("chunk", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    dealt = dealt.select("component", "row", "chunk", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"))
+    odd, half = [f"odd_{i}" for i in range(ODD)], 32 * ODD
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    dealt = entries.join(sets.drop("shingles"), "row").withColumn("chunk", F.pmod(F.xxhash64("row"), chunks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    dealt = dealt.withColumn("first", F.least("chunk", "other")).withColumn("second", F.greatest("chunk", "other")).drop("n", "other")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("row")
-        values = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-        lengths = np.array([len(v) for v in values])
-        distinct, column = np.unique(np.concatenate(values), return_inverse=True)
-        owner = np.repeat(np.arange(len(values)), lengths)
-        shared = np.zeros((len(values), len(values)), np.float32)
-        order = np.argsort(column, kind="stable")
-        column, owner = column[order], owner[order]
-        for at in range(0, len(distinct), COLUMNS):
-            a, b = np.searchsorted(column, [at, at + COLUMNS])
-            held = np.zeros((len(values), min(COLUMNS, len(distinct) - at)), np.float32)
-            held[owner[a:b], column[a:b] - at] = 1
-            shared += held @ held.T
-        linked = 100 * shared >= percent * (lengths[:, None] + lengths - shared)
-        rows, reached = block["row"].to_numpy(), np.arange(len(values))
-        while True:
-            least = np.where(linked, reached, len(values)).min(axis=1)
-            if (least == reached).all():
-                break
-            reached = least
-        return pd.DataFrame({"a": rows, "b": rows[reached]})[reached != np.arange(len(values))]
-
-    compared = dealt.join(sets, "row").groupBy("component", "first", "second").applyInPandas(compare, "a long, b long")
-    return stored(compared, "near-blocks")
+        left, right = block[block["chunk"] == block["first"]], block[block["chunk"] == block["second"]]
+        right_bits, sizes, found = right[odd].to_numpy(), right["n_shingles"].to_numpy(), []
+        for at in range(0, len(left), 64):
+            part = left.iloc[at : at + 64]
+            own = part["n_shingles"].to_numpy()[:, None]
+            # linked sets differ in so many shingles at most, and each of these changes one range
+            apart = (100 - percent) * (own + sizes) / (100 + percent)
+            # shingles that meet in a range cancel out; the count's standard deviation is below the root of half / 2
+            most = np.minimum(apart, half * (1 - np.exp(-apart / half)) + 6 * (half / 2) ** 0.5)
+            differ = np.zeros(apart.shape, np.int16)
+            for k, bits in enumerate(part[odd].to_numpy().T):
+                differ += np.bitwise_count((bits[:, None] ^ right_bits[:, k]).view(np.uint64))
+            near = (differ <= most) & (100 * own >= percent * sizes) & (100 * sizes >= percent * own)
+            near &= part["group"].to_numpy()[:, None] != right["group"].to_numpy()
+            i, j = np.nonzero(near)
+            x, y = part.iloc[i], right.iloc[j]
+            few = sum(np.bitwise_count((x[c].to_numpy() ^ y[c].to_numpy()).view(np.uint64)).astype(int) for c in ("low_bits", "high_bits")) <= MOST_DIFFERENT
+            rows = np.sort(np.stack([x["row"].to_numpy()[few], y["row"].to_numpy()[few]], axis=1), axis=1)
+            found.append(rows)
+        return pd.DataFrame(np.unique(np.concatenate(found or [np.zeros((0, 2), np.int64)]), axis=0), columns=["a", "b"])
+
+    return dealt.groupBy("key", "first", "second").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -285,15 +297,13 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percen
         entries = stored(placed.join(mixed, "key").join(signs, "row"), "near-entries")
         last = linked * WORTHWHILE <= n_nodes
         if last:
-            long_keys = entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST).select("key")
-            blocks = _compare_blocks(entries.join(long_keys, "key", "left_semi"), sets, percent)
-            links = blocks if links is None else links.unionByName(blocks)
-            entries = entries.join(long_keys, "key", "left_anti")
-        others = entries
-        if not last:  # one leader per list, another one every round
+            long_lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST), "near-long")
+            short = entries.join(long_lists, "key", "left_anti")
+            pairs = _candidates(short, short, percent).unionByName(_long_list_candidates(entries.join(long_lists, "key"), sets, percent))
+        else:  # one leader per list, another one every round
             leader = F.min_by(F.struct(*entries.columns), F.xxhash64("row", F.lit(linked)))
-            others = entries.groupBy("key").agg(leader.alias("l")).select("l.*")
-        pairs = stored(_candidates(entries, others, percent).distinct(), "near-candidates")
+            pairs = _candidates(entries, entries.groupBy("key").agg(leader.alias("l")).select("l.*"), percent)
+        pairs = stored(pairs.distinct(), "near-candidates")
         fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         found = _links(_promising(fresh, nodes), sets, percent)
         linked = found.count()

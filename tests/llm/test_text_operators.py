@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.mixing import mix, mixed_documents
+from sluice.llm import near_duplicates
 from sluice.llm.near_duplicates import estimate, near_duplicate_groups, shingles, without_near_duplicates
 from sluice.llm.page_text import article_text, read_page, with_main_text
 from sluice.llm.perplexity import accepted_documents, judge
@@ -96,6 +97,19 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, size):
         assert sorted(r[0] for r in without_near_duplicates(docs).select("doc_id").collect()) == sorted(set(group))
 
 
+def test_texts_with_a_common_passage_are_not_all_compared(spark):
+    passage = " ".join(f"common{i}" for i in range(12))
+    texts = [f"{passage} " + " ".join(f"own{n}x{i}" for i in range(30)) for n in range(120)]
+    texts.append(texts[7] + " more")
+    signed = near_duplicates._signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    row = {r["doc_id"]: r["row"] for r in signed.collect()}
+    listed = signed.select(F.lit(1).alias("key"), "row", F.col("row").alias("group"), "n_shingles", "low_bits", "high_bits", F.lit(len(texts)).alias("n"))
+    odd = [(row[n], *near_duplicates.odd_ranges(shingles(t, 2)).tolist()) for n, t in enumerate(texts)]
+    sets = spark.createDataFrame(odd, ["row", *[f"odd_{i}" for i in range(near_duplicates.ODD)]])
+    found = near_duplicates._long_list_candidates(listed, sets, 80).collect()
+    assert [tuple(r) for r in found] == [tuple(sorted((row[7], row[120])))]
+
+
 def test_near_duplicates_with_a_low_estimate_are_linked(spark):
     # The second text lacks the 20 words that come first in the sketch, so only half of the sketches is shared.
     every = sorted((f"word{i}" for i in range(200)), key=lambda w: shingles(w, 1)[0])
