@@ -8,6 +8,8 @@ and halving plans show how to balance ranges when keys have gaps or hot spots.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
@@ -126,6 +128,22 @@ def _halved(key: Column, lo: int, hi: int, depth: Column) -> Column:
     return F.aggregate(steps, whole, halve)
 
 
+def _range_start(key: Column, lo: int, hi: int, depth: int) -> Column:
+    """``range_lo`` of the range that :func:`_halved` gives, computed for many keys at a time."""
+
+    @F.pandas_udf("long")
+    def start(keys: pd.Series) -> pd.Series:
+        k = keys.to_numpy()
+        a, b = np.full(len(k), lo, np.int64), np.full(len(k), hi, np.int64)
+        for _ in range(depth):
+            m = (a & b) + ((a ^ b) >> 1)
+            above = k > m
+            a, b = np.where(above, m + 1, a), np.where(above, b, m)
+        return pd.Series(a)
+
+    return start(key)
+
+
 def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_ROWS) -> DataFrame:
     """Ranges of ``key`` found by halving ``[lo, hi]`` until each holds at most ``max_rows`` rows.
 
@@ -150,13 +168,12 @@ def adaptive_split_plan(df: DataFrame, key: str, max_rows: int = config.CHUNK_RO
     done, full, start = [], None, 0
     while full is None or not full.isEmpty():
         end = start + step
+        keys_left = keys
         if full is not None:
-            inside = keys.withColumn("range_lo", _halved(F.col("k"), lo, hi, F.lit(start))["range_lo"])
+            inside = keys.withColumn("range_lo", _range_start(F.col("k"), lo, hi, start))
             keys_left = inside.join(full.select("range_lo"), "range_lo", "left_semi").select("k")
-        else:
-            keys_left = keys
-        fine = keys_left.groupBy(_halved(F.col("k"), lo, hi, F.lit(end)).alias("r")).agg(F.count(F.lit(1)).alias("rows"))
-        fine = fine.select(F.col("r.range_lo").alias("at"), "rows", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("depth"))
+        fine = keys_left.groupBy(_range_start(F.col("k"), lo, hi, end).alias("at")).agg(F.count(F.lit(1)).alias("rows"))
+        fine = fine.select("at", "rows", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("depth"))
         counted = (
             fine.select("depth", _halved(F.col("at"), lo, hi, F.col("depth")).alias("r"), "rows")
             .groupBy("depth", "r.range_lo", "r.range_hi")

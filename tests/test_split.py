@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from sluice.operators.split import (
+    _halved,
+    _range_start,
     adaptive_split_plan,
     column_bounds,
     quantile_split_plan,
@@ -117,3 +121,10 @@ def test_adaptive_split_plan_follows_crowded_keys_over_the_widest_span(spark):
         elif rows:
             want.append((a, b, rows))
     assert got == sorted(want)
+
+
+def test_range_starts_of_many_keys_equal_halving_each(spark):
+    for lo, hi in ((-7, 90), (-(2**63), 2**63 - 1)):
+        keys = spark.createDataFrame([(k,) for k in (lo, lo + 1, -1, 0, 1, 41, 42, hi - 1, hi)], "k long")
+        both = [F.array(_range_start(F.col("k"), lo, hi, n), _halved(F.col("k"), lo, hi, F.lit(n))["range_lo"]) for n in (0, 1, 5, 70)]
+        assert all(fast == slow for row in keys.select(*both).collect() for fast, slow in row)
