@@ -9,9 +9,11 @@ union then estimates its similarity, and pairs that may reach the threshold are
 compared on their full sets.
 
 Sets that are equal are one node from the start. Within a list, nodes are first
-compared with one leader only, and lists shrink as groups of copies merge. When
-leaders link no more, the remaining pairs of different groups are compared, so
-the groups are those that comparing all pairs would give.
+compared with one leader only, and lists shrink as groups of copies merge. When leaders
+link few more, any two groups that meet in a long list are compared by their
+closest pair, so that a text which is like many of a large group joins it by one
+link. Then the remaining pairs of different groups are compared, so the groups are
+those that comparing all pairs would give.
 
 A pair of large sets of exactly the threshold similarity 0.8 is missed with a chance
 of about 1.1 in a million: 0.8 that it shares no stretch of 3 among the first 40
@@ -23,6 +25,7 @@ shingles can't miss.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +49,8 @@ WORTHWHILE = 20
 LONG_LIST, CHUNK = 48, 2048
 #: Hash ranges for which a set notes whether it has an odd number of values there, in integers of 64 bits.
 ODD = 16
+#: Integers that these bits are folded into for lists that aren't long.
+FOLDED = 4
 #: Sets passed on together.
 SETS = 256
 #: Estimated similarity below which a pair isn't compared: six standard errors under the threshold.
@@ -223,25 +228,42 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "near-links")
 
 
+def _signs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """What tells most pairs apart: a set's size, the bits of its smallest values and its folded odd ranges."""
+    # a folded bit tells whether the ranges that share it hold an odd number of values together
+    folded = [reduce(Column.bitwiseXOR, [F.col(f"odd_{i}") for i in range(k, ODD, FOLDED)]).alias(f"folded_{k}") for k in range(FOLDED)]
+    return stored(nodes.select("row", "n_shingles", "low_bits", "high_bits").join(sets.select("row", *folded), "row"), "near-signs")
+
+
 def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes in one list but not one group, whose sizes and bits leave room for the threshold."""
     x, y = entries.alias("x"), others.alias("y")
     sizes = (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles")) & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
     differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("low_bits", "high_bits"))
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & sizes & (differ <= MOST_DIFFERENT)
+    odd = sum(F.bit_count(F.col(f"x.folded_{k}").bitwiseXOR(F.col(f"y.folded_{k}"))) for k in range(FOLDED))
+    # as in long lists: so many shingles may differ, and so many ranges after some of them met
+    apart, half = (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")) / (100 + percent), 32 * FOLDED
+    most = F.least(apart, half * (1 - F.exp(-apart / half)) + 6 * (half / 2) ** 0.5)
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & sizes & (differ <= MOST_DIFFERENT) & (odd <= most)
     return x.join(y, near).select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"))
 
 
-def _long_list_candidates(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _closest(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Of the pairs between the same two groups the one with the smallest ``excess``."""
+    return pairs.sort_values(["excess", "a", "b"]).drop_duplicates(["low", "high"])
+
+
+def _long_list_candidates(entries: DataFrame, sets: DataFrame, percent: int, *, closest: bool = False) -> DataFrame:
     """Like :func:`_candidates` for all pairs of long lists, whose length ``n`` stands beside each entry.
 
     Such lists hold texts that share a common passage and little else, or families of near
     copies. Their sets are told apart by odd ranges, so few pairs are left that don't link.
     A list's nodes are dealt into chunks, and one task compares two chunks at a time.
+    With ``closest`` it gives one pair at most for any two groups, the one that differs least.
     """
     odd, half = [f"odd_{i}" for i in range(ODD)], 32 * ODD
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    dealt = entries.join(sets.drop("shingles"), "row").withColumn("chunk", F.pmod(F.xxhash64("row"), chunks).cast("int"))
+    dealt = entries.drop(*[f"folded_{k}" for k in range(FOLDED)]).join(sets.drop("shingles"), "row").withColumn("chunk", F.pmod(F.xxhash64("row"), chunks).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     dealt = dealt.withColumn("first", F.least("chunk", "other")).withColumn("second", F.greatest("chunk", "other")).drop("n", "other")
 
@@ -264,8 +286,15 @@ def _long_list_candidates(entries: DataFrame, sets: DataFrame, percent: int) ->
             x, y = part.iloc[i], right.iloc[j]
             few = sum(np.bitwise_count((x[c].to_numpy() ^ y[c].to_numpy()).view(np.uint64)).astype(int) for c in ("low_bits", "high_bits")) <= MOST_DIFFERENT
             rows = np.sort(np.stack([x["row"].to_numpy()[few], y["row"].to_numpy()[few]], axis=1), axis=1)
-            found.append(rows)
-        return pd.DataFrame(np.unique(np.concatenate(found or [np.zeros((0, 2), np.int64)]), axis=0), columns=["a", "b"])
+            pairs = pd.DataFrame(rows, columns=["a", "b"])
+            if closest:
+                groups = np.sort(np.stack([x["group"].to_numpy()[few], y["group"].to_numpy()[few]], axis=1), axis=1)
+                pairs = _closest(pairs.assign(low=groups[:, 0], high=groups[:, 1], excess=(differ - most)[i, j][few]))
+            found.append(pairs)
+        if not found:
+            return pd.DataFrame(np.zeros((0, 2), np.int64), columns=["a", "b"])
+        pairs = pd.concat(found)
+        return (_closest(pairs) if closest else pairs.drop_duplicates())[["a", "b"]]
 
     return dealt.groupBy("key", "first", "second").applyInPandas(compare, "a long, b long")
 
@@ -288,33 +317,38 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percen
     group = stored(postings.select("row").distinct().withColumn("group", F.col("row")), "near-groups")
     n_nodes = group.count()
     sets = _full_sets(docs, nodes, group.select("row"), words)
-    signs = nodes.select("row", "n_shingles", "low_bits", "high_bits")
+    signs = _signs(nodes, sets)
     links = tested = None
-    linked = n_nodes
+    linked, step = n_nodes, "leaders"
     while True:
         placed = postings.join(group, "row")
         mixed = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("key")
         entries = stored(placed.join(mixed, "key").join(signs, "row"), "near-entries")
-        last = linked * WORTHWHILE <= n_nodes
-        if last:
-            long_lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST), "near-long")
-            short = entries.join(long_lists, "key", "left_anti")
-            pairs = _candidates(short, short, percent).unionByName(_long_list_candidates(entries.join(long_lists, "key"), sets, percent))
-        else:  # one leader per list, another one every round
+        if step == "leaders":  # one per list, another one every round
             leader = F.min_by(F.struct(*entries.columns), F.xxhash64("row", F.lit(linked)))
             pairs = _candidates(entries, entries.groupBy("key").agg(leader.alias("l")).select("l.*"), percent)
+        else:
+            long_lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST), "near-long")
+            pairs = _long_list_candidates(entries.join(long_lists, "key"), sets, percent, closest=step == "closest")
+            if step == "all":
+                short = entries.join(long_lists, "key", "left_anti")
+                pairs = pairs.unionByName(_candidates(short, short, percent))
         pairs = stored(pairs.distinct(), "near-candidates")
         fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         found = _links(_promising(fresh, nodes), sets, percent)
         linked = found.count()
-        if linked or last:
+        if linked:
             links = found if links is None else links.unionByName(found)
             parts = connected_components(links).withColumnRenamed("node", "row")
             group = group.select("row").join(parts, "row", "left").select("row", F.coalesce("component", "row").alias("group"))
             group = stored(group, "near-groups")
-        if last:
+        if step == "all":
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
+        if step == "closest":
+            step = "all"
+        elif linked * WORTHWHILE <= n_nodes:
+            step = "closest"
     named = classes.join(group.withColumnRenamed("row", "node"), "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "group").select("set_a", "set_b", "component_id")

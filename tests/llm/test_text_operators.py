@@ -110,6 +110,33 @@ def test_texts_with_a_common_passage_are_not_all_compared(spark):
     assert [tuple(r) for r in found] == [tuple(sorted((row[7], row[120])))]
 
 
+def test_a_large_family_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    # Most of these made-up texts are like some of the family only, so thousands of pairs come near the threshold.
+    rng, texts = random.Random(8), []
+    for n in range(500):
+        copy = [f"word{i}" for i in range(150)]
+        for k in rng.sample(range(150), rng.randrange(2, 8)):
+            copy[k] = f"own{n}x{k}"
+        texts.append(" ".join(copy))
+    compared, links = [], near_duplicates._links
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return links(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    groups = near_duplicate_groups(documents(spark, texts), words=2)
+    sets = [set(shingles(t, 2).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for i, s in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(s & sets[j]) >= 80 * len(s | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == dict(enumerate(group))
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_near_duplicates_with_a_low_estimate_are_linked(spark):
     # The second text lacks the 20 words that come first in the sketch, so only half of the sketches is shared.
     every = sorted((f"word{i}" for i in range(200)), key=lambda w: shingles(w, 1)[0])
