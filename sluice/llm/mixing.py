@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import matched, read_table, stored, WORD
+from sluice.llm.tables import matched, read_table, settled, stored, WORD
 
 #: Weights given to the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -124,7 +124,7 @@ def mix(docs: DataFrame) -> DataFrame:
         ),
         "mix-documents",
     )
-    tilts = balance(sized, source_targets(sized)).withColumnRenamed("source", "of")
+    tilts = settled("mix-balanced", balance, sized, source_targets(sized)).withColumnRenamed("source", "of")
     full = F.col("target") >= F.col("source_size") * MOST * (1 - 1e-6)
     rate = F.when(F.col("size") == 0, 1.0).when(full, float(MOST)).otherwise(F.coalesce(_rate(F.col("tilt"), F.col("size"), F.col("unit")), F.lit(0.0)))
     chance = (F.xxhash64("doc_id", "text_hash", F.lit("mix")).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / F.lit(float(1 << 52))
@@ -194,8 +194,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Columns may have any names. Rows that repeat a document share its copies: the first
     ones get one more where they don't come out even. Texts without words, or null, stay.
     """
-    copies = mix(docs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
-    copies = stored(copies, "mix-found")
+
+    def counted() -> DataFrame:
+        return mix(docs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+
+    copies = settled("mix-found", counted)
     found = matched(docs, copies)
     taken = found.where("found.n = 1").select("doc", F.col("found.copies").alias("copies"))
     if not copies.where("n > 1").isEmpty():

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.tables import matched, read_table, stored
+from sluice.llm.tables import matched, read_table, settled, stored
 
 #: Words in a shingle, and the similarity in percent from which documents are linked.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -299,6 +299,28 @@ def _long_list_candidates(entries: DataFrame, sets: DataFrame, percent: int, *,
     return dealt.groupBy("key", "first", "second").applyInPandas(compare, "a long, b long")
 
 
+def _pairs_to_test(postings: DataFrame, group: DataFrame, signs: DataFrame, sets: DataFrame, percent: int, step: str, seed: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes that share a list and not a group: with one leader per list, the closest of two groups, or all."""
+    placed = postings.join(group, "row")
+    mixed = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("key")
+    entries = stored(placed.join(mixed, "key").join(signs, "row"), "near-entries")
+    if step == "leaders":  # one per list, another one every round
+        leader = F.min_by(F.struct(*entries.columns), F.xxhash64("row", F.lit(seed)))
+        return _candidates(entries, entries.groupBy("key").agg(leader.alias("l")).select("l.*"), percent).distinct()
+    long_lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST), "near-long")
+    pairs = _long_list_candidates(entries.join(long_lists, "key"), sets, percent, closest=step == "closest")
+    if step == "all":
+        short = entries.join(long_lists, "key", "left_anti")
+        pairs = pairs.unionByName(_candidates(short, short, percent))
+    return pairs.distinct()
+
+
+def _regrouped(group: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes with their ``group`` after all links so far."""
+    parts = connected_components(links).withColumnRenamed("node", "row")
+    return group.select("row").join(parts, "row", "left").select("row", F.coalesce("component", "row").alias("group"))
+
+
 def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent``.
 
@@ -321,27 +343,13 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = SHINGLE_WORDS, percen
     links = tested = None
     linked, step = n_nodes, "leaders"
     while True:
-        placed = postings.join(group, "row")
-        mixed = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("key")
-        entries = stored(placed.join(mixed, "key").join(signs, "row"), "near-entries")
-        if step == "leaders":  # one per list, another one every round
-            leader = F.min_by(F.struct(*entries.columns), F.xxhash64("row", F.lit(linked)))
-            pairs = _candidates(entries, entries.groupBy("key").agg(leader.alias("l")).select("l.*"), percent)
-        else:
-            long_lists = stored(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST), "near-long")
-            pairs = _long_list_candidates(entries.join(long_lists, "key"), sets, percent, closest=step == "closest")
-            if step == "all":
-                short = entries.join(long_lists, "key", "left_anti")
-                pairs = pairs.unionByName(_candidates(short, short, percent))
-        pairs = stored(pairs.distinct(), "near-candidates")
+        pairs = settled("near-candidates", _pairs_to_test, postings, group, signs, sets, percent, step, linked)
         fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         found = _links(_promising(fresh, nodes), sets, percent)
         linked = found.count()
         if linked:
             links = found if links is None else links.unionByName(found)
-            parts = connected_components(links).withColumnRenamed("node", "row")
-            group = group.select("row").join(parts, "row", "left").select("row", F.coalesce("component", "row").alias("group"))
-            group = stored(group, "near-groups")
+            group = settled("near-groups", _regrouped, group, links)
         if step == "all":
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
@@ -365,9 +373,13 @@ def without_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS, perc
     by its other columns. Columns may have any names. Documents without words all stay,
     but for repeated rows. Rows that share an id and not a text are told apart by their text.
     """
-    groups = near_duplicate_groups(docs, words=words, percent=percent)
-    rows = groups.groupBy("doc_id", "text_hash").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
-    marked = stored(rows.where("not kept or n > 1"), "near-marked")
+
+    def mark() -> DataFrame:
+        groups = near_duplicate_groups(docs, words=words, percent=percent)
+        rows = groups.groupBy("doc_id", "text_hash").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+        return rows.where("not kept or n > 1")
+
+    marked = settled("near-marked", mark)
     found = matched(docs, marked)
     once = found.where("found is null").select("doc")
     if not marked.where("kept").isEmpty():

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import fold_of, matched, read_table, stored
+from sluice.llm.tables import fold_of, matched, read_table, settled, stored
 
 #: Characters in the longest n-gram.
 ORDER = 4
@@ -225,8 +225,11 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     fit = trusted_ids.where(fold_of(F.col("doc_id"), HOLD_OUT) != 0)
     if fit.count() <= FEW_IDS:
         fit = F.broadcast(fit)
-    model = KneserNey(docs.select("doc_id", "text").join(fit, "doc_id", "left_semi"))
-    scored = stored(with_log_loss(docs, model), "lm-scores")
+
+    def score() -> DataFrame:
+        return with_log_loss(docs, KneserNey(docs.select("doc_id", "text").join(fit, "doc_id", "left_semi")))
+
+    scored = settled("lm-scores", score)
     held = scored.join(trusted_ids.where(fold_of(F.col("doc_id"), HOLD_OUT) == 0), "doc_id", "left_semi")
     typical = (held.agg(F.sum("log_loss") / F.sum(F.col("n_chars") + 1)).first() or [None])[0] or 0.0
     steady = (F.col("log_loss") + PRIOR_CHARS * typical) / (F.col("n_chars") + 1 + PRIOR_CHARS)

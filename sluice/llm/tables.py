@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.stage import file_system
 from sluice.workspace import new_workspace, read_table
 
 #: One word: a run of characters other than blank, tab, newline, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["WORD", "fold_of", "matched", "read_table", "stored"]
+#: Rows up to which a table is worked on in one partition.
+FEW_ROWS = 100_000
+
+#: Folders written by :func:`stored` since the innermost :func:`settled` began.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+__all__ = ["WORD", "fold_of", "matched", "read_table", "settled", "stored"]
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -18,9 +28,31 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = new_workspace(spark, label)
     df.write.parquet(path)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(label: str, step: Callable[..., DataFrame], *args) -> DataFrame:
+    """Store what ``step(*args)`` returns and remove the folders that it stored on the way.
+
+    Long jobs thus keep their results on disk and not every round of every loop. Nothing
+    else that ``step`` made may be read afterwards.
+    """
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        found = step(*args)
+    finally:
+        _passing.reset(outer)
+    found = stored(found, label)
+    for path in made:
+        fs, folder = file_system(found.sparkSession, path)
+        fs.delete(folder, True)
+    return found
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """A fixed fold number per document: crc32 of the id's text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(folds)

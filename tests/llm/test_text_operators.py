@@ -12,14 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.mixing import mix, mixed_documents
-from sluice.llm import near_duplicates
+from sluice.llm import components, near_duplicates
 from sluice.llm.near_duplicates import estimate, near_duplicate_groups, shingles, without_near_duplicates
 from sluice.llm.page_text import article_text, read_page, with_main_text
 from sluice.llm.perplexity import accepted_documents, judge
 from sluice.llm.pieces import PieceModel, piece_model_file, with_decoded_text, with_piece_ids
 from sluice.llm.token_files import read_token_files, write_token_files
+from sluice.llm.tables import stored
 from sluice.llm.toxicity import train, with_toxicity
 from sluice.llm.url_lists import with_list_verdict
+from sluice.workspace import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Odd texts: none, empty, blank, runs of white space, marks of the vocabularies, several scripts, one very long word.
@@ -162,6 +164,35 @@ def test_the_mix_meets_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_long_jobs_leave_only_their_results_on_disk(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 60) for _ in range(30)]
+    docs = documents(spark, texts + [t + " end" for t in texts])
+    folder = f"{shared_dir(spark)}/sluice"
+    os.makedirs(folder, exist_ok=True)
+    before = set(os.listdir(folder))
+    assert without_near_duplicates(docs).count() == 30
+    assert mixed_documents(docs).count() > 60
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left == {"near-marked", "mix-found"}
+
+
+def test_few_edges_are_grouped_without_a_shuffle(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40) if i % 10 != 9] + [(5, 5), (None, 3)], "a long, b long")
+    expected = {i: i // 10 * 10 for i in range(41) if i % 10}
+    written = []
+
+    def plan_of(df, label):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(components, "stored", plan_of)
+    assert {r["node"]: r["component"] for r in components.connected_components(edges).collect()} == expected
+    assert not any("hashpartitioning" in plan for plan in written[1:])
+    monkeypatch.setattr(components, "FEW_ROWS", 0)
+    assert {r["node"]: r["component"] for r in components.connected_components(edges).collect()} == expected
+
+
 def test_small_documents_fill_what_long_ones_leave(spark):
     # Three sources with a few very long documents each; the lengths are made up for the test.
     sizes = [(source, n) for source, longest in (("a", 9000), ("b", 5000), ("c", 2500)) for n in [longest] * 3 + [20 + i % 7 for i in range(300)]]
