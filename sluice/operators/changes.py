@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.cursors import after_cursor, greatest_cursor
@@ -26,6 +26,9 @@ from sluice.workspace import read_table
 #: Record of a target's rows that tells how far its change log was applied.
 CURSOR = "changes"
 
+#: Changed keys up to which every task gets all of them.
+FEW_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -57,10 +60,22 @@ def with_changes(rows: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFra
 
     Rows whose key didn't change stay, repeats included. A changed key has the one row
     of its last change, or none if that deleted it.
+
+    With few changed keys the table's rows aren't shuffled. With many they are shuffled
+    once, into ranges of the key, which also serve a later sort by the key.
     """
     last = _last(changes, [log.key], log.order)
-    stay = rows.join(last.select(F.col(log.key).alias("changed_key")), F.col(log.key) == F.col("changed_key"), "left_anti")
-    return stay.unionByName(last.where(log.writes()).select(rows.columns))
+    if changes.agg(F.approx_count_distinct(log.key)).first()[0] <= FEW_KEYS:
+        keys = F.broadcast(last.select(F.col(log.key).alias("changed_key")))
+        stay = rows.join(keys, F.col(log.key) == F.col("changed_key"), "left_anti")
+        return stay.unionByName(last.where(log.writes()).select(rows.columns))
+    key, writes = F.col(log.key), F.col("_change_writes")
+    both = rows.withColumn("_change_writes", F.lit(None).cast("boolean")).unionByName(
+        last.select(*rows.columns, log.writes().alias("_change_writes"))
+    )
+    ranges = both.repartitionByRange(key.asc_nulls_last())
+    changed = ranges.withColumn("_key_changed", F.count(writes).over(Window.partitionBy(key)) > 0)
+    return changed.where(F.coalesce(writes, key.isNull() | ~F.col("_key_changed"))).select(rows.columns)
 
 
 def load_changes(wh: Warehouse, schema: str, table: str, changes: DataFrame, log: ChangeLog) -> int:

@@ -166,7 +166,8 @@ def create_table(wh: Warehouse, schema: str, table: str, columns: StructType, de
     folder = folder or wh.new_folder(schema, table)
     not_null = json.dumps([f.name for f in columns.fields if not f.nullable]).replace("'", "\\'")
     wh.spark.sql(
-        f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet LOCATION '{folder}' "
+        f"CREATE TABLE {wh.ident(schema, table)} ({ddl_columns(columns, declared)}) USING parquet "
+        f"OPTIONS (compression '{config.PARQUET_COMPRESSION}') LOCATION '{folder}' "
         f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{not_null}')"
     )
 

@@ -7,14 +7,28 @@ are those whose stretch covers it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import config
 from sluice.functions.paths import run_id_of
 from sluice.operators.load import LINEAGE_FIELDS, Warehouse, replace_table
+from sluice.operators.reconcile import row_fingerprint
 from sluice.operators.versions import State
 
+#: Size of the bitmap that marks changing rows: blocks, and bits in each as Spark's bitmap functions have them. 32 MB in all.
+BLOCKS, BLOCK_BITS = 8_192, 32_768
+
+
+def _marks(rows: DataFrame, a: str) -> DataFrame:
+    """A bitmap of the hashes in column ``a``, in blocks; some other hashes share their bits."""
+    return rows.groupBy(F.pmod(a, F.lit(BLOCKS)).alias("block")).agg(F.bitmap_construct_agg(_bit(F.col(a))).alias("bits"))
+
+
+def _bit(a: Column) -> Column:
+    """The bit of a hash within its block, from other bits of the hash than the block's number."""
+    return F.pmod(F.shiftright(a, 13), F.lit(BLOCK_BITS))
+
 
 def row_stretches(rows: DataFrame, run: str, runs: list[str]) -> DataFrame:
     """Each distinct row with ``first_run`` and ``last_run`` of every unbroken stretch of runs holding it.
@@ -23,11 +37,26 @@ def row_stretches(rows: DataFrame, run: str, runs: list[str]) -> DataFrame:
     without rows included. Rows are the same if all other columns are: NULL equals NULL,
     NaN equals NaN. Copies within a run count once. Columns that can't be grouped, such as maps,
     aren't supported.
+
+    Only 96-bit hashes of all rows are shuffled. They tell which rows every run has once;
+    these are taken from the first run, and only the others are grouped whole.
     """
     values = [c for c in rows.columns if c != run]
-    numbered = rows.sparkSession.createDataFrame(list(enumerate(runs)), "run_no int, held_in string")
+    columns = [F.col(f"`{c}`") for c in values]
+    numbered = F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(runs)), "run_no int, held_in string"))
+    a, b = row_fingerprint(rows, values)
+    placed = rows.join(numbered, F.col(f"`{run}`") == F.col("held_in")).withColumn("_row_hash", a)
+    hashes = rows.select(a.alias("a"), b.alias("b"), F.col(f"`{run}`").alias("run")).join(numbered, F.col("run") == F.col("held_in"))
+    found = hashes.groupBy("a", "b").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("run_no")).alias("which"))
+    every = rows.sparkSession.range(len(runs)).agg(F.bit_xor(F.xxhash64(F.col("id").cast("int")))).first()[0]
+    changing = _marks(found.where((F.col("n") != len(runs)) | (F.col("which") != F.lit(every))), "a")
+    byte = F.substring("bits", (_bit(F.col("_row_hash")) / 8).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (_bit(F.col("_row_hash")) % 8).cast("int")) == 1
+    known = placed.join(F.broadcast(changing), F.pmod("_row_hash", F.lit(BLOCKS)) == F.col("block"), "left")
+    known = known.withColumn("_row_changing", F.coalesce(marked, F.lit(False)))
+
     held = F.sort_array(F.collect_set(F.struct("run_no", "held_in"))).alias("held")
-    once = rows.join(numbered, F.col(f"`{run}`") == F.col("held_in")).groupBy(*[F.col(f"`{c}`") for c in values]).agg(held)
+    once = known.where("_row_changing").groupBy(*columns).agg(held)
 
     def ends(step: int):
         """The runs whose neighbour, one step on, doesn't hold the row."""
@@ -37,9 +66,11 @@ def row_stretches(rows: DataFrame, run: str, runs: list[str]) -> DataFrame:
         return F.transform(F.filter("held", is_end), lambda x: x["held_in"])
 
     stretches = F.arrays_zip(ends(-1).alias("first_run"), ends(1).alias("last_run"))
-    return once.select(*[F.col(f"`{c}`") for c in values], F.explode(stretches).alias("stretch")).select(
-        *[F.col(f"`{c}`") for c in values], F.col("stretch")["first_run"].alias("first_run"), F.col("stretch")["last_run"].alias("last_run")
+    some = once.select(*columns, F.explode(stretches).alias("stretch")).select(
+        *columns, F.col("stretch")["first_run"].alias("first_run"), F.col("stretch")["last_run"].alias("last_run")
     )
+    always = known.where(~F.col("_row_changing") & (F.col("run_no") == 0))
+    return some.union(always.select(*columns, F.col("held_in"), F.lit(runs[-1] if runs else None).cast("string")))
 
 
 def collapse_runs(wh: Warehouse, schema: str, table: str, history: str) -> int:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice import config
-from sluice.operators.changes import ROW_VERSIONS_SQL, ChangeLog, load_changes, row_differences, row_versions, run_row_versions
+from sluice.operators.changes import ROW_VERSIONS_SQL, ChangeLog, load_changes, row_differences, row_versions, run_row_versions, with_changes
 from sluice.operators.load import LINEAGE_FIELDS, Warehouse, copy_into, create_table, insert_rows, replace_table
-from sluice.operators.sinks import write_run_snapshot
+from sluice.operators.sinks import order_by_first_column, write_run_snapshot
 from sluice.operators.versions import State
 from sluice.plans.incremental import append_after_cursor, replicate_changed
 from sluice.plans.replicate import load_staged_table
@@ -58,6 +58,20 @@ def rows_at(snapshot, changes, moment=None):
     return sorted((str(r) for rs in rows.values() for r in rs))
 
 
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_changed_rows_are_shuffled_once_for_their_sorted_copy(spark, monkeypatch, few_keys):
+    monkeypatch.setattr("sluice.operators.changes.FEW_KEYS", few_keys)
+    snapshot, made_up = made_up_log(3)
+    snapshot += [(None, "no key", None)] * 2
+    rows = spark.createDataFrame(snapshot, "id long, v string, x double")
+    ordered = order_by_first_column(with_changes(rows, spark.createDataFrame(made_up, LOG_SCHEMA), LOG))
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange rangepartitioning") == 1
+    got = [tuple(r) for r in ordered.collect()]
+    assert sorted(map(str, got)) == rows_at(snapshot, made_up)
+    assert [r[0] for r in got] == sorted((r[0] for r in got), key=lambda k: (k is None, k or 0))
+
+
 @pytest.mark.parametrize("cuts", [[], [5], [3, 4, 17, 30]])
 def test_a_target_follows_its_change_log_wherever_loads_are_cut(spark, warehouse, cuts):
     snapshot, changes = made_up_log(1)

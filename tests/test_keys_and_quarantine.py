@@ -55,6 +55,21 @@ def test_row_stretches_follow_gaps_and_empty_runs(spark):
     ]
 
 
+@pytest.mark.parametrize("blocks", [1, 8192])
+def test_row_stretches_of_mostly_steady_rows(spark, monkeypatch, blocks):
+    monkeypatch.setattr("sluice.operators.run_history.BLOCKS", blocks)
+    rng, runs, rows, expected = random.Random(5), ["r0", "r1", "r2", "r3"], [], []
+    for i in range(2000):
+        held = [0, 1, 2, 3] if i % 10 else sorted(rng.sample(range(4), rng.randrange(1, 5)))
+        rows += [(i, rng.choice([None, NAN]) if i % 3 else 0.5, runs[h]) for h in held[:1]] * (2 if i % 7 == 0 else 1)
+        rows += [(*rows[-1][:2], runs[h]) for h in held[1:]]
+        starts, ends = [h for h in held if h - 1 not in held], [h for h in held if h + 1 not in held]
+        expected += [(i, runs[a], runs[b]) for a, b in zip(starts, ends, strict=True)]
+    got = row_stretches(spark.createDataFrame(rows, "id int, x double, run string"), "run", runs)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id"], r["first_run"], r["last_run"]) for r in got.collect()) == sorted(expected)
+
+
 def test_bad_rows_wait_in_the_quarantine_unchanged(spark, scratch):
     plan = [
         {"name": "id", "type": "bigint", "nullable": False, "max_length": None},
