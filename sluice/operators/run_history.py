@@ -22,7 +22,7 @@ BLOCKS, BLOCK_BITS = 8_192, 32_768
 
 def _marks(rows: DataFrame, a: str) -> DataFrame:
     """A bitmap of the hashes in column ``a``, in blocks; some other hashes share their bits."""
-    return rows.groupBy(F.pmod(a, F.lit(BLOCKS)).alias("block")).agg(F.bitmap_construct_agg(_bit(F.col(a))).alias("bits"))
+    return rows.groupBy(F.pmod(a, F.lit(BLOCKS)).alias("_marks_block")).agg(F.bitmap_construct_agg(_bit(F.col(a))).alias("_marks_bits"))
 
 
 def _bit(a: Column) -> Column:
@@ -50,9 +50,9 @@ def row_stretches(rows: DataFrame, run: str, runs: list[str]) -> DataFrame:
     found = hashes.groupBy("a", "b").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("run_no")).alias("which"))
     every = rows.sparkSession.range(len(runs)).agg(F.bit_xor(F.xxhash64(F.col("id").cast("int")))).first()[0]
     changing = _marks(found.where((F.col("n") != len(runs)) | (F.col("which") != F.lit(every))), "a")
-    byte = F.substring("bits", (_bit(F.col("_row_hash")) / 8).cast("int") + 1, F.lit(1))
+    byte = F.substring("_marks_bits", (_bit(F.col("_row_hash")) / 8).cast("int") + 1, F.lit(1))
     marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (_bit(F.col("_row_hash")) % 8).cast("int")) == 1
-    known = placed.join(F.broadcast(changing), F.pmod("_row_hash", F.lit(BLOCKS)) == F.col("block"), "left")
+    known = placed.join(F.broadcast(changing), F.pmod("_row_hash", F.lit(BLOCKS)) == F.col("_marks_block"), "left")
     known = known.withColumn("_row_changing", F.coalesce(marked, F.lit(False)))
 
     held = F.sort_array(F.collect_set(F.struct("run_no", "held_in"))).alias("held")

@@ -65,7 +65,7 @@ def test_row_stretches_of_mostly_steady_rows(spark, monkeypatch, blocks):
         rows += [(*rows[-1][:2], runs[h]) for h in held[1:]]
         starts, ends = [h for h in held if h - 1 not in held], [h for h in held if h + 1 not in held]
         expected += [(i, runs[a], runs[b]) for a, b in zip(starts, ends, strict=True)]
-    got = row_stretches(spark.createDataFrame(rows, "id int, x double, run string"), "run", runs)
+    got = row_stretches(spark.createDataFrame(rows, "id int, bits double, run string").withColumn("block", F.col("id")), "run", runs)
     assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["id"], r["first_run"], r["last_run"]) for r in got.collect()) == sorted(expected)
 
